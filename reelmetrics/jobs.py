@@ -14,10 +14,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelmetrics.operators import content, engagement, quality, subscriptions
+from reelmetrics.operators import approx, content, engagement, generate, learn, maintenance, quality, subscriptions
+from reelmetrics.plans import etl, sql_report
 from reelmetrics.schema import TABLE_NAMES
-from reelmetrics.sources.parquet import read_table, read_tables
+from reelmetrics.session import reliable_checkpoint, work_path
+from reelmetrics.sources import parquet
+from reelmetrics.sources.parquet import ParquetSource, read_table, read_tables
+from reelmetrics.streaming import viewing
 
 # Day the source tables were exported: the stand-in for "today" in lookback metrics.
 EXPORT_DAY = dt.date(2027, 1, 1)
@@ -189,3 +194,148 @@ def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
 
 def integrity_report(spark: SparkSession, source: str) -> DataFrame:
     return quality.integrity_report(_all(spark, source))
+
+
+# --- maintenance and pipelines --------------------------------------------------------
+
+def dedupe_watch_history(spark: SparkSession, source: str) -> DataFrame:
+    return maintenance.dedupe_watch_history(_t(spark, source, "watch_history"))
+
+
+def conform_schema(spark: SparkSession, source: str) -> DataFrame:
+    raw = spark.read.parquet(ParquetSource(source).path("watch_history"))
+    return parquet.conform_schema(raw, "watch_history")
+
+
+def quarantine_invalid_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Tag every viewing record, then write the clean table and the quarantine table."""
+    tagged = reliable_checkpoint(
+        quality.quarantine_invalid_rows(
+            _t(spark, source, "watch_history"), _t(spark, source, "profiles"), _t(spark, source, "movies_shows")
+        )
+    )
+    out = work_path(spark, "quarantine")
+    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{out}/watch_history")
+    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/watch_history_quarantine")
+    clean = spark.read.parquet(f"{out}/watch_history").withColumn("reason", F.lit(None).cast("string"))
+    return clean.unionByName(spark.read.parquet(f"{out}/watch_history_quarantine"))
+
+
+def write_watch_history_by_day(spark: SparkSession, source: str) -> DataFrame:
+    path = work_path(spark, "watch_history_by_day")
+    maintenance.write_watch_history_by_day(_t(spark, source, "watch_history"), path)
+    return maintenance.partition_row_counts(spark, path)
+
+
+def extract_tables(spark: SparkSession, source: str) -> DataFrame:
+    return etl.table_row_counts(etl.extract_tables(spark, source))
+
+
+def nightly_etl(spark: SparkSession, source: str) -> DataFrame:
+    counts, _ = etl.nightly_etl(spark, source, work_path(spark, "nightly_etl"), as_of_day(spark))
+    return counts
+
+
+def conform_raw_tables(spark: SparkSession, source: str) -> DataFrame:
+    return etl.conform_raw_tables(spark, source, work_path(spark, "typed_tables"))
+
+
+def sql_analytics_report(spark: SparkSession, source: str) -> DataFrame:
+    tables = read_tables(spark, source, ("watch_history", "movies_shows", "episodes", "content_genres", "subscriptions"))
+    _, counts = sql_report.sql_analytics_report(spark, tables, as_of_day(spark))
+    return counts
+
+
+def sql_over_tables(spark: SparkSession, source: str) -> DataFrame:
+    since = as_of_day(spark) - dt.timedelta(days=90)
+    return sql_report.sql_over_tables(
+        spark, _all(spark, source), sql_report.PLAN_ENGAGEMENT_SQL, {"since": since}
+    )
+
+
+# --- approximate ----------------------------------------------------------------------
+
+def active_viewers_approx(spark: SparkSession, source: str) -> DataFrame:
+    return approx.active_viewers_approx(_t(spark, source, "watch_history"))
+
+
+def top_content_approx(spark: SparkSession, source: str) -> DataFrame:
+    return approx.top_content_approx(_t(spark, source, "watch_history"))
+
+
+def watch_time_percentiles_approx(spark: SparkSession, source: str) -> DataFrame:
+    return approx.watch_time_percentiles_approx(watch_time(spark, source))
+
+
+# --- streaming ------------------------------------------------------------------------
+
+def _stream_source(spark: SparkSession, source: str) -> DataFrame:
+    return viewing.watch_history_stream(spark, source, "watch_history.parquet")
+
+
+def dau_stream(spark: SparkSession, source: str) -> DataFrame:
+    out = work_path(spark, "dau_stream")
+    q = viewing.start_dau_stream(_stream_source(spark, source), f"{out}/table", f"{out}/checkpoint")
+    q.awaitTermination()
+    return viewing.read_dau_table(spark, f"{out}/table")
+
+
+def content_watch_counts_stream(spark: SparkSession, source: str) -> DataFrame:
+    out = work_path(spark, "content_watch_counts_stream")
+    q = viewing.start_content_watch_counts_stream(_stream_source(spark, source), f"{out}/table", f"{out}/checkpoint")
+    q.awaitTermination()
+    return viewing.read_content_watch_counts_table(spark, f"{out}/table")
+
+
+def continue_watching_stream(spark: SparkSession, source: str) -> DataFrame:
+    out = work_path(spark, "continue_watching_stream")
+    q = viewing.start_continue_watching_stream(_stream_source(spark, source), f"{out}/state", f"{out}/checkpoint")
+    q.awaitTermination()
+    return viewing.read_continue_watching_table(spark, f"{out}/state")
+
+
+# --- generation -----------------------------------------------------------------------
+
+GENERATOR_SEED = 20250101
+
+
+def gen_profiles(spark: SparkSession, source: str) -> DataFrame:
+    return generate.gen_profiles(_t(spark, source, "users"), GENERATOR_SEED)
+
+
+def gen_subscriptions(spark: SparkSession, source: str) -> DataFrame:
+    return generate.gen_subscriptions(
+        _t(spark, source, "users"), _t(spark, source, "subscription_plans"), GENERATOR_SEED, as_of_day(spark)
+    )
+
+
+def gen_content_genres(spark: SparkSession, source: str) -> DataFrame:
+    return generate.gen_content_genres(_t(spark, source, "movies_shows"), _t(spark, source, "genres"), GENERATOR_SEED)
+
+
+def gen_episodes(spark: SparkSession, source: str) -> DataFrame:
+    return generate.gen_episodes(_t(spark, source, "movies_shows"), GENERATOR_SEED)
+
+
+def gen_watch_history(spark: SparkSession, source: str) -> DataFrame:
+    now = dt.datetime.combine(as_of_day(spark), dt.time())
+    return generate.gen_watch_history(
+        _t(spark, source, "profiles"), _t(spark, source, "movies_shows"), GENERATOR_SEED, now
+    )
+
+
+def gen_ratings(spark: SparkSession, source: str) -> DataFrame:
+    return generate.gen_ratings(_t(spark, source, "watch_history"), GENERATOR_SEED)
+
+
+# --- learning -------------------------------------------------------------------------
+
+def predict_rating(spark: SparkSession, source: str) -> DataFrame:
+    return learn.predict_rating(_t(spark, source, "ratings"))
+
+
+def predict_churn(spark: SparkSession, source: str) -> DataFrame:
+    return learn.predict_churn(
+        _t(spark, source, "subscriptions"), _t(spark, source, "watch_history"), _t(spark, source, "profiles"),
+        as_of_day(spark),
+    )
