@@ -55,15 +55,28 @@ def length_violation(column: str, limit: int) -> Column:
     return F.char_length(F.rtrim(F.col(column))) > F.lit(limit)
 
 
-def _row_rules(table: str, kinds: tuple[str, ...]) -> list[tuple[str, str, Column]]:
-    rules: list[tuple[str, str, Column]] = []
+def _rule_specs(table: str, kinds: tuple[str, ...]) -> list[tuple[str, str]]:
+    """(kind, column) of every row-level rule of ``table`` among ``kinds``, in schema order."""
+    specs: list[tuple[str, str]] = []
     if "not_null" in kinds:
-        rules += [("not_null", c, F.col(c).isNull()) for c in REQUIRED_COLUMNS.get(table, ())]
+        specs += [("not_null", c) for c in REQUIRED_COLUMNS.get(table, ())]
     if "domain" in kinds:
-        rules += [("domain", r.column, domain_violation(r)) for r in DOMAIN_RULES if r.table == table]
+        specs += [("domain", r.column) for r in DOMAIN_RULES if r.table == table]
     if "length" in kinds:
-        rules += [("length", c, length_violation(c, n)) for t, c, n in LENGTH_LIMITS if t == table]
-    return rules
+        specs += [("length", c) for t, c, _ in LENGTH_LIMITS if t == table]
+    return specs
+
+
+def _violation(table: str, kind: str, column: str) -> Column:
+    if kind == "not_null":
+        return F.col(column).isNull()
+    if kind == "domain":
+        return domain_violation(next(r for r in DOMAIN_RULES if r.table == table and r.column == column))
+    return length_violation(column, next(n for t, c, n in LENGTH_LIMITS if t == table and c == column))
+
+
+def _row_rules(table: str, kinds: tuple[str, ...]) -> list[tuple[str, str, Column]]:
+    return [(kind, col, _violation(table, kind, col)) for kind, col in _rule_specs(table, kinds)]
 
 
 def _row_rule_counts(tables: Mapping[str, DataFrame], kinds: tuple[str, ...]) -> DataFrame | None:
@@ -218,7 +231,7 @@ def quarantine_invalid_rows(
 def _sql_row_rules(kinds: tuple[str, ...]) -> str:
     selects = []
     for table in TABLE_SCHEMAS:
-        for kind, col, _ in _row_rules(table, kinds):
+        for kind, col in _rule_specs(table, kinds):
             if kind == "not_null":
                 cond = f"{col} IS NULL"
             elif kind == "domain":
