@@ -67,5 +67,5 @@ def watch_time_percentiles_approx(
     return summary.select(
         F.posexplode("v").alias("i", "total_watch_time")
     ).select(
-        probs.getItem(F.col("i")).alias("percentile"), F.col("total_watch_time").cast("double")
+        F.element_at(probs, F.col("i") + 1).alias("percentile"), F.col("total_watch_time").cast("double")
     )
