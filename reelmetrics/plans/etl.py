@@ -2,23 +2,25 @@
 
 The job reads the six metric inputs once, computes the seven stored metrics in their
 ETL form and replaces seven result tables, then reports the open-ended churn ratio.
-Viewing records are deduplicated and persisted once, so all seven results come from a
-single reading of the source and a single ``as_of``; Spark recomputes any persisted
-block lost with an executor from the same immutable source files.  A rerun after a stop
-rewrites all seven tables from scratch, so they end complete and consistent.
+Viewing records are persisted once as read, so all seven results come from a single
+reading of the source and a single ``as_of``; Spark recomputes any persisted block lost
+with an executor from the same immutable source files.  Every metric is already
+insensitive to repeated deliveries, so no table-wide deduplication shuffle is needed.
+The seven writes are submitted together and run as concurrent Spark jobs.  A rerun
+after a stop rewrites all seven tables from scratch, so they end complete and consistent.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics.operators import content, engagement, subscriptions
-from reelmetrics.operators.maintenance import dedupe_watch_history
 from reelmetrics.schema import METRIC_INPUTS, TABLE_NAMES
 from reelmetrics.sources.parquet import ParquetSink, ParquetSource, conform_schema
 
@@ -79,15 +81,19 @@ def nightly_etl(spark: SparkSession, source, sink, as_of: dt.date | str) -> tupl
     not stored.
     """
     tables = extract_tables(spark, source)
-    wh = dedupe_watch_history(tables["watch_history"]).persist(StorageLevel.MEMORY_AND_DISK)
+    wh = tables["watch_history"].persist(StorageLevel.MEMORY_AND_DISK)
     tables = dict(tables, watch_history=wh)
+    out = _sink(sink)
     try:
-        ratio_row = subscriptions.churn_ratio_open(tables["subscriptions"], as_of).first()
+        metrics = etl_metrics(tables, as_of)
+        with ThreadPoolExecutor(max_workers=len(metrics) + 1) as pool:
+            ratio_job = pool.submit(lambda: subscriptions.churn_ratio_open(tables["subscriptions"], as_of).first())
+            writes = [pool.submit(out.overwrite, df, name) for name, df in metrics.items()]
+            for w in writes:
+                w.result()
+            ratio_row = ratio_job.result()
         ratio = None if ratio_row is None else ratio_row["churn_rate"]
         log.info("open-ended churn ratio as of %s: %s", as_of, "n/a" if ratio is None else f"{ratio:.2%}")
-        out = _sink(sink)
-        for name, df in etl_metrics(tables, as_of).items():
-            out.overwrite(df, name)
     finally:
         wh.unpersist()
     return table_row_counts({name: out.read(spark, name) for name in RESULT_TABLES}), ratio
