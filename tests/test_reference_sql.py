@@ -47,11 +47,6 @@ CASES = {
     "write_watch_history_by_day": maintenance.WATCH_HISTORY_BY_DAY_SQL,
 }
 
-ORDERED = {
-    "dau": (0, True), "wau_iso": (0, True), "mau": (0, True),
-}
-
-
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, data_root, folder, name):
@@ -67,5 +62,4 @@ def test_row_order_matches_reference_sql(spark, data_root, name):
     source = f"{data_root}/odd"
     got = [tuple(r) for r in getattr(jobs, name)(spark, source).collect()]
     expected = [tuple(r) for r in duck_for(source).execute(CASES[name]).fetchall()]
-    key = [r[0] for r in got]
-    assert key == [r[0] for r in expected]
+    assert [r[0] for r in got] == [r[0] for r in expected]
