@@ -16,7 +16,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmetrics.operators import approx, content, engagement, generate, learn, maintenance, quality, subscriptions
+from reelmetrics.operators import (
+    approx, content, engagement, generate, learn, maintenance, quality, recommend, subscriptions,
+)
 from reelmetrics.plans import etl, sql_report
 from reelmetrics.schema import TABLE_NAMES
 from reelmetrics.session import reliable_checkpoint, work_path
@@ -339,3 +341,9 @@ def predict_churn(spark: SparkSession, source: str) -> DataFrame:
         _t(spark, source, "subscriptions"), _t(spark, source, "watch_history"), _t(spark, source, "profiles"),
         as_of_day(spark),
     )
+
+
+def recommend_titles(spark: SparkSession, source: str) -> DataFrame:
+    return recommend.recommend_titles(
+        _t(spark, source, "watch_history"), _t(spark, source, "ratings"), _t(spark, source, "content_genres"), k=10
+    )

@@ -187,21 +187,27 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
 # Resume table kept by merge
 # ---------------------------------------------------------------------------
 
+# Hash buckets of the resume state; raise it so one bucket stays a few hundred MB.
 RESUME_BUCKETS = 64
-def _bucket(col: str = "profile_id") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(RESUME_BUCKETS)).cast("int")
 
 
-def merge_resume_state(spark: SparkSession, state_path: str, batch: DataFrame) -> None:
+def _bucket(buckets: int, col: str = "profile_id") -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def merge_resume_state(
+    spark: SparkSession, state_path: str, batch: DataFrame, buckets: int = RESUME_BUCKETS
+) -> None:
     """Merge a batch of viewing records into the stored resume state.
 
     The state holds each (profile, title)'s latest record, finished or not, partitioned
     by a hash bucket of profile_id.  Only the buckets the batch touches are read (the join
     on the partition column prunes the rest), merged with ``max(struct)`` and replaced by
     a dynamic partition overwrite.  The merge is commutative and idempotent, so batches in
-    any order, or a batch merged twice, give the same table.
+    any order, or a batch merged twice, give the same table.  ``buckets`` must stay the
+    same for the life of a state table.
     """
-    incoming = latest_per_title(batch).withColumn("bucket", _bucket())
+    incoming = latest_per_title(batch).withColumn("bucket", _bucket(buckets))
     try:
         state = spark.read.parquet(state_path)
         touched = incoming.select("bucket").distinct()
