@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import struct
 import unicodedata
 from functools import cached_property
 
@@ -29,7 +30,7 @@ from pyspark.sql.types import StringType
 from reelmetrics.llm.shared import Shared
 
 #: Distinct words a worker remembers before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 800_000
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _END = "\n"
 _NEVER = 1 << 60
@@ -108,26 +109,29 @@ class WordEncoder(dict):
                 j += 1
 
     def encode_word(self, word: str) -> list[int]:
-        text = "".join(map(self.symbols.__getitem__, word.encode())) + _END
-        last: list[tuple[int, int] | None] = [None] * len(text)
+        plain = word.isascii() and word.isalnum()
+        text = (word if plain else "".join(map(self.symbols.__getitem__, word.encode()))) + _END
+        compatible = self.compatible
+        # For each end of a prefix: the last token of its encoding, and where that token starts.
+        last, starts = [-1] * len(text), [0] * len(text)
         for end, (token, length) in self.automaton.iter(text):
-            if last[end]:
+            if last[end] >= 0:
                 continue
             start = end - length
             if start >= 0:
-                if not last[start]:
+                pair = last[start], token
+                if pair[0] < 0:
                     continue
-                pair = last[start][0], token
-                fits = self.compatible.get(pair)
+                fits = compatible.get(pair)
                 if fits is None:
-                    fits = self.compatible[pair] = self.crossing(*pair) is None
+                    fits = compatible[pair] = self.crossing(*pair) is None
                 if not fits:
                     continue
-            last[end] = token, start
+            last[end], starts[end] = token, start
         ids, end = [], len(text) - 1
         while end >= 0:
-            token, end = last[end]
-            ids.append(token)
+            ids.append(last[end])
+            end = starts[end]
         return ids[::-1]
 
     def __missing__(self, chunk: str) -> bytes:
@@ -135,7 +139,7 @@ class WordEncoder(dict):
             self.clear()
             self.compatible.clear()
         ids = [i for word in _WORD.findall(chunk) for i in self.encode_word(word)]
-        found = self[chunk] = np.array(ids, "<u4").tobytes()
+        found = self[chunk] = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
 

@@ -78,10 +78,12 @@ def automaton(text: np.ndarray, width: int) -> np.ndarray:
                 follower = copy
             link[state] = follower
         last = state
-    first = np.zeros(width, np.int32)
+    # A symbol that the text hasn't is a phrase of its own: whatever follows it starts anew.
+    first = np.full(width, len(steps) * width, np.int32)
     for symbol, state in steps[0].items():
         first[symbol] = state * width
-    table = np.tile(first | _NEW_PHRASE, (len(steps), 1))
+    table = np.tile(first | _NEW_PHRASE, (len(steps) + 1, 1))
+    table[0] = first
     for state, known in enumerate(steps):
         table[state, list(known)] = np.array(list(known.values()), np.int32) * width
     table[:, -1] = 0

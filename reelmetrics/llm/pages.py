@@ -78,10 +78,12 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
         if name in ("html", "body"):
             noise = False
         elif name == "header":
-            # The header of an article holds its title.
-            noise = not re.search(r"\b(article|main)\b", path)
+            # A header further inside is that of an article and holds its title.
+            noise = path in ("", ">body", ">html", ">html>body")
         else:
-            noise = name in _DROPPED or any(_NOISE.fullmatch(c) for c in " ".join(marks.values()).split())
+            noise = name in _DROPPED
+        if name not in ("html", "body"):
+            noise = noise or any(_NOISE.fullmatch(c) for c in " ".join(marks.values()).split())
         if structural or noise:
             classes = "".join(f".{c}" for c in sorted(re.sub(r"\d+", "#", marks.get("class", "")).split()))
             stack.append((name, f"{path}>{name}{classes}" if name in _CONTAINERS else path, dropped or noise))

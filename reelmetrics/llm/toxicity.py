@@ -19,7 +19,7 @@ from reelmetrics.llm.shared import Shared
 from reelmetrics.llm.text import chunks, hash_words, mix
 
 #: Labelled documents learnt from, and bits of a feature's hash.
-SAMPLE, BITS = 6000, 20
+SAMPLE, BITS = 10_000, 20
 _PAIR, _SKIP = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
 
 
@@ -63,7 +63,7 @@ def _unpack(bias: float, used: np.ndarray, values: np.ndarray) -> ToxicityModel:
     return ToxicityModel(bias, weights)
 
 
-def train(texts: pa.Array, toxic: np.ndarray, rate=3.0, smooth=1.0, l1=4.0, l2=0.01, epochs=5) -> ToxicityModel:
+def train(texts: pa.Array, toxic: np.ndarray, rate=3.0, smooth=1.0, l1=6.0, l2=0.01, epochs=4) -> ToxicityModel:
     """FTRL-proximal logistic regression over the texts in their order."""
     examples = []
     for data, offsets in chunks(texts, 1 << 18):
