@@ -30,7 +30,7 @@ from pyspark.sql.types import StringType
 from reelmetrics.llm.shared import Shared
 
 #: Distinct words a worker remembers before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 400_000
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _END = "\n"
 _NEVER = 1 << 60

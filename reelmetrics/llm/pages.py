@@ -25,10 +25,10 @@ _TOKEN = re.compile(
     r"""|<(/?)([a-z][^\s/>]*)((?>"[^"]*"|'[^']*'|[^'">])*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""",
     re.DOTALL | re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_CONTAINERS = {"html", "body", "main", "article", "section", "div", "table", "tbody", "tr", "td"}
+_CONTAINERS = {"main", "article", "section", "div", "table", "tbody", "tr", "td"}
 _DROPPED = {"nav", "footer", "aside", "form", "button", "dialog", "menu"}
 _BLOCKS = _CONTAINERS | _DROPPED | {
-    "header", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "pre", "blockquote", "figure",
+    "html", "body", "header", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "pre", "blockquote", "figure",
     "figcaption", "hr", "address", "details", "summary", "fieldset", "caption", "thead", "tfoot", "th"}
 _NOISE = re.compile(
     r"(?!(?:has|with|without|no)[-_])(?:.*[-_])?(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|cookies?|consent|"
@@ -79,10 +79,10 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
             noise = False
         elif name == "header":
             # A header further inside is that of an article and holds its title.
-            noise = path in ("", ">body", ">html", ">html>body")
+            noise = path == ""
         else:
             noise = name in _DROPPED
-        if name not in ("html", "body"):
+        if name not in ("html", "body"):  # these hold the article too, whatever they are called
             noise = noise or any(_NOISE.fullmatch(c) for c in " ".join(marks.values()).split())
         if structural or noise:
             classes = "".join(f".{c}" for c in sorted(re.sub(r"\d+", "#", marks.get("class", "")).split()))
