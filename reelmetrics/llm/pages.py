@@ -22,7 +22,7 @@ SHARE = 0.7
 _RAW = "script|style|noscript|template|iframe|svg|textarea|select|head"
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?>"[^"]*"|'[^']*'|[^'">])*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""",
+    r"""|<(/?)([a-z][^\s/>]*+)((?>"[^"]*"|'[^']*'|[^'">])*+)>|<(/?)([a-z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*>""",
     re.DOTALL | re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _CONTAINERS = {"main", "article", "section", "div", "table", "tbody", "tr", "td"}
