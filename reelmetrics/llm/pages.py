@@ -16,8 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmetrics.session import reliable_checkpoint
+
 #: A container is the main one if it is the deepest to hold this share of the page's text.
 SHARE = 0.7
+#: Paths of up to this many hosts are sent to every executor, some 20 MB.
+MOST_HOSTS = 200_000
 
 _RAW = "script|style|noscript|template|iframe|svg|textarea|select|head"
 _TOKEN = re.compile(
@@ -140,6 +144,9 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         .groupBy("host", "path").count()
         .groupBy("host").agg(F.max_by("path", F.struct("count", "path")).alias("path"))
     )
+    # Few hosts, however many pages each: then the pages needn't move.  Else a join splits large hosts.
+    winners = reliable_checkpoint(winners)
+    winners = F.broadcast(winners) if winners.count() <= MOST_HOSTS else winners
     return hosted.join(winners, "host", "left").select("page_id", "url", extract("html", "path").alias("text"))
 
 
