@@ -41,18 +41,23 @@ def active_viewers_approx(watch_history: DataFrame, rsd: float = ACTIVE_VIEWERS_
 def top_content_approx(
     watch_history: DataFrame, share: float = 0.01, rsd: float = HEAVY_TITLE_RSD
 ) -> DataFrame:
-    """Titles holding about ``share`` or more of all viewing records, with approximate counts.
+    """Titles holding about ``share`` or more of all viewing records, with their counts.
 
-    Records per title are estimated with a HyperLogLog++ sketch of history ids (repeated
-    deliveries do not inflate them); the total is a sketch of its own.  A title is kept
-    when its estimate reaches three quarters of the share, halfway between the share and
-    half of it, which the sketch error cannot cross.
+    Sketches of history ids (repeated deliveries do not inflate them) find the candidates: a
+    title is one when its estimate reaches three quarters of the share, halfway between the
+    share and half of it, which the sketch error cannot cross.  There are at most a few hundred,
+    and only their records are then counted exactly, so the error of a count does not grow
+    with the title.
     """
     total = watch_history.agg(F.approx_count_distinct("history_id", 0.01).alias("n")).first()["n"]
-    per_title = watch_history.groupBy("content_id").agg(
-        F.approx_count_distinct("history_id", rsd).alias("watch_count")
+    candidates = (
+        watch_history.groupBy("content_id").agg(F.approx_count_distinct("history_id", rsd).alias("estimate"))
+        .where(F.col("estimate") >= F.lit(0.75 * share * total)).select("content_id")
+    )
+    return (
+        watch_history.join(F.broadcast(candidates), "content_id", "left_semi")
+        .groupBy("content_id").agg(F.count_distinct("history_id").alias("watch_count"))
     )
-    return per_title.where(F.col("watch_count") >= F.lit(0.75 * share * total))
 
 
 def watch_time_percentiles_approx(

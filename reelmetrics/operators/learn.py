@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics.functions.periods import as_date, ntz_literal
+from reelmetrics.operators.keys import dense_ids
+from reelmetrics.session import reliable_checkpoint
 
 
 def _holdout(key: Column, seed: int, percent: int) -> Column:
@@ -25,39 +27,46 @@ def _holdout(key: Column, seed: int, percent: int) -> Column:
 
 
 def rating_training_set(ratings: DataFrame) -> DataFrame:
-    """Valid ratings, each rating_id once; the ids must fit the model's 32-bit indices."""
+    """Valid ratings, each rating_id once."""
     return (
         ratings.where(F.col("rating").between(1, 5))
         .select("rating_id", "profile_id", "content_id", "rating")
         .dropDuplicates(["rating_id"])
-        .select(
-            "rating_id",
-            F.col("profile_id").cast("int").alias("profile_id"),
-            F.col("content_id").cast("int").alias("content_id"),
-            F.col("rating").cast("float").alias("rating"),
-        )
     )
 
 
 def predict_rating(ratings: DataFrame, seed: int = 7, test_percent: int = 20, rank: int = 8) -> DataFrame:
     """Fit matrix factorisation (ALS) on most ratings; predict the held-out ones.
 
-    Returns one row per held-out rating whose profile and title were seen in training:
-    rating_id, profile_id, content_id, rating and prediction (clipped to 1-5).
+    Returns every held-out rating: rating_id, profile_id, content_id, rating and prediction
+    (clipped to 1-5).  For a profile without ratings in training the prediction is the mean
+    rating of the title, and for a new title too the mean of all ratings.
     """
     data = rating_training_set(ratings)
     test_mask = _holdout(F.col("rating_id"), seed, test_percent)
     train, test = data.where(~test_mask), data.where(test_mask)
+    # The model takes 32-bit numbers; ids are larger, so both sides are numbered anew.
+    numbered = {
+        name: dense_ids(train.select(f"{name}_id").distinct(), [F.col(f"{name}_id")], name, 0)
+        for name in ("profile", "content")
+    }
+
+    def with_numbers(rows: DataFrame) -> DataFrame:
+        for name, numbers in numbered.items():
+            rows = rows.join(numbers, f"{name}_id", "left").withColumn(name, F.coalesce(name, F.lit(-1)).cast("int"))
+        return rows
+
     als = ALS(
-        userCol="profile_id", itemCol="content_id", ratingCol="rating", rank=rank, maxIter=10,
-        regParam=0.1, coldStartStrategy="drop", seed=seed, nonnegative=True,
+        userCol="profile", itemCol="content", ratingCol="rating", rank=rank, maxIter=10,
+        regParam=0.1, coldStartStrategy="nan", seed=seed, nonnegative=True,
     )
-    model = als.fit(train)
-    scored = model.transform(test)
-    return scored.select(
-        "rating_id", F.col("profile_id").cast("long"), F.col("content_id").cast("long"),
-        F.col("rating").cast("int"),
-        F.least(F.greatest(F.col("prediction").cast("double"), F.lit(1.0)), F.lit(5.0)).alias("prediction"),
+    model = als.fit(with_numbers(train).withColumn("rating", F.col("rating").cast("float")))
+    title_means = train.groupBy("content_id").agg(F.avg("rating").alias("title_mean"))
+    overall = train.agg(F.avg("rating")).first()[0]
+    fallback = F.coalesce(F.nanvl(F.col("prediction").cast("double"), F.lit(None)), "title_mean", F.lit(overall))
+    return model.transform(with_numbers(test)).join(title_means, "content_id", "left").select(
+        "rating_id", "profile_id", "content_id", "rating",
+        F.least(F.greatest(fallback, F.lit(1.0)), F.lit(5.0)).alias("prediction"),
     )
 
 
@@ -66,6 +75,9 @@ CHURN_FEATURES = (
     "records_30d", "titles_30d", "mean_progress_30d", "days_since_last_view",
 )
 
+#: Days since the last view of accounts that have none, and the most that any account gets.
+NEVER_VIEWED = 366
+
 
 def churn_examples(
     subscriptions: DataFrame, watch_history: DataFrame, profiles: DataFrame, cutoff: dt.date | str,
@@ -97,22 +109,24 @@ def churn_examples(
     n_profiles = owners.groupBy("user_id").agg(F.count("*").alias("profiles"))
     start = ntz_literal(c - dt.timedelta(days=30))
     end = ntz_literal(c)
-    views = watch_history.where(F.col("last_watched") < end).select(
-        "history_id", "profile_id", "content_id", "last_watched", "progress_percentage"
-    ).dropDuplicates(["history_id"])
-    recent = F.col("last_watched") >= start
-    per_profile = views.groupBy("profile_id").agg(
-        F.count(F.when(recent, 1)).alias("records_30d"),
-        F.count_distinct(F.when(recent, F.col("content_id"))).alias("titles_30d"),
-        F.sum(F.when(recent, F.col("progress_percentage"))).alias("progress_sum"),
-        F.count(F.when(recent, F.col("progress_percentage"))).alias("progress_n"),
-        F.max("last_watched").alias("last_view"),
+    last_views = watch_history.where(F.col("last_watched") < end).groupBy("profile_id").agg(
+        F.max("last_watched").alias("last_view"))
+    recent = (
+        watch_history.where((F.col("last_watched") >= start) & (F.col("last_watched") < end))
+        .select("history_id", "profile_id", "content_id", "progress_percentage").dropDuplicates(["history_id"])
+        .groupBy("profile_id").agg(
+            F.count(F.lit(1)).alias("records_30d"),
+            F.count_distinct("content_id").alias("titles_30d"),
+            F.sum("progress_percentage").alias("progress_sum"),
+            F.count("progress_percentage").alias("progress_n"),
+        )
     )
+    per_profile = last_views.join(recent, "profile_id", "left")
     per_account = per_profile.join(owners, "profile_id").groupBy("user_id").agg(
         F.sum("records_30d").alias("records_30d"),
         F.sum("titles_30d").alias("titles_30d"),
-        (F.sum("progress_sum") / F.sum("progress_n")).alias("mean_progress_30d"),
-        F.datediff(F.lit(c), F.to_date(F.max("last_view"))).alias("days_since_last_view"),
+        F.try_divide(F.sum("progress_sum"), F.sum("progress_n")).alias("mean_progress_30d"),
+        F.least(F.datediff(F.lit(c), F.to_date(F.max("last_view"))), F.lit(NEVER_VIEWED)).alias("days_since_last_view"),
     )
     out = (
         accounts.join(n_profiles, "user_id", "left")
@@ -121,30 +135,32 @@ def churn_examples(
         .withColumn("label", F.when(F.col("_stays").isNull(), 1.0).otherwise(0.0))
         .drop("_stays")
     )
-    return out.fillna(0, subset=list(CHURN_FEATURES)).fillna({"days_since_last_view": 9999})
+    return out.fillna({"days_since_last_view": NEVER_VIEWED}).fillna(0, subset=list(CHURN_FEATURES))
 
 
 def predict_churn(
     subscriptions: DataFrame, watch_history: DataFrame, profiles: DataFrame, as_of: dt.date | str,
-    horizon_days: int = 30, seed: int = 11, test_percent: int = 25,
+    horizon_days: int = 30,
 ) -> DataFrame:
-    """Train a lapse classifier on accounts subscribed ``horizon_days`` before ``as_of``.
+    """The probability that each account subscribed on ``as_of`` lapses within ``horizon_days``.
 
-    Labels at that cutoff are known by ``as_of``.  Returns held-out accounts with their
-    label, lapse probability and predicted class.
+    The classifier learns from the accounts subscribed ``horizon_days`` earlier, whose outcome is
+    known by ``as_of``.  Returns user_id, lapse_probability and predicted_lapse.
     """
-    cutoff = as_date(as_of) - dt.timedelta(days=horizon_days)
-    examples = churn_examples(subscriptions, watch_history, profiles, cutoff, horizon_days)
-    assembled = VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="raw").transform(
-        examples.select("user_id", "label", *[F.col(c).cast("double") for c in CHURN_FEATURES])
-    )
-    test_mask = _holdout(F.col("user_id"), seed, test_percent)
-    train, test = assembled.where(~test_mask), assembled.where(test_mask)
+    now = as_date(as_of)
+
+    def features(cutoff: dt.date) -> DataFrame:
+        examples = churn_examples(subscriptions, watch_history, profiles, cutoff, horizon_days)
+        return VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="raw").transform(
+            examples.select("user_id", "label", *[F.col(c).cast("double") for c in CHURN_FEATURES])
+        ).select("user_id", "label", "raw")
+
+    # One small row per account: stored, as scaling and fitting read it many times.
+    train = reliable_checkpoint(features(now - dt.timedelta(days=horizon_days)))
     scaler = StandardScaler(inputCol="raw", outputCol="features").fit(train)
     model = LogisticRegression(maxIter=50, regParam=0.01, labelCol="label").fit(scaler.transform(train))
-    scored = model.transform(scaler.transform(test))
-    return scored.select(
-        "user_id", F.col("label").cast("int").alias("label"),
+    return model.transform(scaler.transform(features(now))).select(
+        "user_id",
         vector_to_array("probability")[1].alias("lapse_probability"),
         F.col("prediction").cast("int").alias("predicted_lapse"),
     )

@@ -68,6 +68,16 @@ def _key_frame(keys: DataFrame, name: str) -> DataFrame:
     return keys.select(F.col(keys.columns[0]).alias(name)).distinct()
 
 
+def _with_keys(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` is among the keys, with the columns in their stored order."""
+    return table.join(keys, column, "left_semi").select(*table.columns)
+
+
+def _without_keys(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The other rows, with the columns in their stored order."""
+    return table.join(keys, column, "left_anti").select(*table.columns)
+
+
 def cascade_delete(
     tables: Mapping[str, DataFrame], root: str, keys: DataFrame
 ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
@@ -80,8 +90,8 @@ def cascade_delete(
     """
     key = PRIMARY_KEYS[root][0]
     root_keys = _key_frame(keys, key)
-    removed = {root: tables[root].join(root_keys, key, "left_semi")}
-    remaining = {root: tables[root].join(root_keys, key, "left_anti")}
+    removed = {root: _with_keys(tables[root], root_keys, key)}
+    remaining = {root: _without_keys(tables[root], root_keys, key)}
     frontier = [root]
     while frontier:
         parent = frontier.pop(0)
@@ -89,8 +99,8 @@ def cascade_delete(
             if ref.child in removed:
                 raise ValueError(f"{ref.child} is reached from {root} along more than one path")
             gone = removed[parent].select(F.col(ref.key).alias(ref.column)).distinct()
-            removed[ref.child] = tables[ref.child].join(gone, ref.column, "left_semi")
-            remaining[ref.child] = tables[ref.child].join(gone, ref.column, "left_anti")
+            removed[ref.child] = _with_keys(tables[ref.child], gone, ref.column)
+            remaining[ref.child] = _without_keys(tables[ref.child], gone, ref.column)
             frontier.append(ref.child)
     return remaining, removed
 
@@ -101,7 +111,7 @@ def blocked_deletes(subscriptions: DataFrame, root: str, keys: DataFrame) -> Dat
     if not refs:
         raise ValueError(f"no subscriptions reference restricts deletes from {root}")
     ref = refs[0]
-    return subscriptions.join(_key_frame(keys, ref.column), ref.column, "left_semi")
+    return _with_keys(subscriptions, _key_frame(keys, ref.column), ref.column)
 
 
 def delete_accounts(
@@ -146,10 +156,10 @@ def delete_accounts(
         )
     )
     remaining = {
-        "users": users.join(deletable, "user_id", "left_anti"),
-        "profiles": profiles.join(deletable, "user_id", "left_anti"),
-        "watch_history": wh.join(gone_profiles.select("profile_id"), "profile_id", "left_anti"),
-        "ratings": ratings.join(gone_profiles.select("profile_id"), "profile_id", "left_anti"),
+        "users": _without_keys(users, deletable, "user_id"),
+        "profiles": _without_keys(profiles, deletable, "user_id"),
+        "watch_history": _without_keys(wh, gone_profiles.select("profile_id"), "profile_id"),
+        "ratings": _without_keys(ratings, gone_profiles.select("profile_id"), "profile_id"),
     }
     return outcome, remaining
 
@@ -187,55 +197,25 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
 # Resume table kept by merge
 # ---------------------------------------------------------------------------
 
-# Hash buckets of the resume state; raise it so one bucket stays a few hundred MB.
-RESUME_BUCKETS = 64
-
-
-def _bucket(buckets: int, col: str = "profile_id") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def merge_resume_state(
-    spark: SparkSession, state_path: str, batch: DataFrame, buckets: int = RESUME_BUCKETS
-) -> None:
+def merge_resume_state(state_path: str, batch: DataFrame) -> None:
     """Merge a batch of viewing records into the stored resume state.
 
-    The state holds each (profile, title)'s latest record, finished or not, partitioned
-    by a hash bucket of profile_id.  Only the buckets the batch touches are read (the join
-    on the partition column prunes the rest), merged with ``max(struct)`` and replaced by
-    a dynamic partition overwrite.  The merge is commutative and idempotent, so batches in
-    any order, or a batch merged twice, give the same table.  ``buckets`` must stay the
-    same for the life of a state table.
+    The state is a table of changes: each batch appends its own latest record of every
+    (profile, title), and reading takes the latest of all.  That is the same for batches in any
+    order and for a batch merged twice, and nothing stored is ever replaced.  Writing costs as
+    much as the batch; :func:`compact_resume_state` keeps reading cheap.
     """
-    incoming = latest_per_title(batch).withColumn("bucket", _bucket(buckets))
-    try:
-        state = spark.read.parquet(state_path)
-        touched = incoming.select("bucket").distinct()
-        current = state.join(F.broadcast(touched), "bucket", "left_semi")
-        merged_input = current.unionByName(incoming)
-    except Exception as exc:  # no state yet on the first merge
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-        merged_input = incoming
-    merged = (
-        merged_input.groupBy("bucket", "profile_id", "content_id")
-        .agg(F.max(F.struct("last_watched", "history_id", "progress_percentage")).alias("r"))
-        .select(
-            "profile_id", "content_id", F.col("r.history_id").alias("history_id"),
-            F.col("r.last_watched").alias("last_watched"),
-            F.col("r.progress_percentage").alias("progress_percentage"), "bucket",
-        )
-    )
-    merged = reliable_checkpoint(merged)  # the write below replaces files this plan reads
-    (
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket").parquet(state_path)
-    )
+    latest_per_title(batch).select(*WATCH_COLUMNS).write.mode("append").parquet(state_path)
+
+
+def compact_resume_state(spark: SparkSession, state_path: str, new_path: str) -> None:
+    """Write the state without superseded records to a new folder."""
+    latest_per_title(spark.read.parquet(state_path)).select(*WATCH_COLUMNS).write.parquet(new_path)
 
 
 def read_resume_table(spark: SparkSession, state_path: str) -> DataFrame:
     """The resume list: pairs whose latest record stopped between 1% and 99%."""
-    state = spark.read.parquet(state_path)
+    state = latest_per_title(spark.read.parquet(state_path))
     return unfinished(state).select("profile_id", "content_id", "history_id", "last_watched", "progress_percentage")
 
 
@@ -246,13 +226,12 @@ def read_resume_table(spark: SparkSession, state_path: str) -> DataFrame:
 def write_watch_history_by_day(watch_history: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
     """Write viewing records partitioned by calendar day, replacing the table.
 
-    Records arrive roughly in time order, so each input partition spans few days: rows
-    are only sorted within their partition (no shuffle), which keeps one open file per
-    task and never gathers a busy day into a single task.
+    Rows are rebalanced by day first: Spark splits a busy day over several tasks and joins
+    quiet ones, so a day gets few files however many tasks read the input.
     """
     (
         watch_history.withColumn("watch_date", day("last_watched"))
-        .sortWithinPartitions("watch_date")
+        .hint("rebalance", "watch_date")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("watch_date")

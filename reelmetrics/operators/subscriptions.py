@@ -55,8 +55,8 @@ def subscription_status(subscriptions: DataFrame, as_of: dt.date | str) -> DataF
 
 
 def _month_spine(first: F.Column, last: F.Column, bounds: DataFrame) -> DataFrame:
-    """One row per month start from ``first`` to ``last`` (both month starts)."""
-    return bounds.select(
+    """One row per month start from ``first`` to ``last`` (both month starts); none if ``last`` is earlier."""
+    return bounds.where(first <= last).select(
         F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month_start")
     )
 

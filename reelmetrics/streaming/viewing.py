@@ -7,10 +7,10 @@ state (distinct (day, profile) pairs, distinct history ids) grows with the data;
 cluster, run with the RocksDB state store provider so it lives on local disk and is
 snapshotted to the checkpoint folder instead of the executor heap.
 
-Results are kept in stored tables that each micro-batch updates through ``foreachBatch``
-with an idempotent merge (replace a key's value, or take the max of a key's record), so
-a micro-batch replayed after a failure leaves the same table, and a restart from the
-checkpoint neither loses nor double counts a record.
+Results are kept as tables of changes: a micro-batch only appends the rows it updates, and
+reading a table takes the latest row of each key.  No file is ever replaced, so a stop at any
+moment loses nothing, and a micro-batch that is replayed after a failure, even one that had
+written part of its rows, repeats changes that say the same.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmetrics.functions.periods import day
 from reelmetrics.operators.maintenance import merge_resume_state, read_resume_table
 from reelmetrics.schema import TABLE_SCHEMAS
-from reelmetrics.session import reliable_checkpoint
 
 
 def watch_history_stream(
@@ -35,23 +34,19 @@ def watch_history_stream(
     return reader.parquet(folder)
 
 
-def _replace_by_key(spark: SparkSession, table_path: str, key: str):
-    """A foreachBatch function that replaces the rows of ``key`` values present in the batch."""
+def _append_changes(table_path: str):
+    """A foreachBatch function that adds the updated rows, marked with the number of their batch."""
 
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        updates = updates.dropDuplicates([key])
-        try:
-            current = spark.read.parquet(table_path)
-            kept = current.join(updates.select(key), current[key].eqNullSafe(updates[key]), "left_anti")
-            merged = kept.unionByName(updates)
-        except Exception as exc:  # the first batch creates the table
-            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-                raise
-            merged = updates
-        merged = reliable_checkpoint(merged)  # the overwrite below replaces files this plan reads
-        merged.write.mode("overwrite").parquet(table_path)
+    def append(updates: DataFrame, batch_id: int) -> None:
+        updates.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(table_path)
 
-    return merge
+    return append
+
+
+def _latest(spark: SparkSession, table_path: str, key: str, value: str) -> DataFrame:
+    """The value of each key after the last batch that changed it."""
+    changes = spark.read.parquet(table_path)
+    return changes.groupBy(key).agg(F.max_by(value, "batch").alias(value))
 
 
 def _run(query_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -66,16 +61,15 @@ def start_dau_stream(
     """Keep daily active viewers current in the table at ``table_path``.
 
     Distinct (day, profile) pairs are kept in state; each micro-batch emits the new count
-    of every day it touched, which replaces that day's row.
+    of every day it touched.
     """
-    spark = records.sparkSession
     counts = (
         records.select(day("last_watched").alias("watch_date"), "profile_id")
         .dropDuplicates(["watch_date", "profile_id"])
         .groupBy("watch_date")
         .agg(F.count("*").alias("active_users"))
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(_replace_by_key(spark, table_path, "watch_date"))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_append_changes(table_path))
     return _run(writer, checkpoint, available_now)
 
 
@@ -83,14 +77,13 @@ def start_content_watch_counts_stream(
     records: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep per-title viewing counts current; a repeated delivery of a history_id counts once."""
-    spark = records.sparkSession
     counts = (
         records.select("history_id", "content_id")
         .dropDuplicates(["history_id"])
         .groupBy("content_id")
         .agg(F.count("*").alias("watch_count"))
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(_replace_by_key(spark, table_path, "content_id"))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_append_changes(table_path))
     return _run(writer, checkpoint, available_now)
 
 
@@ -99,25 +92,23 @@ def start_continue_watching_stream(
 ) -> StreamingQuery:
     """Maintain the resume table from the record stream.
 
-    Every micro-batch is merged into the stored resume state, which keeps each pair's
-    latest record by time and id; a late record therefore never replaces newer progress,
-    and a replayed micro-batch changes nothing.
+    A pair's latest record by time and id counts, whatever batch it came in; a late record
+    therefore never replaces newer progress, and a replayed micro-batch changes nothing.
     """
-    spark = records.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_resume_state(spark, state_path, batch)
+        merge_resume_state(state_path, batch)
 
     writer = records.writeStream.foreachBatch(merge)
     return _run(writer, checkpoint, available_now)
 
 
 def read_dau_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select("watch_date", "active_users")
+    return _latest(spark, table_path, "watch_date", "active_users")
 
 
 def read_content_watch_counts_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select("content_id", "watch_count")
+    return _latest(spark, table_path, "content_id", "watch_count")
 
 
 def read_continue_watching_table(spark: SparkSession, state_path: str) -> DataFrame:

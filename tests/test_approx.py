@@ -30,6 +30,18 @@ def test_heavy_titles(spark, data_root):
     assert all(exact[c] >= 0.005 * n and abs(v - exact[c]) <= 0.005 * n for c, v in got.items())
 
 
+def test_heavy_titles_are_counted_within_the_bound_whatever_their_ids(spark):
+    n = 40_000
+    for shift in range(0, 10**9, 25 * 10**7):
+        records = spark.range(n).select(
+            (F.col("id") * 7 + shift).alias("history_id"),
+            F.when(F.col("id") % 10 < 3, 1).when(F.col("id") % 10 < 4, 2).otherwise(F.col("id")).alias("content_id"),
+        )
+        got = dict(map(tuple, approx.top_content_approx(records.union(records)).collect()))
+        assert set(got) == {1, 2}
+        assert abs(got[1] - 0.3 * n) <= 0.005 * n and abs(got[2] - 0.1 * n) <= 0.005 * n
+
+
 def test_percentile_ranks(spark, data_root):
     src = f"{data_root}/sf0.01"
     wt = content.watch_time(*(read_table(spark, src, t) for t in ("watch_history", "movies_shows", "episodes")))

@@ -1,6 +1,7 @@
 """Hand-built edge cases where the two metric forms differ, and period-label examples."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Row
@@ -157,3 +158,11 @@ def test_continue_watching_latest_record_decides(spark):
         (6, 2, 7, T(2025, 1, 1), 0),
     ], TABLE_SCHEMAS["watch_history"])
     assert rows(content.continue_watching(wh)) == [(1, 6, 4, T(2025, 1, 3), 60)]
+
+
+def test_revenue_before_the_first_term_is_no_rows(spark):
+    terms = spark.createDataFrame([(1, 1, 1, dt.date(2025, 1, 1), dt.date(2025, 3, 1), "active")], TABLE_SCHEMAS["subscriptions"])
+    plans = spark.createDataFrame([(1, "Basic", Decimal("5.00"), 1)], TABLE_SCHEMAS["subscription_plans"])
+    assert subscriptions.monthly_recurring_revenue(terms, plans, "2024-06-01").count() == 0
+    found = subscriptions.monthly_recurring_revenue(terms, plans, "2025-03-31").collect()
+    assert [(r["month"], r["active_terms"]) for r in found] == [("2025-01", 1), ("2025-02", 1), ("2025-03", 0)]

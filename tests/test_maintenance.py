@@ -1,6 +1,7 @@
 """Keys, defaults, merges and deletes on immutable tables."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -99,10 +100,12 @@ def test_resume_merge_is_order_independent_and_idempotent(spark, data_root, scra
     year = F.year("last_watched")
     parts = [wh.where(year >= 2026), wh.where(year < 2026), wh.where(year.isNull())]
     for i, batch in enumerate(parts + parts[::-1]):
-        maintenance.merge_resume_state(spark, f"{scratch}/a", batch)
-    maintenance.merge_resume_state(spark, f"{scratch}/b", wh)
+        maintenance.merge_resume_state(f"{scratch}/a", batch)
+    maintenance.merge_resume_state(f"{scratch}/b", wh)
     a = maintenance.read_resume_table(spark, f"{scratch}/a")
     b = maintenance.read_resume_table(spark, f"{scratch}/b")
+    maintenance.compact_resume_state(spark, f"{scratch}/a", f"{scratch}/c")
+    assert spark.read.parquet(f"{scratch}/c").count() == wh.where("last_watched is not null").select("profile_id", "content_id").distinct().count()
     expected = sorted(map(tuple, continue_watching(wh).collect()))
     assert sorted(map(tuple, a.collect())) == expected == sorted(map(tuple, b.collect()))
 
@@ -110,7 +113,9 @@ def test_resume_merge_is_order_independent_and_idempotent(spark, data_root, scra
 def test_day_partitions_round_trip(spark, data_root, scratch):
     wh = read_table(spark, f"{data_root}/odd", "watch_history")
     maintenance.write_watch_history_by_day(wh, f"{scratch}/by_day")
-    maintenance.write_watch_history_by_day(wh, f"{scratch}/by_day")
+    maintenance.write_watch_history_by_day(wh.repartition(16), f"{scratch}/by_day")
+    days = [d for d in Path(f"{scratch}/by_day").iterdir() if d.is_dir()]
+    assert sum(len(list(d.glob("*.parquet"))) for d in days) <= 1.2 * len(days)
     back = spark.read.parquet(f"{scratch}/by_day").drop("watch_date")
     cols = [f.name for f in TABLE_SCHEMAS["watch_history"].fields]
     assert back.select(*cols).exceptAll(wh).count() == 0 and wh.exceptAll(back.select(*cols)).count() == 0
@@ -120,3 +125,14 @@ def test_day_partitions_round_trip(spark, data_root, scratch):
 
 def test_reference_list_is_complete():
     assert len(REFERENCES) == 10
+
+
+def test_deletes_keep_the_stored_column_order(spark, data_root):
+    tables = {t: read_table(spark, f"{data_root}/odd", t) for t in TABLE_SCHEMAS}
+    columns = {t: df.columns for t, df in tables.items()}
+    keys = spark.createDataFrame([(1,), (2,)], "user_id long")
+    remaining, removed = maintenance.cascade_delete(tables, "users", keys)
+    _, left = maintenance.delete_accounts(tables, keys)
+    for part in (remaining, removed, left):
+        assert {t: df.columns for t, df in part.items()} == {t: columns[t] for t in part}
+    assert maintenance.blocked_deletes(tables["subscriptions"], "users", keys).columns == columns["subscriptions"]

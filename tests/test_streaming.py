@@ -1,5 +1,8 @@
 """Streaming jobs fed file by file, stopped and restarted, equal the batch metrics."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelmetrics.operators import content, engagement
@@ -40,3 +43,37 @@ def test_stream_restart_matches_batch(spark, data_root, scratch):
         content.content_watch_counts(wh))
     assert _sorted(viewing.read_continue_watching_table(spark, f"{scratch}/resume/table")) == _sorted(
         content.continue_watching(wh))
+
+
+def test_a_write_that_fails_half_way_loses_and_doubles_nothing(spark, data_root, scratch, monkeypatch):
+    wh = read_table(spark, f"{data_root}/odd", "watch_history")
+    rows = wh.withColumn("_b", F.pmod(F.xxhash64("history_id"), F.lit(3)))
+    for b in range(3):
+        rows.where(F.col("_b") == b).drop("_b").coalesce(1).write.parquet(f"{scratch}/src/f{b}")
+    jobs = (
+        (viewing.start_dau_stream, viewing.read_dau_table, engagement.daily_active_viewers),
+        (viewing.start_content_watch_counts_stream, viewing.read_content_watch_counts_table, content.content_watch_counts),
+        (viewing.start_continue_watching_stream, viewing.read_continue_watching_table, content.continue_watching),
+    )
+    write = DataFrameWriter.parquet
+    for i, (start, read, batch_result) in enumerate(jobs):
+        writes = []
+
+        def half_of_the_second(writer, path, *args, **kwargs):
+            writes.append(path)
+            if len(writes) == 2:
+                write(writer._df.sample(0.5, seed=1).write.mode("append"), path)
+                raise OSError("the disk is gone")
+            return write(writer, path, *args, **kwargs)
+
+        def run():
+            stream = spark.readStream.schema(wh.schema).option("recursiveFileLookup", "true").option(
+                "maxFilesPerTrigger", "1").parquet(f"{scratch}/src")
+            start(stream, f"{scratch}/{i}/table", f"{scratch}/{i}/ck").awaitTermination()
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", half_of_the_second)
+        with pytest.raises(StreamingQueryException):
+            run()
+        monkeypatch.undo()
+        run()
+        assert _sorted(read(spark, f"{scratch}/{i}/table")) == _sorted(batch_result(wh))
