@@ -165,4 +165,4 @@ def test_revenue_before_the_first_term_is_no_rows(spark):
     plans = spark.createDataFrame([(1, "Basic", Decimal("5.00"), 1)], TABLE_SCHEMAS["subscription_plans"])
     assert subscriptions.monthly_recurring_revenue(terms, plans, "2024-06-01").count() == 0
     found = subscriptions.monthly_recurring_revenue(terms, plans, "2025-03-31").collect()
-    assert [(r["month"], r["active_terms"]) for r in found] == [("2025-01", 1), ("2025-02", 1), ("2025-03", 0)]
+    assert sorted((r["month"], r["active_terms"]) for r in found) == [("2025-01", 1), ("2025-02", 1), ("2025-03", 0)]
