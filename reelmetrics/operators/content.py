@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmetrics.functions.periods import lookback_start, since_midnight
+from reelmetrics.operators.keys import ranks_within
 
 
 # ---------------------------------------------------------------------------
@@ -86,9 +87,8 @@ def top_content_by_type(watch_history: DataFrame, movies_shows: DataFrame, k: in
     )
 
 
-def _genre_pairs(watch_history: DataFrame, content_genres: DataFrame) -> DataFrame:
-    """Record-link pair counts per genre_id, counted per title first."""
-    per_title = content_watch_counts(watch_history)
+def _genre_pairs(per_title: DataFrame, content_genres: DataFrame) -> DataFrame:
+    """Record-link pair counts per genre_id, from the counts of titles."""
     return (
         per_title.join(distinct_links(content_genres), "content_id")
         .groupBy("genre_id")
@@ -96,19 +96,24 @@ def _genre_pairs(watch_history: DataFrame, content_genres: DataFrame) -> DataFra
     )
 
 
-def genre_watch_counts(watch_history: DataFrame, content_genres: DataFrame, genres: DataFrame) -> DataFrame:
-    """Viewing records per named genre; a record counts once in each genre of its title."""
+def genre_counts_of_titles(per_title: DataFrame, content_genres: DataFrame, genres: DataFrame) -> DataFrame:
+    """``genre_watch_counts`` from the watch counts of titles."""
     return (
-        _genre_pairs(watch_history, content_genres)
+        _genre_pairs(per_title, content_genres)
         .join(genres.select("genre_id", "genre_name"), "genre_id")
         .groupBy("genre_name")
         .agg(F.sum("watch_count").cast("long").alias("watch_count"))
     )
 
 
+def genre_watch_counts(watch_history: DataFrame, content_genres: DataFrame, genres: DataFrame) -> DataFrame:
+    """Viewing records per named genre; a record counts once in each genre of its title."""
+    return genre_counts_of_titles(content_watch_counts(watch_history), content_genres, genres)
+
+
 def top_genres(watch_history: DataFrame, content_genres: DataFrame, k: int = 5) -> DataFrame:
     """The k most-watched genre ids, without a name lookup; ties go to the lower id."""
-    return _genre_pairs(watch_history, content_genres).orderBy(
+    return _genre_pairs(content_watch_counts(watch_history), content_genres).orderBy(
         F.desc("watch_count"), F.asc("genre_id")
     ).limit(k)
 
@@ -140,26 +145,65 @@ def trending_titles(
     return out.orderBy(F.desc("watch_count"), F.asc("title")).limit(k)
 
 
-def top_rated(ratings: DataFrame, k: int = 10, min_ratings: int = 5) -> DataFrame:
-    """The k titles with the highest mean rating among those with ``min_ratings`` or more.
+def title_ratings(ratings: DataFrame) -> DataFrame:
+    """Mean and number of ratings per rated title.
 
-    Each rating_id counts once; NULL and out-of-range ratings are ignored.  Ties go to the
-    higher rating count, then the lower content_id.
+    Each rating_id counts once; NULL and out-of-range ratings are ignored.
     """
     valid = (
         ratings.where(F.col("rating").between(1, 5))
         .select("rating_id", "content_id", "rating")
         .distinct()
     )
+    return valid.groupBy("content_id").agg(F.avg("rating").alias("avg_rating"), F.count("*").alias("rating_count"))
+
+
+def top_rated(ratings: DataFrame, k: int = 10, min_ratings: int = 5) -> DataFrame:
+    """The k titles with the highest mean rating among those with ``min_ratings`` or more.
+
+    Ties go to the higher rating count, then the lower content_id.
+    """
     return (
-        valid.groupBy("content_id")
-        .agg(F.avg("rating").alias("avg_rating"), F.count("*").alias("rating_count"))
+        title_ratings(ratings)
         .where(F.col("rating_count") >= min_ratings)
         .orderBy(F.desc("avg_rating"), F.desc("rating_count"), F.asc("content_id"))
         .limit(k)
     )
 
 
+def title_scorecard(
+    movies_shows: DataFrame, watch_history: DataFrame, ratings: DataFrame, min_ratings: int = 5
+) -> DataFrame:
+    """How every catalogue title performs: viewers, completion rate, ratings and rating rank.
+
+    A viewer completed a title with at least one record at 100%.  Movies and, separately, TV
+    shows with ``min_ratings`` or more ratings are ranked in the order of :func:`top_rated`.
+    Viewers are reduced to one row per title and profile first, so a popular title is spread out.
+    """
+    titles = distinct_titles(movies_shows, "title", "content_type")
+    watched = (
+        watch_history.where(F.col("profile_id").isNotNull()).groupBy("content_id", "profile_id")
+        .agg(F.max(F.when(F.col("progress_percentage") == 100, 1).otherwise(0)).alias("completed"))
+        .groupBy("content_id").agg(F.count("*").alias("viewers"), F.sum("completed").alias("completed_viewers"))
+    )
+    rated = title_ratings(ratings)
+    ranked = ranks_within(
+        rated.where(F.col("rating_count") >= min_ratings)
+        .join(titles.where(F.col("content_type").isin("movie", "tv_show")), "content_id"),
+        "content_type", [F.desc("avg_rating"), F.desc("rating_count"), F.asc("content_id")], "rating_rank",
+    ).select("content_id", F.col("rating_rank").cast("int"))
+    return (
+        titles.join(watched, "content_id", "left").join(rated, "content_id", "left").join(ranked, "content_id", "left")
+        .select(
+            "content_id", "title", "content_type",
+            F.coalesce("viewers", F.lit(0)).cast("long").alias("viewers"),
+            F.coalesce("completed_viewers", F.lit(0)).cast("long").alias("completed_viewers"),
+            (F.col("completed_viewers") / F.col("viewers")).alias("completion_rate"),
+            F.coalesce("rating_count", F.lit(0)).cast("long").alias("rating_count"), "avg_rating", "rating_rank",
+        )
+    )
+
+
 def genre_preferences(watch_history: DataFrame, content_genres: DataFrame) -> DataFrame:
     """Each genre's share of a profile's genre-tagged viewing records.
 
@@ -351,6 +395,22 @@ SELECT content_id, AVG(rating) AS avg_rating, COUNT(*) AS rating_count FROM r GR
 HAVING COUNT(*) >= {min_ratings} ORDER BY avg_rating DESC, rating_count DESC, content_id LIMIT {k}
 """
 
+TITLE_SCORECARD_SQL = """
+WITH t AS (SELECT DISTINCT content_id, title, content_type FROM movies_shows),
+v AS (SELECT content_id, COUNT(DISTINCT profile_id) AS viewers,
+             COUNT(DISTINCT profile_id) FILTER (WHERE progress_percentage = 100) AS completed
+      FROM watch_history GROUP BY content_id),
+r AS (SELECT content_id, AVG(rating) AS mean, COUNT(*) AS n
+      FROM (SELECT DISTINCT rating_id, content_id, rating FROM ratings WHERE rating BETWEEN 1 AND 5) x GROUP BY content_id),
+k AS (SELECT t.content_id, ROW_NUMBER() OVER (PARTITION BY t.content_type ORDER BY r.mean DESC, r.n DESC, t.content_id) AS place
+      FROM t JOIN r ON t.content_id = r.content_id WHERE r.n >= {min_ratings} AND t.content_type IN ('movie', 'tv_show'))
+SELECT t.content_id, t.title, t.content_type, COALESCE(v.viewers, 0) AS viewers, COALESCE(v.completed, 0) AS completed_viewers,
+       CASE WHEN v.viewers > 0 THEN v.completed / CAST(v.viewers AS DOUBLE) END AS completion_rate,
+       COALESCE(r.n, 0) AS rating_count, r.mean AS avg_rating, CAST(k.place AS INTEGER) AS rating_rank
+FROM t LEFT JOIN v ON t.content_id = v.content_id LEFT JOIN r ON t.content_id = r.content_id
+       LEFT JOIN k ON t.content_id = k.content_id
+"""
+
 GENRE_PREFERENCES_SQL = """
 WITH rec AS (SELECT DISTINCT history_id, profile_id, content_id FROM watch_history),
 l AS (SELECT DISTINCT content_id, genre_id FROM content_genres),

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from reelmetrics.functions.periods import as_date, ntz_literal
 from reelmetrics.operators.keys import dense_ids
-from reelmetrics.session import broadcast_if_small
 
+# Rows up to which a numbered key list is sent to every executor.
+LARGEST_BROADCAST = 100_000
 # Invented first names for generated profiles.
 FIRST_NAMES = (
     "Ada", "Ben", "Cleo", "Dev", "Elif", "Finn", "Gia", "Hugo", "Ines", "Jon", "Kira", "Leo",
@@ -59,10 +60,11 @@ def _words(words: tuple[str, ...], n: int, seed: int, field: str, *keys) -> Colu
 
 
 def _numbered(df: DataFrame, key: str, idx: str) -> tuple[DataFrame, int]:
-    """Distinct ``key`` values numbered 1..n, and n."""
+    """Distinct ``key`` values numbered 1..n, and n; broadcast in joins while n is small."""
     keys = df.select(key).distinct()
     numbered = dense_ids(keys, [F.col(key)], idx, 1)
-    return numbered, numbered.count()
+    n = numbered.count()
+    return (F.broadcast(numbered) if n <= LARGEST_BROADCAST else numbered), n
 
 
 def seed_dimensions(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
@@ -116,7 +118,7 @@ def gen_subscriptions(users: DataFrame, plans: DataFrame, seed: int, as_of: dt.d
         F.date_add(first_day, F.pmod(_h(seed, "start", "user_id"), n_days).cast("int")).alias("start_date"),
         _uniform(seed, "terms", 1, 12, "user_id").alias("terms"),
     )
-    rows = drawn.join(broadcast_if_small(numbered), "plan_idx").select(
+    rows = drawn.join(numbered, "plan_idx").select(
         "user_id", "plan_id", "start_date",
         F.date_add("start_date", F.col("terms") * 30).alias("end_date"),
     ).withColumn("status", F.when(F.col("end_date") > F.lit(d), "active").otherwise("expired"))
@@ -150,7 +152,7 @@ def gen_content_genres(titles: DataFrame, genres: DataFrame, seed: int) -> DataF
         "content_id",
         (F.lit(1) + F.pmod(_h(seed, "genre", "content_id", "draw"), F.lit(max(n_genres, 1)))).alias("genre_idx"),
     )
-    return draws.join(broadcast_if_small(numbered), "genre_idx").select("content_id", "genre_id").distinct()
+    return draws.join(numbered, "genre_idx").select("content_id", "genre_id").distinct()
 
 
 def gen_episodes(titles: DataFrame, seed: int) -> DataFrame:

@@ -41,3 +41,16 @@ def dense_ids(df: DataFrame, order: list[Column | str], id_col: str, start: int
     return numbered.withColumn(id_col, (base + F.col("_off") + F.col("_pos")).cast("long")).drop(
         "_mid", "_part", "_pos", "_off"
     )
+
+
+def ranks_within(df: DataFrame, group: str, order: list[Column | str], rank_col: str) -> DataFrame:
+    """Add ``rank_col`` = 1, 2, ... following ``order`` within each value of ``group``.
+
+    Meant for few groups of any size, which a window would sort in one task each.
+    """
+    numbered = dense_ids(df, [F.col(group), *order], rank_col)
+    firsts = numbered.groupBy(F.col(group).alias("_g")).agg(F.min(rank_col).alias("_first"))
+    return (
+        numbered.join(firsts, F.col(group).eqNullSafe(F.col("_g")))
+        .withColumn(rank_col, F.col(rank_col) - F.col("_first") + 1).drop("_g", "_first")
+    )

@@ -17,7 +17,7 @@ from reelmetrics.functions.periods import day, ntz_literal
 from reelmetrics.operators.content import latest_per_title, unfinished
 from reelmetrics.operators.keys import dense_ids
 from reelmetrics.schema import PRIMARY_KEYS, TABLE_SCHEMAS, cascades_from, restrictions_on
-from reelmetrics.session import reliable_checkpoint
+from reelmetrics.session import is_written
 
 WATCH_COLUMNS = [f.name for f in TABLE_SCHEMAS["watch_history"].fields]
 
@@ -49,18 +49,26 @@ def assign_keys(existing: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def incremental_watch_load(
-    spark: SparkSession, target_path: str, batch: DataFrame, now: dt.datetime
+    spark: SparkSession, target_path: str, batch: DataFrame, now: dt.datetime, load_id: str, staging: str
 ) -> DataFrame:
     """Append a batch of new viewing records to the stored table and return the new rows.
 
-    Omitted times are filled with ``now`` and ids continue after the current maximum.
-    The new rows are checkpointed before the append, and the append is a single Spark
-    write job whose commit publishes all files or none; a load that failed before the
-    commit left nothing behind, so running it again appends each row once.
+    Omitted times are filled with ``now`` and ids continue after the current maximum.  The rows
+    are first written with their final ids to the folder ``load_id`` in ``staging``.  A load that
+    stopped at any moment, also while its files were being published, is run again with the same
+    ``load_id``: it takes the staged rows and adds those that the table lacks, so each is there
+    once.  Loads of a table run one at a time, and one that stopped is finished before the next.
     """
-    existing = spark.read.parquet(target_path)
-    rows = reliable_checkpoint(assign_keys(existing, apply_defaults(batch, now)))
-    rows.write.mode("append").parquet(target_path)
+    staged = f"{staging.rstrip('/')}/{load_id}"
+    if not is_written(spark, staged):
+        rows = assign_keys(spark.read.parquet(target_path), apply_defaults(batch, now))
+        rows.write.mode("overwrite").parquet(staged)
+    rows = spark.read.schema(TABLE_SCHEMAS["watch_history"]).parquet(staged)
+    first, last = rows.agg(F.min("history_id"), F.max("history_id")).first()
+    if first is not None:
+        # Nothing but the new ids is read: the bounds skip all older files.
+        published = spark.read.parquet(target_path).where(F.col("history_id").between(first, last)).select("history_id")
+        rows.join(published, "history_id", "left_anti").select(*WATCH_COLUMNS).write.mode("append").parquet(target_path)
     return rows
 
 

@@ -10,6 +10,7 @@ parent's distinct keys.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -19,12 +20,14 @@ from pyspark.sql import types as T
 from reelmetrics.schema import (
     DOMAIN_RULES,
     LENGTH_LIMITS,
+    PRIMARY_KEYS,
     REFERENCES,
     REQUIRED_COLUMNS,
     TABLE_SCHEMAS,
     UNIQUE_KEYS,
     DomainRule,
 )
+from reelmetrics.session import stored
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -183,46 +186,60 @@ def integrity_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union([p for p in parts if p is not None])
 
 
+def tag_rows(
+    rows: DataFrame, table: str, parents: Mapping[str, DataFrame], missing: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Each row of ``table`` with the first rule it breaks as ``reason``, NULL if it can be kept.
+
+    In order: not_null; domain; length; a reference without a row in ``parents`` (missing_parent,
+    or the name that ``missing`` gives for the column); repeat, for all but one of the rows with
+    the same primary key; unique, for a value that a row with a lower key holds too.  Of repeated
+    rows the one with the smallest values stays, whatever their order.
+
+    Rows are never shuffled by a reference or a key to be judged: the few values without a parent
+    and the few repeated keys are found first, and stored so that Spark broadcasts them if small.
+    """
+    columns, key = rows.columns, list(PRIMARY_KEYS[table])
+    rules = [
+        F.when(functools.reduce(Column.__or__, [F.coalesce(test, F.lit(False)) for _, _, test in found]), kind)
+        for kind in ("not_null", "domain", "length") if (found := _row_rules(table, (kind,)))
+    ]
+    tagged = rows.withColumn("_at", F.monotonically_increasing_id())
+    for ref in REFERENCES:
+        if ref.child == table:
+            orphan = f"_{ref.column}"
+            known = parents[ref.parent].select(F.col(ref.key).alias(orphan))
+            orphans = stored(rows.select(F.col(ref.column).alias(orphan)).distinct().join(known, orphan, "left_anti"), "orphans")
+            tagged = tagged.join(orphans, F.col(ref.column) == F.col(orphan), "left")
+            rules.append(F.when(F.col(orphan).isNotNull(), (missing or {}).get(ref.column, "missing_parent")))
+    tagged = tagged.select(*columns, "_at", F.coalesce(*rules).alias("reason"))
+
+    valid = tagged.where(F.col("reason").isNull())
+    repeated = stored(valid.groupBy(*key).agg(F.count("*").alias("_n")).where(F.col("_n") > 1).drop("_n"), "repeated")
+    kept = stored(valid.join(repeated, key).groupBy(*key).agg(F.min(F.struct(*columns, "_at")).alias("_kept"))
+                  .select(*key, F.col("_kept._at").alias("_kept")), "kept")
+    tagged = tagged.join(kept, key, "left").withColumn(
+        "reason", F.coalesce("reason", F.when(F.col("_at") != F.col("_kept"), "repeat")))
+    for name, (column, *_) in UNIQUE_KEYS[len(PRIMARY_KEYS):]:
+        if name == table:
+            taken = stored(
+                tagged.where(F.col("reason").isNull()).groupBy(column)
+                .agg(F.min(key[0]).alias("_owner"), F.count("*").alias("_n")).where(F.col("_n") > 1).drop("_n"), "taken")
+            tagged = tagged.join(taken, column, "left").withColumn(
+                "reason", F.coalesce("reason", F.when(F.col(key[0]) != F.col("_owner"), "unique")))
+    return tagged.select(*columns, "reason")
+
+
 def quarantine_invalid_rows(
     watch_history: DataFrame, profiles: DataFrame, movies_shows: DataFrame
 ) -> DataFrame:
     """Tag each viewing record with the first schema rule it breaks, NULL when it is kept.
 
-    Rules in order: not_null, domain, missing_profile, missing_content, repeat.  Among rows
-    passing the first four, exactly one row per history_id is kept: the one with the
-    smallest scan position.  That choice is an aggregation (one row per history_id,
-    combined map-side) joined back on history_id, so even a history_id repeated across a
-    large share of the table is never gathered into one task by a window.
+    Rules in order: not_null, domain, missing_profile, missing_content, repeat.
     """
-    rows = watch_history.withColumn("_pos", F.monotonically_increasing_id())
-    has_profile = profiles.select(F.col("profile_id").alias("_p")).distinct().withColumn("_has_p", F.lit(True))
-    has_title = movies_shows.select(F.col("content_id").alias("_c")).distinct().withColumn("_has_c", F.lit(True))
-    checked = (
-        rows.join(has_profile, rows.profile_id == has_profile._p, "left")
-        .join(has_title, rows.content_id == has_title._c, "left")
-    )
-    first_rule = (
-        F.when(
-            F.col("history_id").isNull() | F.col("profile_id").isNull() | F.col("content_id").isNull(),
-            "not_null",
-        )
-        .when(
-            F.col("progress_percentage").isNotNull() & ~F.col("progress_percentage").between(0, 100), "domain"
-        )
-        .when(F.col("_has_p").isNull(), "missing_profile")
-        .when(F.col("_has_c").isNull(), "missing_content")
-    )
-    tagged = checked.select(
-        "history_id", "profile_id", "content_id", "last_watched", "progress_percentage", "_pos",
-        first_rule.alias("_rule"),
-    )
-    keepers = (
-        tagged.where(F.col("_rule").isNull()).groupBy("history_id").agg(F.min("_pos").alias("_keep"))
-    )
-    out = tagged.join(keepers, "history_id", "left")
-    reason = F.coalesce(F.col("_rule"), F.when(F.col("_pos") != F.col("_keep"), F.lit("repeat")))
-    return out.select(
-        "history_id", "profile_id", "content_id", "last_watched", "progress_percentage", reason.alias("reason")
+    return tag_rows(
+        watch_history, "watch_history", {"profiles": profiles, "movies_shows": movies_shows},
+        {"profile_id": "missing_profile", "content_id": "missing_content"},
     )
 
 
@@ -292,7 +309,8 @@ INTEGRITY_REPORT_SQL = "\nUNION ALL\n".join(
 
 QUARANTINE_INVALID_ROWS_SQL = """
 WITH t AS (
-  SELECT w.*, row_number() OVER () AS pos,
+  SELECT w.*, row_number() OVER (ORDER BY profile_id NULLS FIRST, content_id NULLS FIRST, last_watched NULLS FIRST,
+                                 progress_percentage NULLS FIRST) AS pos,
          CASE WHEN w.history_id IS NULL OR w.profile_id IS NULL OR w.content_id IS NULL THEN 'not_null'
               WHEN w.progress_percentage IS NOT NULL AND NOT (w.progress_percentage BETWEEN 0 AND 100) THEN 'domain'
               WHEN NOT EXISTS (SELECT 1 FROM profiles p WHERE p.profile_id = w.profile_id) THEN 'missing_profile'

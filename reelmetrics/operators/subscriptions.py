@@ -1,4 +1,4 @@
-"""Subscription metrics: churn, recomputed status, recurring revenue and subscriber growth.
+"""Subscription metrics: churn, recomputed status, recurring revenue and its changes, growth and retention.
 
 Churn is account-level: an account is counted once however many terms it has.  Each
 ratio is computed in one pass: terms are reduced to one row per account (a shuffle on
@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmetrics.functions.periods import as_date, ended_on_or_after, ended_within
-from reelmetrics.session import broadcast_if_small
 
 
 def _account_ratio(subscriptions: DataFrame, churned, scale: float) -> DataFrame:
@@ -61,34 +60,42 @@ def _month_spine(first: F.Column, last: F.Column, bounds: DataFrame) -> DataFram
     )
 
 
+def _last_full_month(as_of: dt.date | str) -> dt.date:
+    """First day of the last month that ended before ``as_of``."""
+    return (as_date(as_of).replace(day=1) - dt.timedelta(days=1)).replace(day=1)
+
+
+def _at_month_ends(terms: DataFrame, last: dt.date) -> DataFrame:
+    """Each term once for every month, up to that of ``last``, on whose last day it runs.
+
+    A term runs on day E when start_date <= E < end_date.  Terms are expanded one by one, so the
+    work is spread over them rather than gathered per month.
+    """
+    first = F.trunc("start_date", "month")
+    final = F.least(F.trunc("end_date", "month"), F.lit(last.replace(day=1)))
+    months = terms.where((F.col("start_date") < F.col("end_date")) & (first <= final)).select(
+        "*", F.explode(F.sequence(first, final, F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    month_end = F.last_day("month_start")
+    return months.where((F.col("start_date") <= month_end) & (month_end < F.col("end_date")))
+
+
+def _priced_at_month_ends(subscriptions: DataFrame, plans: DataFrame, last: dt.date) -> DataFrame:
+    """Terms at month ends with the price of their plan; unknown plans are left out."""
+    terms = subscriptions.select("subscription_id", "user_id", "plan_id", "start_date", "end_date").dropDuplicates(
+        ["subscription_id"])
+    return _at_month_ends(terms, last).join(plans.select("plan_id", "price").dropDuplicates(["plan_id"]), "plan_id")
+
+
 def monthly_recurring_revenue(
     subscriptions: DataFrame, plans: DataFrame, as_of: dt.date | str
 ) -> DataFrame:
     """Plan prices of terms running at each month's last day, from the first start to ``as_of``.
 
-    A term runs at month end E when start_date <= E < end_date; each subscription_id
-    counts once and prices are taken as monthly.  Terms on unknown plans are left out.
-    Each term is expanded to the month ends it spans (bounded by its own length), so the
-    work is spread over the terms rather than gathered per month.
+    Each subscription_id counts once and prices are taken as monthly.  Terms on unknown plans
+    are left out.
     """
     d = as_date(as_of)
-    terms = (
-        subscriptions.select("subscription_id", "plan_id", "start_date", "end_date")
-        .where(F.col("start_date") < F.col("end_date"))
-        .dropDuplicates(["subscription_id"])
-    )
-    month_ends = terms.select(
-        "plan_id",
-        F.explode(
-            F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("INTERVAL 1 MONTH"))
-        ).alias("month_start"),
-        "start_date",
-        "end_date",
-    ).where(
-        (F.col("start_date") <= F.last_day("month_start"))
-        & (F.last_day("month_start") < F.col("end_date"))
-    )
-    priced = month_ends.join(broadcast_if_small(plans.select("plan_id", "price").dropDuplicates(["plan_id"])), "plan_id")
+    priced = _priced_at_month_ends(subscriptions, plans, d)
     per_month = priced.groupBy("month_start").agg(
         F.count("*").alias("active_terms"), F.sum("price").cast("decimal(20,2)").alias("mrr")
     )
@@ -127,6 +134,66 @@ def subscriber_growth(subscriptions: DataFrame) -> DataFrame:
     )
 
 
+def mrr_movement(subscriptions: DataFrame, plans: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Each month's change in recurring revenue, by what the accounts did.
+
+    An account's amount at a month end is compared with the one a month earlier: the change is
+    new (its first amount), returning, lost, upgraded or downgraded revenue.  One row per month
+    from the first start to the last month that ended before ``as_of``.
+    """
+    last = _last_full_month(as_of)
+    amounts = (
+        _priced_at_month_ends(subscriptions, plans, last)
+        .groupBy("user_id", "month_start").agg(F.sum("price").alias("now")).where(F.col("now") != 0)
+    )
+    nothing = F.lit(0).cast("decimal(20,2)")
+    # Every amount counts in its own month and, as the earlier one, in the month after.
+    after = amounts.select("user_id", F.add_months("month_start", 1).alias("month_start"), nothing.alias("now"), F.col("now").alias("before"))
+    steps = (
+        amounts.withColumn("before", nothing).unionByName(after)
+        .groupBy("user_id", "month_start").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+        .withColumn("first_month", F.min("month_start").over(Window.partitionBy("user_id")))
+    )
+    kind = (
+        F.when(F.col("month_start") == F.col("first_month"), "new").when(F.col("before") == 0, "returning")
+        .when(F.col("now") == 0, "lost").when(F.col("now") > F.col("before"), "upgraded").otherwise("downgraded")
+    )
+    kinds = ("new", "returning", "upgraded", "downgraded", "lost")
+    changes = steps.withColumn("kind", kind).groupBy("month_start").agg(
+        *[F.sum(F.when(F.col("kind") == k, F.col("now") - F.col("before"))).alias(f"{k}_mrr") for k in kinds],
+        F.sum("now").alias("mrr"),
+    )
+    bounds = subscriptions.agg(F.trunc(F.min("start_date"), "month").alias("first"))
+    return _month_spine(F.col("first"), F.lit(last), bounds).join(changes, "month_start", "left").select(
+        F.date_format("month_start", "yyyy-MM").alias("month"),
+        *[F.coalesce(c, F.lit(0)).cast("decimal(20,2)").alias(c) for c in (*[f"{k}_mrr" for k in kinds], "mrr")],
+    )
+
+
+def subscriber_retention(subscriptions: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """The share of each month's new accounts still subscribed at the end of that and every later month.
+
+    An account belongs to the month of its earliest start.  One that lapsed and came back counts
+    again, so the rate can rise.  Months go up to the last one that ended before ``as_of``.
+    """
+    last = _last_full_month(as_of)
+    firsts = subscriptions.groupBy("user_id").agg(F.trunc(F.min("start_date"), "month").alias("cohort"))
+    sizes = firsts.where(F.col("cohort") <= F.lit(last)).groupBy("cohort").agg(F.count("*").alias("cohort_size"))
+    months = sizes.select(
+        "cohort", "cohort_size",
+        F.explode(F.sequence("cohort", F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    running = _at_month_ends(subscriptions.select("user_id", "start_date", "end_date"), last)
+    subscribers = (
+        running.select("user_id", "month_start").distinct().join(firsts, "user_id")
+        .groupBy("cohort", "month_start").agg(F.count("*").alias("subscribers"))
+    )
+    n = F.coalesce("subscribers", F.lit(0)).cast("long")
+    return months.join(subscribers, ["cohort", "month_start"], "left").select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort_month"), F.date_format("month_start", "yyyy-MM").alias("month"),
+        "cohort_size", n.alias("subscribers"), (n / F.col("cohort_size")).alias("retention_rate"),
+    )
+
+
 # Reference SQL (DuckDB) over the tables registered as views under their own names.
 
 CHURN_RATE_SQL = """
@@ -184,3 +251,45 @@ SELECT strftime(f.m, '%Y-%m') AS month, CAST(f.n AS BIGINT) AS new_subscribers,
        CASE WHEN p.n > 0 THEN CAST(f.n - p.n AS DOUBLE) / p.n END AS growth_rate
 FROM filled f LEFT JOIN filled p ON p.m + INTERVAL 1 MONTH = f.m
 """
+
+MRR_MOVEMENT_SQL = """
+WITH months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', CAST(MIN(start_date) AS TIMESTAMP)),
+                                     date_trunc('month', TIMESTAMP '{as_of}') - INTERVAL 1 MONTH,
+                                     INTERVAL 1 MONTH)) AS DATE) AS m FROM subscriptions),
+terms AS (SELECT DISTINCT subscription_id, user_id, plan_id, start_date, end_date FROM subscriptions),
+plans AS (SELECT DISTINCT plan_id, price FROM subscription_plans),
+accounts AS (SELECT DISTINCT user_id FROM terms),
+amounts AS (
+  SELECT a.user_id, m.m, COALESCE((SELECT SUM(p.price) FROM terms t JOIN plans p ON t.plan_id = p.plan_id
+    WHERE t.user_id IS NOT DISTINCT FROM a.user_id AND t.start_date <= last_day(m.m) AND last_day(m.m) < t.end_date), 0) AS a
+  FROM accounts a CROSS JOIN months m),
+steps AS (
+  SELECT m, a, COALESCE(LAG(a) OVER w, 0) AS b,
+         COALESCE(SUM(a) OVER (PARTITION BY user_id ORDER BY m ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS earlier
+  FROM amounts WINDOW w AS (PARTITION BY user_id ORDER BY m)),
+kinds AS (
+  SELECT m, a, a - b AS change, CASE WHEN earlier = 0 THEN 'new' WHEN b = 0 THEN 'returning' WHEN a = 0 THEN 'lost'
+                                     WHEN a > b THEN 'upgraded' ELSE 'downgraded' END AS kind FROM steps)
+SELECT strftime(m, '%Y-%m') AS month,
+       COALESCE(SUM(change) FILTER (WHERE kind = 'new'), 0) AS new_mrr,
+       COALESCE(SUM(change) FILTER (WHERE kind = 'returning'), 0) AS returning_mrr,
+       COALESCE(SUM(change) FILTER (WHERE kind = 'upgraded'), 0) AS upgraded_mrr,
+       COALESCE(SUM(change) FILTER (WHERE kind = 'downgraded'), 0) AS downgraded_mrr,
+       COALESCE(SUM(change) FILTER (WHERE kind = 'lost'), 0) AS lost_mrr, SUM(a) AS mrr
+FROM kinds GROUP BY m
+"""
+
+SUBSCRIBER_RETENTION_SQL = """
+WITH firsts AS (SELECT user_id, CAST(date_trunc('month', MIN(start_date)) AS DATE) AS cohort FROM subscriptions GROUP BY user_id),
+cohorts AS (SELECT cohort, COUNT(*) AS n FROM firsts WHERE cohort IS NOT NULL GROUP BY cohort),
+months AS (
+  SELECT CAST(unnest(generate_series(CAST(MIN(cohort) AS TIMESTAMP), date_trunc('month', TIMESTAMP '{as_of}') - INTERVAL 1 MONTH,
+                                     INTERVAL 1 MONTH)) AS DATE) AS m FROM cohorts),
+running AS (
+  SELECT f.cohort, m.m, COUNT(DISTINCT f.user_id) AS k FROM firsts f JOIN subscriptions s ON s.user_id = f.user_id
+  JOIN months m ON s.start_date <= last_day(m.m) AND last_day(m.m) < s.end_date GROUP BY f.cohort, m.m)
+SELECT strftime(c.cohort, '%Y-%m') AS cohort_month, strftime(m.m, '%Y-%m') AS month, c.n AS cohort_size,
+       COALESCE(r.k, 0) AS subscribers, COALESCE(r.k, 0) / CAST(c.n AS DOUBLE) AS retention_rate
+FROM cohorts c JOIN months m ON m.m >= c.cohort LEFT JOIN running r ON r.cohort = c.cohort AND r.m = m.m
+"""

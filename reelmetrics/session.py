@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts.
+"""Session-level helpers: the shared work folder and tables kept in it.
 
 Intermediate tables and streaming checkpoints go to the folder the cluster names in
 ``spark.checkpoint.dir``; it must be shared storage that every executor can reach.
@@ -9,7 +9,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,10 +35,18 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Hint a broadcast only after counting the rows; a larger side joins by shuffle.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read again.
 
-    Meant for dimension tables (plans, genres): the count is one cheap action over a small
-    table, and the bound keeps the broadcast from growing with the data.
+    Besides cutting the lineage, this tells Spark how large the table is, so joins with it are
+    planned as broadcasts only if it is small.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has finished writing the table at ``path``."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
