@@ -5,13 +5,14 @@ from the folder (one Parquet file or folder per table), runs one operator or pip
 and returns the result lazily unless the job's purpose is to write tables, in which case
 it writes under the session's shared checkpoint folder and returns a summary read back.
 
-Lookback metrics need a reference day.  ``as_of`` defaults to the session setting
-``reelmetrics.asOf`` when present, else to the day the source tables were exported.
+Lookback metrics need a reference day: the session setting ``reelmetrics.asOf``, else the
+environment variable ``REELMETRICS_AS_OF``, else today.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,21 +20,17 @@ from pyspark.sql import functions as F
 from reelmetrics.operators import (
     approx, content, engagement, generate, learn, maintenance, quality, recommend, subscriptions,
 )
-from reelmetrics.plans import etl, sql_report
+from reelmetrics.plans import etl, load, sql_report
 from reelmetrics.schema import TABLE_NAMES
-from reelmetrics.session import reliable_checkpoint, work_path
+from reelmetrics.session import work_path
 from reelmetrics.sources import parquet
 from reelmetrics.sources.parquet import ParquetSource, read_table, read_tables
 from reelmetrics.streaming import viewing
 
-# Day the source tables were exported: the stand-in for "today" in lookback metrics.
-EXPORT_DAY = dt.date(2027, 1, 1)
-
-
 def as_of_day(spark: SparkSession) -> dt.date:
     """The reference day of lookback metrics for this session."""
-    configured = spark.conf.get("reelmetrics.asOf", None)
-    return dt.date.fromisoformat(configured) if configured else EXPORT_DAY
+    configured = spark.conf.get("reelmetrics.asOf", None) or os.environ.get("REELMETRICS_AS_OF")
+    return dt.date.fromisoformat(configured) if configured else dt.date.today()
 
 
 def _t(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -117,6 +114,12 @@ def top_rated(spark: SparkSession, source: str) -> DataFrame:
     return content.top_rated(_t(spark, source, "ratings"), k=10, min_ratings=5)
 
 
+def title_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    return content.title_scorecard(
+        _t(spark, source, "movies_shows"), _t(spark, source, "watch_history"), _t(spark, source, "ratings")
+    )
+
+
 def genre_preferences(spark: SparkSession, source: str) -> DataFrame:
     return content.genre_preferences(_t(spark, source, "watch_history"), _t(spark, source, "content_genres"))
 
@@ -168,6 +171,16 @@ def subscriber_growth(spark: SparkSession, source: str) -> DataFrame:
     return subscriptions.subscriber_growth(_t(spark, source, "subscriptions"))
 
 
+def mrr_movement(spark: SparkSession, source: str) -> DataFrame:
+    return subscriptions.mrr_movement(
+        _t(spark, source, "subscriptions"), _t(spark, source, "subscription_plans"), as_of_day(spark)
+    )
+
+
+def subscriber_retention(spark: SparkSession, source: str) -> DataFrame:
+    return subscriptions.subscriber_retention(_t(spark, source, "subscriptions"), as_of_day(spark))
+
+
 # --- integrity ------------------------------------------------------------------------
 
 def _all(spark: SparkSession, source: str):
@@ -210,17 +223,16 @@ def conform_schema(spark: SparkSession, source: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, source: str) -> DataFrame:
-    """Tag every viewing record, then write the clean table and the quarantine table."""
-    tagged = reliable_checkpoint(
-        quality.quarantine_invalid_rows(
-            _t(spark, source, "watch_history"), _t(spark, source, "profiles"), _t(spark, source, "movies_shows")
-        )
-    )
+    """Write every viewing record once, split into clean records and those rejected for each reason."""
+    records = _t(spark, source, "watch_history")
+    tagged = quality.quarantine_invalid_rows(records, _t(spark, source, "profiles"), _t(spark, source, "movies_shows"))
     out = work_path(spark, "quarantine")
-    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{out}/watch_history")
-    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/watch_history_quarantine")
-    clean = spark.read.parquet(f"{out}/watch_history").withColumn("reason", F.lit(None).cast("string"))
-    return clean.unionByName(spark.read.parquet(f"{out}/watch_history_quarantine"))
+    tagged.write.partitionBy("reason").parquet(out)
+    return spark.read.schema(tagged.schema).parquet(out)
+
+
+def load_clean_tables(spark: SparkSession, source: str) -> DataFrame:
+    return load.load_clean_tables(spark, source, work_path(spark, "clean-tables"))
 
 
 def write_watch_history_by_day(spark: SparkSession, source: str) -> DataFrame:
@@ -301,6 +313,32 @@ def continue_watching_stream(spark: SparkSession, source: str) -> DataFrame:
 GENERATOR_SEED = 20250101
 
 
+def _midnight(spark: SparkSession) -> dt.datetime:
+    return dt.datetime.combine(as_of_day(spark), dt.time())
+
+
+def _distinct(spark: SparkSession, source: str, table: str, key: str) -> int:
+    return _t(spark, source, table).agg(F.count_distinct(key)).first()[0]
+
+
+def gen_users(spark: SparkSession, source: str) -> DataFrame:
+    """As many generated accounts as the source has."""
+    return generate.gen_users(spark, _distinct(spark, source, "users", "user_id"), GENERATOR_SEED, _midnight(spark))
+
+
+def gen_titles(spark: SparkSession, source: str) -> DataFrame:
+    """As many generated titles as the source has."""
+    return generate.gen_titles(spark, _distinct(spark, source, "movies_shows", "content_id"), GENERATOR_SEED)
+
+
+def load_generated_dataset(spark: SparkSession, source: str) -> DataFrame:
+    """A generated dataset with as many accounts and titles as the source."""
+    return load.load_generated_dataset(
+        spark, _distinct(spark, source, "users", "user_id"), _distinct(spark, source, "movies_shows", "content_id"),
+        GENERATOR_SEED, as_of_day(spark), _midnight(spark), work_path(spark, "generated-dataset"),
+    )
+
+
 def gen_profiles(spark: SparkSession, source: str) -> DataFrame:
     return generate.gen_profiles(_t(spark, source, "users"), GENERATOR_SEED)
 
@@ -320,9 +358,8 @@ def gen_episodes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def gen_watch_history(spark: SparkSession, source: str) -> DataFrame:
-    now = dt.datetime.combine(as_of_day(spark), dt.time())
     return generate.gen_watch_history(
-        _t(spark, source, "profiles"), _t(spark, source, "movies_shows"), GENERATOR_SEED, now
+        _t(spark, source, "profiles"), _t(spark, source, "movies_shows"), GENERATOR_SEED, _midnight(spark)
     )
 
 

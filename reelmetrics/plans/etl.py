@@ -1,13 +1,11 @@
 """The nightly ETL job and the table-set readers it is built from.
 
-The job reads the six metric inputs once, computes the seven stored metrics in their
-ETL form and replaces seven result tables, then reports the open-ended churn ratio.
-Viewing records are persisted once as read, so all seven results come from a single
-reading of the source and a single ``as_of``; Spark recomputes any persisted block lost
-with an executor from the same immutable source files.  Every metric is already
-insensitive to repeated deliveries, so no table-wide deduplication shuffle is needed.
-The seven writes are submitted together and run as concurrent Spark jobs.  A rerun
-after a stop rewrites all seven tables from scratch, so they end complete and consistent.
+The job reads the six metric inputs, computes the seven stored metrics in their ETL form and
+replaces seven result tables, then reports the open-ended churn ratio.  Parquet files don't change
+once written, so each metric scans only the columns and row groups it needs.  A database does
+change: its tables are copied once to the shared folder, and all results come from the copies.
+Genres are counted from the stored counts of titles.  The writes run as concurrent Spark jobs.
+A rerun after a stop rewrites all seven tables, so they end complete and consistent.
 """
 
 from __future__ import annotations
@@ -16,12 +14,12 @@ import datetime as dt
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics.operators import content, engagement, subscriptions
 from reelmetrics.schema import METRIC_INPUTS, TABLE_NAMES
+from reelmetrics.session import stored
 from reelmetrics.sources.parquet import ParquetSink, ParquetSource, conform_schema
 
 log = logging.getLogger(__name__)
@@ -57,21 +55,28 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def etl_metrics(tables: dict[str, DataFrame], as_of: dt.date | str) -> dict[str, DataFrame]:
-    """The seven stored metrics, in their ETL form, keyed by result table name."""
+    """The stored metrics that come from viewing records, in their ETL form, by result table name."""
     wh = tables["watch_history"]
     return {
+        "most_watched_movies_table": content.content_watch_counts(wh),
         "dau_table": engagement.daily_active_viewers_text(wh),
         "wau_table": engagement.weekly_active_viewers_year_week(wh),
         "mau_table": engagement.monthly_active_viewers(wh, ordered=False),
         "watch_time_table": content.watch_time(wh, tables["movies_shows"], tables["episodes"]),
-        "most_watched_movies_table": content.content_watch_counts(wh),
-        "most_watched_genres_table": content.genre_watch_counts(wh, tables["content_genres"], tables["genres"]),
         "trending_content_table": content.trending_titles(
             wh, tables["movies_shows"], as_of, days=7, k=None, inclusive=False
         ),
     }
 
 
+def extract_fixed(spark: SparkSession, source, names=METRIC_INPUTS) -> dict[str, DataFrame]:
+    """The named tables as they are now: unless they are files, each is read once and copied to the shared folder."""
+    tables = extract_tables(spark, source, names)
+    if isinstance(_source(source), ParquetSource):
+        return tables
+    return {name: stored(df, f"snapshot-{name}") for name, df in tables.items()}
+
+
 def nightly_etl(spark: SparkSession, source, sink, as_of: dt.date | str) -> tuple[DataFrame, float | None]:
     """Read six tables, overwrite seven metric tables and report the open-ended churn ratio.
 
@@ -80,22 +85,24 @@ def nightly_etl(spark: SparkSession, source, sink, as_of: dt.date | str) -> tupl
     every written table (read back from the sink) and the churn ratio, which is logged and
     not stored.
     """
-    tables = extract_tables(spark, source)
-    wh = tables["watch_history"].persist(StorageLevel.MEMORY_AND_DISK)
-    tables = dict(tables, watch_history=wh)
+    tables = extract_fixed(spark, source)
     out = _sink(sink)
-    try:
-        metrics = etl_metrics(tables, as_of)
-        with ThreadPoolExecutor(max_workers=len(metrics) + 1) as pool:
-            ratio_job = pool.submit(lambda: subscriptions.churn_ratio_open(tables["subscriptions"], as_of).first())
-            writes = [pool.submit(out.overwrite, df, name) for name, df in metrics.items()]
-            for w in writes:
-                w.result()
-            ratio_row = ratio_job.result()
-        ratio = None if ratio_row is None else ratio_row["churn_rate"]
-        log.info("open-ended churn ratio as of %s: %s", as_of, "n/a" if ratio is None else f"{ratio:.2%}")
-    finally:
-        wh.unpersist()
+    metrics = etl_metrics(tables, as_of)
+
+    def count_genres(titles_written) -> None:
+        titles_written.result()
+        per_title = out.read(spark, "most_watched_movies_table")
+        out.overwrite(content.genre_counts_of_titles(per_title, tables["content_genres"], tables["genres"]),
+                      "most_watched_genres_table")
+
+    with ThreadPoolExecutor(max_workers=len(RESULT_TABLES) + 1) as pool:
+        ratio_job = pool.submit(lambda: subscriptions.churn_ratio_open(tables["subscriptions"], as_of).first())
+        writes = {name: pool.submit(out.overwrite, df, name) for name, df in metrics.items()}
+        genres = pool.submit(count_genres, writes["most_watched_movies_table"])
+        for job in (*writes.values(), genres):
+            job.result()
+        ratio = ratio_job.result()["churn_rate"]
+    log.info("open-ended churn ratio as of %s: %s", as_of, "n/a" if ratio is None else f"{ratio:.2%}")
     return table_row_counts({name: out.read(spark, name) for name in RESULT_TABLES}), ratio
 
 

@@ -5,6 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from reelmetrics.operators import generate, quality
+from reelmetrics.plans.load import load_generated_dataset
+from reelmetrics.schema import TABLE_NAMES
 
 NOW = dt.datetime(2027, 1, 1)
 AS_OF = dt.date(2027, 1, 1)
@@ -57,3 +59,17 @@ def test_sample_is_capped_by_a_small_catalogue(spark):
     titles = generate.gen_titles(spark, 2, 1)
     wh = generate.gen_watch_history(generate.gen_profiles(users, 1), titles, 1, NOW)
     assert wh.groupBy("profile_id").count().agg(F.max("count")).first()[0] <= 2
+
+
+def test_generated_tables_are_written_and_checked(spark, scratch):
+    found = load_generated_dataset(spark, 40, 15, 3, AS_OF, NOW, scratch).collect()
+    counts = {r.table_name: r.row_count for r in found}
+    assert set(counts) == set(TABLE_NAMES) and {r.violations for r in found} == {0}
+    assert (counts["users"], counts["subscriptions"], counts["movies_shows"]) == (40, 40, 15)
+
+
+def test_half_of_the_viewed_titles_are_rated(spark):
+    views = generate.gen_watch_history(generate.gen_profiles(generate.gen_users(spark, 900, 2, NOW), 2), generate.gen_titles(spark, 200, 2), 2, NOW)
+    rated = generate.gen_ratings(views, 2)
+    n = rated.count()
+    assert 0.46 < n / views.count() < 0.54 and 0.26 < rated.where("review is not null").count() / n < 0.34

@@ -166,3 +166,37 @@ def test_revenue_before_the_first_term_is_no_rows(spark):
     assert subscriptions.monthly_recurring_revenue(terms, plans, "2024-06-01").count() == 0
     found = subscriptions.monthly_recurring_revenue(terms, plans, "2025-03-31").collect()
     assert sorted((r["month"], r["active_terms"]) for r in found) == [("2025-01", 1), ("2025-02", 1), ("2025-03", 0)]
+
+
+def test_retention_and_revenue_changes(spark):
+    day = dt.date
+    terms = spark.createDataFrame([
+        (1, 1, 1, day(2025, 1, 5), day(2025, 2, 20), None),   # gone at the end of February,
+        (2, 1, 2, day(2025, 3, 10), day(2025, 5, 30), None),  # back in March on the dearer plan
+        (3, 2, 2, day(2025, 1, 9), day(2025, 3, 1), None),    # there until February,
+        (4, 2, 1, day(2025, 3, 1), day(2025, 6, 1), None),    # then on the cheaper plan
+        (4, 2, 1, day(2025, 3, 1), day(2025, 6, 1), None),
+        (5, 3, 1, day(2025, 3, 2), day(2025, 3, 9), None),    # never there at a month's end
+    ], TABLE_SCHEMAS["subscriptions"])
+    plans = spark.createDataFrame([(1, "Basic", Decimal("5.00"), 1), (2, "More", Decimal("8.00"), 2)], TABLE_SCHEMAS["subscription_plans"])
+    kept = subscriptions.subscriber_retention(terms, "2025-05-31")
+    assert sorted(rows(kept)) == [
+        ("2025-01", "2025-01", 2, 2, 1.0), ("2025-01", "2025-02", 2, 1, 0.5), ("2025-01", "2025-03", 2, 2, 1.0),
+        ("2025-01", "2025-04", 2, 2, 1.0), ("2025-03", "2025-03", 1, 0, 0.0), ("2025-03", "2025-04", 1, 0, 0.0)]
+    moved = subscriptions.mrr_movement(terms, plans, "2025-05-31")
+    assert [tuple(map(float, r[1:])) for r in sorted(rows(moved))] == [
+        (13, 0, 0, 0, 0, 13), (0, 0, 0, 0, -5, 8), (0, 8, 0, -3, 0, 13), (0, 0, 0, 0, 0, 13)]
+
+
+def test_scorecard(spark):
+    titles = spark.createDataFrame(
+        [(c, f"t{c}", kind, None, None, None, None) for c, kind in ((1, "movie"), (2, "movie"), (3, "tv_show"), (4, "Movie"))],
+        TABLE_SCHEMAS["movies_shows"])
+    views = spark.createDataFrame(
+        [(1, 1, 1, None, 100), (2, 1, 1, None, 5), (3, 2, 1, None, 99), (4, 2, 3, None, None)], TABLE_SCHEMAS["watch_history"])
+    stars = {1: [3, 3], 2: [5, 4], 3: [1, 1], 4: [5, 5]}
+    ratings = spark.createDataFrame(
+        [(10 * c + i, i, c, s, None) for c, given in stars.items() for i, s in enumerate(given)], TABLE_SCHEMAS["ratings"])
+    found = content.title_scorecard(titles, views, ratings, min_ratings=2)
+    assert sorted((r[0], *r[3:]) for r in rows(found)) == [
+        (1, 2, 1, 0.5, 2, 3.0, 2), (2, 0, 0, None, 2, 4.5, 1), (3, 1, 0, 0.0, 2, 1.0, 1), (4, 0, 0, None, 2, 5.0, None)]

@@ -41,15 +41,24 @@ def test_apply_defaults_fills_only_an_absent_column(spark):
     assert out.first()["last_watched"] == now
 
 
-def test_incremental_load_appends_new_ids(spark, data_root, scratch):
+def test_a_load_that_stopped_anywhere_appends_each_row_once(spark, data_root, scratch):
     wh = read_table(spark, f"{data_root}/sf0.001", "watch_history")
-    target = f"{scratch}/wh"
-    wh.write.parquet(target)
-    batch = spark.createDataFrame([(5, 6, 70), (5, 7, None)], "profile_id long, content_id long, progress_percentage int")
-    new = maintenance.incremental_watch_load(spark, target, batch, T(2027, 1, 1))
-    m = wh.agg(F.max("history_id")).first()[0]
-    assert sorted(r.history_id for r in new.collect()) == [m + 1, m + 2]
-    assert spark.read.parquet(target).count() == wh.count() + 2
+    m, old = wh.agg(F.max("history_id")).first()[0], wh.count()
+    batch = wh.limit(40).select("profile_id", "content_id", "progress_percentage").repartition(3)
+    for stopped in ("never", "before publishing", "while publishing", "after publishing"):
+        target, staging = f"{scratch}/{stopped}/wh", f"{scratch}/{stopped}/loads"
+        wh.write.parquet(target)
+        if stopped != "never":
+            new = maintenance.assign_keys(wh, maintenance.apply_defaults(batch, T(2027, 1, 1)))
+            new.write.parquet(f"{staging}/monday")
+            part = {"before publishing": 0, "while publishing": 17, "after publishing": 40}[stopped]
+            new.where(F.col("history_id") <= m + part).write.mode("append").parquet(target)
+        for load in ("monday", "monday", "tuesday"):
+            found = maintenance.incremental_watch_load(spark, target, batch, T(2027, 1, 1), load, staging)
+            first = m + (41 if load == "tuesday" else 1)
+            assert sorted(r.history_id for r in found.collect()) == list(range(first, first + 40))
+        after = spark.read.parquet(target)
+        assert after.count() == old + 80 and after.where(F.col("history_id") > m).select("history_id").distinct().count() == 80
 
 
 def test_insert_if_absent_keeps_first_and_is_idempotent(spark):

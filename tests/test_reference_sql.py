@@ -7,7 +7,7 @@ from reelmetrics import jobs
 from reelmetrics.operators import content, engagement, maintenance, quality, subscriptions
 from tests.conftest import duck_for, normalise
 
-AS_OF = jobs.EXPORT_DAY.isoformat()
+AS_OF = "2027-01-01"
 
 CASES = {
     "dau": engagement.DAILY_ACTIVE_VIEWERS_SQL,
@@ -26,6 +26,7 @@ CASES = {
     "trending_counts": content.trending_sql(AS_OF, days=7, k=None, inclusive=False),
     "trending_30d": content.trending_sql(AS_OF, days=30, k=10, inclusive=True),
     "top_rated": content.TOP_RATED_SQL.format(k=10, min_ratings=5),
+    "title_scorecard": content.TITLE_SCORECARD_SQL.format(min_ratings=5),
     "genre_preferences": content.GENRE_PREFERENCES_SQL,
     "continue_watching": content.CONTINUE_WATCHING_SQL,
     "watch_time": content.WATCH_TIME_SQL,
@@ -36,6 +37,8 @@ CASES = {
     "subscription_status": subscriptions.SUBSCRIPTION_STATUS_SQL.format(as_of=AS_OF),
     "mrr": subscriptions.MONTHLY_RECURRING_REVENUE_SQL.format(as_of=AS_OF),
     "subscriber_growth": subscriptions.SUBSCRIBER_GROWTH_SQL,
+    "mrr_movement": subscriptions.MRR_MOVEMENT_SQL.format(as_of=AS_OF),
+    "subscriber_retention": subscriptions.SUBSCRIBER_RETENTION_SQL.format(as_of=AS_OF),
     "check_not_null": quality.CHECK_NOT_NULL_SQL,
     "check_unique": quality.CHECK_UNIQUE_SQL,
     "check_domain": quality.CHECK_DOMAIN_SQL,

@@ -6,11 +6,11 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from reelmetrics.operators import content, engagement
-from reelmetrics.plans import etl, sql_report
-from reelmetrics.schema import TABLE_SCHEMAS
+from reelmetrics.operators import content, engagement, quality
+from reelmetrics.plans import etl, load, sql_report
+from reelmetrics.schema import METRIC_INPUTS, TABLE_NAMES, TABLE_SCHEMAS
 from reelmetrics.sources.jdbc import JdbcConnection, JdbcSource, jdbc_overwrite, jdbc_scan
-from reelmetrics.sources.parquet import MissingColumnError, MissingTableError, conform_schema, read_table
+from reelmetrics.sources.parquet import MissingColumnError, MissingTableError, ParquetSink, conform_schema, read_table
 
 AS_OF = dt.date(2027, 1, 1)
 
@@ -87,6 +87,51 @@ def test_nightly_job_from_a_database(spark, data_root, scratch):
     assert sorted(map(tuple, from_db.collect())) == sorted(map(tuple, from_files.collect())) and r1 == r2
 
 
+def test_nightly_results_agree_when_the_database_changes_meanwhile(spark, data_root, scratch):
+    src = f"{data_root}/sf0.001"
+    conn = _derby()
+    for name in METRIC_INPUTS:
+        jdbc_overwrite(read_table(spark, src, name), conn, name)
+
+    class ChangingSink(ParquetSink):
+        def overwrite(self, df, table):
+            if table == "most_watched_movies_table":
+                jdbc_overwrite(read_table(spark, src, "watch_history").limit(5), conn, "watch_history")
+            super().overwrite(df, table)
+
+    found, _ = etl.nightly_etl(spark, JdbcSource(conn), ChangingSink(f"{scratch}/db"), AS_OF)
+    expected, _ = etl.nightly_etl(spark, src, f"{scratch}/files", AS_OF)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_clean_tables_meet_every_rule(spark, data_root, scratch):
+    src = f"{data_root}/odd"
+    counts = load.load_clean_tables(spark, src, f"{scratch}/clean").toPandas()
+    raw = {t: read_table(spark, src, t).count() for t in TABLE_NAMES}
+    assert counts.groupby("table_name").row_count.sum().to_dict() == {t: n for t, n in raw.items() if n}
+    clean = {t: load.read_clean_table(spark, f"{scratch}/clean", t) for t in TABLE_NAMES}
+    assert quality.integrity_report(clean).where("violations > 0").count() == 0
+    for name, df in clean.items():
+        df.write.parquet(f"{scratch}/again/{name}.parquet")
+    again = load.load_clean_tables(spark, f"{scratch}/again", f"{scratch}/cleaner")
+    assert again.where("outcome != 'kept'").count() == 0
+
+
+def test_rejected_rows_name_the_first_rule_they_break(spark, scratch):
+    rows = {
+        # Addresses made up for the test.
+        "users": [(1, "a@example.com", "h", None), (2, None, "h", None), (3, "c" * 256, "h", None),
+                  (4, "a@example.com", "h", None), (5, "e@example.com", "h", None), (5, "e@example.com", "h", None)],
+        "profiles": [(1, 1, "x", 5), (2, 1, "x", -1), (3, 2, "x", 5), (4, 9, "x", 5), (5, 4, "x", 5)],
+    }
+    for name in TABLE_NAMES:
+        spark.createDataFrame(rows.get(name, []), TABLE_SCHEMAS[name]).write.parquet(f"{scratch}/raw/{name}.parquet")
+    found = load.load_clean_tables(spark, f"{scratch}/raw", f"{scratch}/clean")
+    assert {(r.table_name, r.outcome): r.row_count for r in found.collect()} == {
+        ("users", "kept"): 2, ("users", "not_null"): 1, ("users", "length"): 1, ("users", "unique"): 1, ("users", "repeat"): 1,
+        ("profiles", "kept"): 1, ("profiles", "domain"): 1, ("profiles", "missing_parent"): 3}
+
+
 def test_nightly_job_without_subscriptions(spark, data_root, scratch):
     src = f"{scratch}/src"
     for name in ("watch_history", "movies_shows", "episodes", "content_genres", "genres"):
