@@ -27,7 +27,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     session.conf.set("reelmetrics.asOf", "2027-01-01")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 
