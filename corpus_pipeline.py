@@ -36,9 +36,7 @@ def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) ->
 
 def tokenize(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Encode the texts, and decode the ids to show what a model will see."""
-    columns = bpe.BpeColumns(spark, tokenizer_file())
-    encoded = bpe.encode_documents(documents, tokenizer_file())
-    return encoded.withColumn("decoded", columns.decode("ids"))
+    return bpe.encode_and_decode(documents, tokenizer_file())
 
 
 STAGES = [

@@ -12,7 +12,6 @@ and an end-of-word mark.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import re
 import struct
@@ -25,15 +24,17 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from reelmetrics.llm.shared import Shared
 
-#: Distinct words a worker remembers before it starts afresh; bounds its memory.
+#: Strings a worker remembers, half of them used lately; bounds its memory.
 REMEMBERED_WORDS = 800_000
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _END = "\n"
 _NEVER = 1 << 60
+_NO_IDS = np.empty(0, np.int32)
+#: Texts turned into Python objects together; bounds what a worker holds beside its input and output.
+_TEXTS_AT_ONCE = 256
 
 
 def byte_symbols() -> list[str]:
@@ -49,6 +50,7 @@ class WordEncoder(dict):
     def __init__(self, tokens: dict[str, int], merges: list[tuple[str, str]]):
         super().__init__()
         self.tokens, self.merges = tokens, merges
+        self.older: dict[str, bytes] = {}
 
     def __reduce__(self):
         return WordEncoder, (self.tokens, self.merges)
@@ -135,11 +137,18 @@ class WordEncoder(dict):
         return ids[::-1]
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
+        found = self.older.get(chunk)
+        if found is None:
+            words = _WORD.findall(chunk)
+            if len(words) > 1:  # a word is encoded once, whatever punctuation follows it
+                found = b"".join([self[word] for word in words])
+            else:
+                ids = self.encode_word(chunk)
+                found = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) >= REMEMBERED_WORDS // 2:
+            self.older = dict(self)
             self.clear()
-            self.compatible.clear()
-        ids = [i for word in _WORD.findall(chunk) for i in self.encode_word(word)]
-        found = self[chunk] = struct.pack(f"<{len(ids)}I", *ids)
+        self[chunk] = found
         return found
 
 
@@ -176,35 +185,54 @@ class Tokenizer:
 _CONTROLS = re.compile("[\x1c-\x1f]")
 
 
+def _id_lists(ids: list[bytes]) -> pa.Array:
+    offsets = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), "<i4")))
+
+
 class BpeColumns:
     """Column expressions that encode and decode with the vocabulary in ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        shared = Shared(spark, Tokenizer(path))
+        self._shared = Shared(spark, Tokenizer(path))
+
+    def encode(self, text: Column | str) -> Column:
+        """The ids of a text; a null text counts as empty."""
+        shared = self._shared
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            ids = [shared.value.encode(t.as_py() or "") for t in texts]
-            offsets = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            return _id_lists([shared.value.encode(t.as_py() or "") for t in texts])
+
+        return encode(text)
+
+    def decode(self, ids: Column | str) -> Column:
+        """The text that ids stand for; null ids count as none."""
+        shared = self._shared
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
-            return pa.array([shared.value.decode(i.values.to_numpy()) for i in ids], pa.string())
+            return pa.array([shared.value.decode(i.values.to_numpy() if i.is_valid else _NO_IDS) for i in ids], pa.string())
 
-        self._encode, self._decode = encode, decode
+        return decode(ids)
 
-    def encode(self, text: Column | str) -> Column:
-        """The ids of a text; a null text counts as empty."""
-        return self._encode(text)
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A struct of a text's ``ids`` and what they are ``decoded`` to, by one Python worker a task.
 
-    def decode(self, ids: Column | str) -> Column:
-        return self._decode(ids)
+        ``packed`` ids are binary, 4 bytes each with the lowest first, instead of an array.
+        """
+        shared = self._shared
 
+        @F.arrow_udf(f"ids {'binary' if packed else 'array<int>'}, decoded string")
+        def both(texts: pa.Array) -> pa.Array:
+            parts = []
+            for first in range(0, max(1, len(texts)), _TEXTS_AT_ONCE):
+                ids = [shared.value.encode(t.as_py() or "") for t in texts[first:first + _TEXTS_AT_ONCE]]
+                decoded = pa.array([shared.value.decode(np.frombuffer(i, "<u4")) for i in ids], pa.string())
+                parts.append(pa.StructArray.from_arrays([pa.array(ids, pa.binary()) if packed else _id_lists(ids), decoded], ["ids", "decoded"]))
+            return pa.concat_arrays(parts)
 
-@F.arrow_udf(StringType())
-def _digest(ids: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(i.values.to_numpy().astype("<u4").tobytes()).hexdigest() for i in ids], pa.string())
+        return both(text)
 
 
 def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -216,10 +244,17 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     return documents.select("doc_id", bpe.encode("text").alias("ids")).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
+def encode_and_decode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+    """What ``encode_documents`` returns, and the text that the ids are ``decoded`` to."""
+    found = BpeColumns(documents.sparkSession, tokenizer_file).round_trip("text")
+    return documents.select("doc_id", found.alias("found")).select(
+        "doc_id", "found.ids", F.size("found.ids").cast("long").alias("n_tokens"), "found.decoded")
+
+
 def report_round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Digests of every document's ids and of the text they decode to."""
-    bpe = BpeColumns(documents.sparkSession, tokenizer_file)
-    return encode_documents(documents, tokenizer_file).select(
-        "doc_id", "n_tokens", _digest("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
+    found = BpeColumns(documents.sparkSession, tokenizer_file).round_trip("text", packed=True)
+    return documents.select("doc_id", found.alias("found")).select(
+        "doc_id", (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"), F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
