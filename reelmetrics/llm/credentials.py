@@ -73,7 +73,8 @@ def scan_secrets(documents: DataFrame, owner: str = "source", example_owners: in
 
     Returns ``doc_id``, ``base_spans`` (matches of ``CREDENTIALS``), ``spans`` (those and the
     opaque strings of a single owner), and the counts ``n_live`` and ``n_example`` of values held
-    by fewer than ``example_owners`` distinct owners, or by as many.
+    by fewer than ``example_owners`` distinct owners, or by as many, and ``most_documents``, how many
+    documents hold the most copied of its values (0 without a value).
 
     A null text counts as empty, and documents without an owner count as one owner.  Each row is
     a document, repeated ones too.  An empty table gives no rows.
@@ -89,9 +90,11 @@ def scan_secrets(documents: DataFrame, owner: str = "source", example_owners: in
     ))
     held = found.select("row", "owner", F.explode(F.concat("base", "opaque")).alias("span")).select(
         "row", "owner", "span", F.sha2("span.value", 256).alias("secret"))
+    # A document has one owner, so the documents of all owners add up.
     owners = (
-        held.groupBy("secret", "owner").agg(F.lit(1).alias("one"))
-        .groupBy("secret").agg(F.count("one").alias("owners"))
+        held.groupBy("secret", "owner", "row").agg(F.lit(1).alias("one"))
+        .groupBy("secret", "owner").agg(F.count("one").alias("documents"))
+        .groupBy("secret").agg(F.count("documents").alias("owners"), F.sum("documents").alias("documents"))
     )
     example = F.col("owners") >= example_owners
     base = F.col("span.kind") < len(CREDENTIALS)
@@ -99,6 +102,7 @@ def scan_secrets(documents: DataFrame, owner: str = "source", example_owners: in
         F.collect_list(F.when(~base & ~example, F.col("span"))).alias("added"),
         F.count_if(~example).alias("n_live"),
         F.count_if(example & base).alias("n_example"),
+        F.max("documents").alias("most_documents"),
     )
     return found.join(judged, "row", "left").select(
         "doc_id",
@@ -106,6 +110,7 @@ def scan_secrets(documents: DataFrame, owner: str = "source", example_owners: in
         F.concat("base", F.coalesce("added", F.array().cast(_SPAN))).alias("spans"),
         F.coalesce("n_live", F.lit(0)).alias("n_live"),
         F.coalesce("n_example", F.lit(0)).alias("n_example"),
+        F.coalesce("most_documents", F.lit(0)).alias("most_documents"),
     )
 
 
@@ -118,5 +123,5 @@ def report_secrets(documents: DataFrame) -> DataFrame:
         "doc_id", *(c.alias(name) for name, c in counts.items()),
         F.sha2(_written(F.col("base_spans"), kinds), 256).alias("base_sha256"),
         _written(F.col("spans"), kinds).alias("spans"),
-        "n_live", "n_example",
+        "n_live", "n_example", "most_documents",
     )

@@ -30,6 +30,8 @@ def test_spans_and_owners(spark, documents):
     assert all(r["spans"] == _base(rows[d - 1][1]) for d, r in by_id.items() if d < 7)
     assert by_id[7]["spans"] == f"opaque:3:{3 + len(OPAQUE)}" and by_id[7]["n_live"] == 1
     assert (by_id[3]["n_live"], by_id[3]["n_example"]) == (0, 1)
+    # Documents 2, 3 and both copies of 8 hold the shared value.
+    assert (by_id[3]["most_documents"], by_id[7]["most_documents"], by_id[5]["most_documents"]) == (4, 1, 0)
     # The opaque string becomes a mere example once a second owner has it.
     again = credentials.report_secrets(documents(*rows, (10, OPAQUE, "en", "b"))).where("doc_id = 7").first()
     assert again["spans"] == ""
