@@ -16,6 +16,7 @@ import json
 import re
 import struct
 import unicodedata
+from collections.abc import Iterator
 from functools import cached_property
 
 import ahocorasick
@@ -24,6 +25,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmetrics.llm.shared import Shared
 
@@ -216,24 +218,6 @@ class BpeColumns:
 
         return decode(ids)
 
-    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
-        """A struct of a text's ``ids`` and what they are ``decoded`` to, by one Python worker a task.
-
-        ``packed`` ids are binary, 4 bytes each with the lowest first, instead of an array.
-        """
-        shared = self._shared
-
-        @F.arrow_udf(f"ids {'binary' if packed else 'array<int>'}, decoded string")
-        def both(texts: pa.Array) -> pa.Array:
-            parts = []
-            for first in range(0, max(1, len(texts)), _TEXTS_AT_ONCE):
-                ids = [shared.value.encode(t.as_py() or "") for t in texts[first:first + _TEXTS_AT_ONCE]]
-                decoded = pa.array([shared.value.decode(np.frombuffer(i, "<u4")) for i in ids], pa.string())
-                parts.append(pa.StructArray.from_arrays([pa.array(ids, pa.binary()) if packed else _id_lists(ids), decoded], ["ids", "decoded"]))
-            return pa.concat_arrays(parts)
-
-        return both(text)
-
 
 def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id``, ``ids`` and ``n_tokens`` of every document's whole text.
@@ -244,17 +228,31 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     return documents.select("doc_id", bpe.encode("text").alias("ids")).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
-def encode_and_decode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
-    """What ``encode_documents`` returns, and the text that the ids are ``decoded`` to."""
-    found = BpeColumns(documents.sparkSession, tokenizer_file).round_trip("text")
-    return documents.select("doc_id", found.alias("found")).select(
-        "doc_id", "found.ids", F.size("found.ids").cast("long").alias("n_tokens"), "found.decoded")
+def encode_and_decode(documents: DataFrame, tokenizer_file: str, packed: bool = False) -> DataFrame:
+    """``doc_id``, ``ids``, ``n_tokens`` and the text that the ids are ``decoded`` to, of every document.
+
+    ``packed`` ids are binary, 4 bytes each with the lowest first, instead of an array.  Null, empty
+    and repeated rows are treated as by ``encode_documents``.
+    """
+    shared = Shared(documents.sparkSession, Tokenizer(tokenizer_file))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                rows = batch.slice(first, _TEXTS_AT_ONCE)
+                ids = [shared.value.encode(t.as_py() or "") for t in rows["text"]]
+                decoded = [shared.value.decode(np.frombuffer(i, "<u4")) for i in ids]
+                yield pa.RecordBatch.from_arrays(
+                    [rows["doc_id"], pa.array(ids, pa.binary()) if packed else _id_lists(ids),
+                     pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(decoded, pa.string())],
+                    ["doc_id", "ids", "n_tokens", "decoded"])
+
+    rows = documents.select("doc_id", "text")
+    ids = "binary" if packed else "array<int>"
+    return rows.mapInArrow(run, StructType([rows.schema["doc_id"]]).add("ids", ids).add("n_tokens", "long").add("decoded", "string"))
 
 
 def report_round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Digests of every document's ids and of the text they decode to."""
-    found = BpeColumns(documents.sparkSession, tokenizer_file).round_trip("text", packed=True)
-    return documents.select("doc_id", found.alias("found")).select(
-        "doc_id", (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("found.ids", 256).alias("ids_sha256"), F.sha2("found.decoded", 256).alias("decoded_sha256"),
-    )
+    return encode_and_decode(documents, tokenizer_file, packed=True).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
