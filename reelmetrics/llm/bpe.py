@@ -25,7 +25,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from reelmetrics.llm.shared import Shared
 
@@ -248,7 +248,7 @@ def encode_and_decode(documents: DataFrame, tokenizer_file: str, packed: bool =
                     ["doc_id", "ids", "n_tokens", "decoded"])
 
     rows = documents.select("doc_id", "text")
-    ids = "binary" if packed else "array<int>"
+    ids = BinaryType() if packed else ArrayType(IntegerType())
     return rows.mapInArrow(run, StructType([rows.schema["doc_id"]]).add("ids", ids).add("n_tokens", "long").add("decoded", "string"))
 
 

@@ -38,6 +38,8 @@ def test_round_trip_digests(spark, documents, pair):
         decoded = pair[1].decode(ids, skip_special_tokens=False)
         expected.append((doc, len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
     assert found == sorted(expected)
+    plain = {r["doc_id"]: r for r in bpe.encode_and_decode(documents(*rows), tokenizer_file()).collect()}
+    assert plain[1]["ids"] == pair[1].encode(rows[0][1], add_special_tokens=False).ids and plain[2]["ids"] == []
     assert bpe.report_round_trip(documents(*rows).limit(0), tokenizer_file()).count() == 0
 
 
