@@ -34,6 +34,17 @@ _DROPPED = {"nav", "footer", "aside", "form", "button", "dialog", "menu"}
 _BLOCKS = _CONTAINERS | _DROPPED | {
     "html", "body", "header", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "pre", "blockquote", "figure",
     "figcaption", "hr", "address", "details", "summary", "fieldset", "caption", "thead", "tfoot", "th"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_CELL = {"td", "th"}
+_ROW = _CELL | {"tr"}
+_ROWS = _ROW | {"tbody", "thead", "tfoot", "caption"}
+#: Elements without an end tag end where one of these begins, if nothing else encloses it.
+_ENDS = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": _CELL, "th": _CELL, "tr": _ROW, "tbody": _ROWS, "thead": _ROWS, "tfoot": _ROWS}
+_ENCLOSING = dict.fromkeys(_ENDS, {"table"}) | dict.fromkeys(("li", "dt", "dd"), _BLOCKS - {"address", "div", "p"})
+#: An end tag closes nothing outside the innermost of these.
+_LIMITS = dict.fromkeys(_BLOCKS, _CELL | {"table"}) | dict.fromkeys(_ROWS, {"table"}) | {
+    "table": set(), "li": {"ul", "ol", "table"} | _CELL, "p": {"button", "table"} | _CELL}
 _NOISE = re.compile(
     r"(?!(?:has|with|without|no)[-_])(?:.*[-_])?(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|cookies?|consent|"
     r"disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|share|sharing|"
@@ -41,13 +52,23 @@ _NOISE = re.compile(
     re.IGNORECASE)
 
 
+def _open_element(stack: list[tuple[str, str, bool]], names: set[str], within: set[str]) -> int:
+    """The place of the innermost open element with one of ``names``, 0 if there is none inside the innermost of ``within``."""
+    for i in range(len(stack) - 1, 0, -1):
+        if stack[i][0] in names:
+            return i
+        if stack[i][0] in within:
+            break
+    return 0
+
+
 def text_blocks(html: str) -> list[tuple[str, str]]:
     """The blocks of text in page order, each with the path of the container it stands in.
 
     Scripts, styles and everything that markup or a class or id marks as menu, header, footer,
     sidebar, notice, advert, form or comments is left out.  Tags may be unclosed.
     """
-    # Open structural tags: name, path and whether the text inside is dropped.
+    # Open elements: name, path and whether the text inside is dropped.
     stack = [("", "", False)]
     blocks: list[tuple[str, str]] = []
     parts: list[str] = []
@@ -71,12 +92,15 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
         if name not in _BLOCKS:
             continue
         flush()
-        structural = name in _CONTAINERS or name in _DROPPED or name == "header"
         if token[2] or token[5]:
-            if structural and any(name == open_name for open_name, _, _ in stack):
-                while stack.pop()[0] != name:
-                    pass
+            names = _HEADINGS if name in _HEADINGS else {name}
+            if at_open := _open_element(stack, names, _LIMITS[name]):
+                del stack[at_open:]
             continue
+        if stack[-1][0] == "p" and name != "button":
+            stack.pop()
+        while name in _ENDS and (ended := _open_element(stack, _ENDS[name], _ENCLOSING[name])):
+            del stack[ended:]
         marks = {a[1].lower(): a[2] or a[3] or a[4] or "" for a in _ATTRIBUTE.finditer(token[4] or token[7] or "")}
         _, path, dropped = stack[-1]
         if name in ("html", "body"):
@@ -88,8 +112,8 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
             noise = name in _DROPPED
         if name not in ("html", "body"):  # these hold the article too, whatever they are called
             noise = noise or any(_NOISE.fullmatch(c) for c in " ".join(marks.values()).split())
-        if structural or noise:
-            classes = "".join(f".{c}" for c in sorted(re.sub(r"\d+", "#", marks.get("class", "")).split()))
+        if name not in ("html", "body", "hr"):
+            classes = "".join(f".{c}" for c in sorted(re.sub(r"\d+", "#", marks.get("class", "")).split())) if name in _CONTAINERS else ""
             stack.append((name, f"{path}>{name}{classes}" if name in _CONTAINERS else path, dropped or noise))
     add(html[at:])
     flush()

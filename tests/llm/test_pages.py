@@ -26,3 +26,11 @@ def test_broken_markup_ends_and_keeps_its_text():
     assert pages.main_text('<div><a title="x > y">link</a> <a title="open>rest</div>', None) == "link rest"
     assert pages.main_text("<p>kept<script>never closed <p>lost", None) == "kept"
     assert pages.main_text("<" * 20000 + "div" * 20000, None)
+
+
+def test_noise_ends_with_its_element():
+    assert pages.main_text('<ul class="breadcrumb"><li>Home<ul><li>News</ul><li>Here</ul><article><p>All of it.</article>', None) == "All of it."
+    for noise in ('<p class="share">Share</p>', '<p class="share">Share', '<h2 class="share">Share</h2>', '<figure class="ad">Buy</figure>',
+                  '<ul><li class="share">Share<li>One</ul>', '<table><tr><td class="ad">Buy<td>One</table>'):
+        one = ["One"] if "One" in noise else []
+        assert pages.main_text(f"<article><p>First.</p>{noise}<p>Last.</p></article>", None).split("\n\n") == ["First.", *one, "Last."]
