@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelmetrics.session import reliable_checkpoint
 
-#: A container is the main one if it is the deepest to hold this share of the page's text.
+#: The article or main element around the deepest container with this share of the page's text is the main one.
 SHARE = 0.7
 #: Paths of up to this many hosts are sent to every executor, some 20 MB.
 MOST_HOSTS = 200_000
@@ -121,14 +121,23 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
 
 
 def main_container(blocks: list[tuple[str, str]]) -> str:
-    """The path of the deepest container that holds most of the text."""
+    """The path of the container that holds the whole article.
+
+    It is the outermost article or main element around most of the text.  On a page without one
+    it is the deepest container around all blocks, since nothing tells which are not the article's.
+    """
     held: dict[str, int] = defaultdict(int)
     for path, text in blocks:
         steps = path.split(">")
         for depth in range(1, len(steps) + 1):
             held[">".join(steps[:depth])] += len(text)
-    total = sum(len(text) for _, text in blocks)
-    return max((path for path, size in held.items() if size >= SHARE * total), key=lambda p: (p.count(">"), held[p], p), default="")
+    total = held[""]
+    deepest = max((path for path, size in held.items() if size >= SHARE * total), key=lambda p: (p.count(">"), held[p], p), default="")
+    steps = deepest.split(">")
+    for depth, step in enumerate(steps, 1):
+        if step.split(".")[0] in ("article", "main"):
+            return ">".join(steps[:depth])
+    return max((path for path, size in held.items() if size == total), key=lambda p: p.count(">"), default="")
 
 
 def main_text(html: str, host_path: str | None) -> str:

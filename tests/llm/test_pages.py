@@ -34,3 +34,11 @@ def test_noise_ends_with_its_element():
                   '<ul><li class="share">Share<li>One</ul>', '<table><tr><td class="ad">Buy<td>One</table>'):
         one = ["One"] if "One" in noise else []
         assert pages.main_text(f"<article><p>First.</p>{noise}<p>Last.</p></article>", None).split("\n\n") == ["First.", *one, "Last."]
+
+
+def test_the_container_holds_the_whole_article():
+    parts = '<h1>Title</h1><div class="body"><p>' + "Most of the text. " * 20 + '</p></div><div class="more"><p>The end.</p></div>'
+    for page in (f"<article>{parts}</article>", f"<main><article>{parts}</article></main>", f'<div class="post">{parts}</div>',
+                 f"<div>Other</div><article>{parts}</article>"):
+        text = pages.main_text(page, pages.main_container(pages.text_blocks(page)))
+        assert text.startswith("Title\n\nMost") and text.endswith("text.\n\nThe end.")
