@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -30,9 +31,9 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _CONTAINERS = {"main", "article", "section", "div", "table", "tbody", "tr", "td"}
-_DROPPED = {"nav", "footer", "aside", "form", "button", "dialog", "menu"}
+_DROPPED = {"nav", "footer", "aside", "button", "dialog", "menu"}
 _BLOCKS = _CONTAINERS | _DROPPED | {
-    "html", "body", "header", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "pre", "blockquote", "figure",
+    "html", "body", "header", "form", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "pre", "blockquote", "figure",
     "figcaption", "hr", "address", "details", "summary", "fieldset", "caption", "thead", "tfoot", "th"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _CELL = {"td", "th"}
@@ -46,13 +47,53 @@ _ENCLOSING = dict.fromkeys(_ENDS, {"table"}) | dict.fromkeys(("li", "dt", "dd"),
 _LIMITS = dict.fromkeys(_BLOCKS, _CELL | {"table"}) | dict.fromkeys(_ROWS, {"table"}) | {
     "table": set(), "li": {"ul", "ol", "table"} | _CELL, "p": {"button", "table"} | _CELL}
 _NOISE = re.compile(
-    r"(?!(?:has|with|without|no)[-_])(?:.*[-_])?(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|cookies?|consent|"
+    r"(?!(?:has|with|without|no|category|tag|layout)[-_])(?:.*[-_])?(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|cookies?|consent|"
     r"disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|share|sharing|"
     r"sidebar|social|sponsor(?:ed)?|subscribe|widget|complementary|contentinfo|dialog|search)(?:[-_].*)?|(?:site|page)[-_]?header|header",
     re.IGNORECASE)
 
 
-def _open_element(stack: list[tuple[str, str, bool]], names: set[str], within: set[str]) -> int:
+#: Classes that name the topic of an article rather than a part of the page.
+_TOPIC = re.compile(r"(?:category|tag)[-_]", re.IGNORECASE)
+#: What stands below an article and can be longer than it.
+_APPENDED = re.compile(r"(?:.*[-_])?(?:comments?|disqus|replies|related)(?:[-_].*)?", re.IGNORECASE)
+
+
+@dataclass(eq=False)
+class _Suspect:
+    """An element that its class, id or role calls noise; a form is one too."""
+
+    appended: bool
+    in_article: bool
+    titled: bool = False
+    size: int = 0
+
+
+def _kept(blocks: list[tuple[str, str, tuple[_Suspect, ...]]]) -> list[tuple[str, str]]:
+    """The blocks outside suspects, and inside those that hold most of the text and so wrap the article.
+
+    Where an article or main element has text elsewhere, a suspect outside it is noise however long.
+    So are comments and related pages, unless the page's title stands inside or the page has no other text.
+    """
+    elsewhere = any(not suspects and _in_article(path) for path, _, suspects in blocks)
+    for _, text, suspects in blocks:
+        for suspect in suspects:
+            suspect.size += len(text)
+    total = sum(len(text) for _, text, suspects in blocks if all(s.titled or not s.appended for s in suspects))
+
+    def wraps(suspect: _Suspect) -> bool:
+        if suspect.appended and not suspect.titled and total:
+            return False
+        return 2 * suspect.size > total and (suspect.titled or suspect.in_article or not elsewhere)
+
+    return [(path, text) for path, text, suspects in blocks if all(map(wraps, suspects))]
+
+
+def _in_article(path: str) -> bool:
+    return any(step.split(".")[0] in ("article", "main") for step in path.split(">"))
+
+
+def _open_element(stack: list[tuple], names: set[str], within: set[str]) -> int:
     """The place of the innermost open element with one of ``names``, 0 if there is none inside the innermost of ``within``."""
     for i in range(len(stack) - 1, 0, -1):
         if stack[i][0] in names:
@@ -66,11 +107,12 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
     """The blocks of text in page order, each with the path of the container it stands in.
 
     Scripts, styles and everything that markup or a class or id marks as menu, header, footer,
-    sidebar, notice, advert, form or comments is left out.  Tags may be unclosed.
+    sidebar, notice, advert, form or comments is left out, but never an article or main element for
+    its own class, nor what wraps most of the text.  Tags may be unclosed.
     """
-    # Open elements: name, path and whether the text inside is dropped.
-    stack = [("", "", False)]
-    blocks: list[tuple[str, str]] = []
+    # Open elements: name, path, whether the text inside is dropped, and the suspects around it.
+    stack: list[tuple[str, str, bool, tuple[_Suspect, ...]]] = [("", "", False, ())]
+    blocks: list[tuple[str, str, tuple[_Suspect, ...]]] = []
     parts: list[str] = []
 
     def add(text: str) -> None:
@@ -79,7 +121,7 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
 
     def flush() -> None:
         if text := " ".join("".join(parts).split()):
-            blocks.append((stack[-1][1], text))
+            blocks.append((stack[-1][1], text, stack[-1][3]))
         parts.clear()
 
     at = 0
@@ -102,22 +144,25 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
         while name in _ENDS and (ended := _open_element(stack, _ENDS[name], _ENCLOSING[name])):
             del stack[ended:]
         marks = {a[1].lower(): a[2] or a[3] or a[4] or "" for a in _ATTRIBUTE.finditer(token[4] or token[7] or "")}
-        _, path, dropped = stack[-1]
-        if name in ("html", "body"):
-            noise = False
-        elif name == "header":
-            # A header further inside is that of an article and holds its title.
-            noise = path == ""
-        else:
-            noise = name in _DROPPED
-        if name not in ("html", "body"):  # these hold the article too, whatever they are called
-            noise = noise or any(_NOISE.fullmatch(c) for c in " ".join(marks.values()).split())
-        if name not in ("html", "body", "hr"):
-            classes = "".join(f".{c}" for c in sorted(re.sub(r"\d+", "#", marks.get("class", "")).split())) if name in _CONTAINERS else ""
-            stack.append((name, f"{path}>{name}{classes}" if name in _CONTAINERS else path, dropped or noise))
+        _, path, dropped, suspects = stack[-1]
+        if name in ("html", "body", "hr"):
+            continue
+        # A header further inside is that of an article and holds its title.
+        dropped = dropped or name in _DROPPED or name == "header" and path == ""
+        if name in ("main", "h1"):
+            for suspect in suspects:
+                suspect.titled = True
+        if name not in ("main", "article"):
+            noise = [c for c in " ".join(marks.values()).split() if _NOISE.fullmatch(c)]
+            if noise or name == "form":
+                suspects += (_Suspect(any(map(_APPENDED.fullmatch, noise)), _in_article(path)),)
+        if name in _CONTAINERS:
+            classes = sorted(c for c in re.sub(r"\d+", "#", marks.get("class", "")).split() if not _TOPIC.match(c))
+            path = ">".join((path, ".".join((name, *classes))))
+        stack.append((name, path, dropped, suspects))
     add(html[at:])
     flush()
-    return blocks
+    return _kept(blocks)
 
 
 def main_container(blocks: list[tuple[str, str]]) -> str:

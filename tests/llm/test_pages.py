@@ -42,3 +42,18 @@ def test_the_container_holds_the_whole_article():
                  f"<div>Other</div><article>{parts}</article>"):
         text = pages.main_text(page, pages.main_container(pages.text_blocks(page)))
         assert text.startswith("Title\n\nMost") and text.endswith("text.\n\nThe end.")
+
+
+def test_a_noisy_name_never_costs_the_article():
+    article = "<h1>Title</h1><p>" + "Some of the text. " * 9 + "</p>"
+    for page in (f'<article class="post category-social">{article}</article>', f'<div class="post tag-search">{article}</div>',
+                 f'<main id="search">{article}</main>', f'<div class="layout-sidebar"><article>{article}</article></div>',
+                 f'<div class="sidebar-right-page"><div>{article}</div></div>', f'<form id="page">{article}</form>',
+                 f'<article><div class="widget-text">{article}</div></article>', f'<div class="comments-open">{article}</div>'):
+        assert pages.main_text(f'<div class="ad">Buy</div>{page}<div class="related">More</div>', None).startswith("Title\n\nSome")
+
+
+def test_noise_longer_than_the_article_is_dropped():
+    for noise in ('<div class="ad">', '<div id="comments"><article class="comment">', '<div class="related"><article>'):
+        page = f"<article><h1>Title</h1><p>Short.</p></article>{noise}" + "Something else. " * 99
+        assert pages.main_text(page, None) == "Title\n\nShort."
