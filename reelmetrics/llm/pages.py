@@ -24,9 +24,11 @@ SHARE = 0.7
 #: Paths of up to this many hosts are sent to every executor, some 20 MB.
 MOST_HOSTS = 200_000
 
-_RAW = "script|style|noscript|template|iframe|svg|textarea|select|head"
+#: Elements without text of the page.  All that a head may hold is among them, so it ends with or without an end tag.
+_RAW = "script|template|iframe|svg|textarea|select"
+_RAW_IN_HEAD = "|".join(rf"<{name}\b[^>]*>.*?(?:</{name}\s*>|(?=</head\s*>)|\Z)" for name in ("title", "style", "noscript"))
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|{_RAW_IN_HEAD}|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*+)((?>"[^"]*"|'[^']*'|[^'">])*+)>|<(/?)([a-z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*>""",
     re.DOTALL | re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -59,34 +61,44 @@ _TOPIC = re.compile(r"(?:category|tag)[-_]", re.IGNORECASE)
 _APPENDED = re.compile(r"(?:.*[-_])?(?:comments?|disqus|replies|related)(?:[-_].*)?", re.IGNORECASE)
 
 
-@dataclass(eq=False)
+@dataclass
 class _Suspect:
-    """An element that its class, id or role calls noise; a form is one too."""
+    """An element that its class, id or role calls noise; a form is one too.  ``around`` is the next one outside."""
 
+    around: _Suspect | None
     appended: bool
     in_article: bool
     titled: bool = False
     size: int = 0
+    kept: bool = True
 
 
-def _kept(blocks: list[tuple[str, str, tuple[_Suspect, ...]]]) -> list[tuple[str, str]]:
-    """The blocks outside suspects, and inside those that hold most of the text and so wrap the article.
+def _kept(blocks: list[tuple[str, str, _Suspect | None]], suspects: list[_Suspect]) -> list[tuple[str, str]]:
+    """The blocks outside ``suspects``, and inside those that hold most of the text and so wrap the article.
 
     Where an article or main element has text elsewhere, a suspect outside it is noise however long.
     So are comments and related pages, unless the page's title stands inside or the page has no other text.
     """
-    elsewhere = any(not suspects and _in_article(path) for path, _, suspects in blocks)
-    for _, text, suspects in blocks:
-        for suspect in suspects:
+    if not suspects:
+        return [(path, text) for path, text, _ in blocks]
+    for suspect in suspects:  # outer ones come first
+        suspect.appended = suspect.appended and not suspect.titled or suspect.around is not None and suspect.around.appended
+    total, elsewhere = 0, False
+    for path, text, suspect in blocks:
+        if suspect is None or not suspect.appended:
+            total += len(text)
+        if suspect is None:
+            elsewhere = elsewhere or _in_article(path)
+        else:
             suspect.size += len(text)
-    total = sum(len(text) for _, text, suspects in blocks if all(s.titled or not s.appended for s in suspects))
-
-    def wraps(suspect: _Suspect) -> bool:
-        if suspect.appended and not suspect.titled and total:
-            return False
-        return 2 * suspect.size > total and (suspect.titled or suspect.in_article or not elsewhere)
-
-    return [(path, text) for path, text, suspects in blocks if all(map(wraps, suspects))]
+    for suspect in reversed(suspects):
+        if suspect.around is not None:
+            suspect.around.size += suspect.size
+    for suspect in suspects:
+        suspect.kept = (
+            (suspect.around is None or suspect.around.kept) and not (suspect.appended and total)
+            and 2 * suspect.size > total and (suspect.titled or suspect.in_article or not elsewhere))
+    return [(path, text) for path, text, suspect in blocks if suspect is None or suspect.kept]
 
 
 def _in_article(path: str) -> bool:
@@ -110,9 +122,10 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
     sidebar, notice, advert, form or comments is left out, but never an article or main element for
     its own class, nor what wraps most of the text.  Tags may be unclosed.
     """
-    # Open elements: name, path, whether the text inside is dropped, and the suspects around it.
-    stack: list[tuple[str, str, bool, tuple[_Suspect, ...]]] = [("", "", False, ())]
-    blocks: list[tuple[str, str, tuple[_Suspect, ...]]] = []
+    # Open elements: name, path, whether the text inside is dropped, and the innermost suspect.
+    stack: list[tuple[str, str, bool, _Suspect | None]] = [("", "", False, None)]
+    blocks: list[tuple[str, str, _Suspect | None]] = []
+    suspects: list[_Suspect] = []
     parts: list[str] = []
 
     def add(text: str) -> None:
@@ -144,25 +157,28 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
         while name in _ENDS and (ended := _open_element(stack, _ENDS[name], _ENCLOSING[name])):
             del stack[ended:]
         marks = {a[1].lower(): a[2] or a[3] or a[4] or "" for a in _ATTRIBUTE.finditer(token[4] or token[7] or "")}
-        _, path, dropped, suspects = stack[-1]
+        _, path, dropped, suspect = stack[-1]
         if name in ("html", "body", "hr"):
             continue
         # A header further inside is that of an article and holds its title.
         dropped = dropped or name in _DROPPED or name == "header" and path == ""
         if name in ("main", "h1"):
-            for suspect in suspects:
-                suspect.titled = True
+            outer = suspect
+            while outer is not None and not outer.titled:
+                outer.titled = True
+                outer = outer.around
         if name not in ("main", "article"):
             noise = [c for c in " ".join(marks.values()).split() if _NOISE.fullmatch(c)]
             if noise or name == "form":
-                suspects += (_Suspect(any(map(_APPENDED.fullmatch, noise)), _in_article(path)),)
+                suspect = _Suspect(suspect, any(map(_APPENDED.fullmatch, noise)), _in_article(path))
+                suspects.append(suspect)
         if name in _CONTAINERS:
             classes = sorted(c for c in re.sub(r"\d+", "#", marks.get("class", "")).split() if not _TOPIC.match(c))
             path = ">".join((path, ".".join((name, *classes))))
-        stack.append((name, path, dropped, suspects))
+        stack.append((name, path, dropped, suspect))
     add(html[at:])
     flush()
-    return _kept(blocks)
+    return _kept(blocks, suspects)
 
 
 def main_container(blocks: list[tuple[str, str]]) -> str:

@@ -57,3 +57,10 @@ def test_noise_longer_than_the_article_is_dropped():
     for noise in ('<div class="ad">', '<div id="comments"><article class="comment">', '<div class="related"><article>'):
         page = f"<article><h1>Title</h1><p>Short.</p></article>{noise}" + "Something else. " * 99
         assert pages.main_text(page, None) == "Title\n\nShort."
+
+
+def test_a_head_ends_without_its_end_tag():
+    for head in ("<head><title>T</title><meta charset=utf-8><body>", "<head><title>T</title><style>p{}</style>", "<title>T</title>",
+                 "<noscript><style>p{}</style>Enable scripts</noscript>",
+                 "<head><script>'</head><p>no'</script></head>", "<head><title>T</head><body>", "<head><style>p{}</head><body>"):
+        assert pages.main_text(f"<html>{head}<p>All of it.</p>", None) == "All of it."
