@@ -124,28 +124,31 @@ def learn_languages(labelled: DataFrame, excerpts: int = EXCERPTS, excerpt_chars
     ``excerpts`` documents of each language are used, chosen by a hash of their text, with
     ``excerpt_chars`` characters from a place that the hash picks too.
     """
-    known = labelled.where("lang is not null and text is not null").select("lang", "text")
-    sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    place = F.xxhash64("text")
+    known = labelled.where("lang is not null and text is not null").select("lang", "text", place.alias("place"))
+    # Copies pass the hash test together, so distinct texts count.
+    sizes = {row["lang"]: row["texts"] for row in known.groupBy("lang").agg(F.approx_count_distinct("place").alias("texts")).collect()}
     if not sizes:
         return LanguageModel([], alphabet([]), [])
-    # About three times the wanted rows pass the hash test, so the window that picks the first ones is small.
-    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, (3 * excerpts + 30) / n))))
-    place = F.xxhash64("text")
-    chosen = (
-        known.withColumn("place", place)
-        .where(F.pmod("place", F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
-        .select("lang", "place", F.lower(F.substr(
-            "text", F.pmod("place", F.greatest(F.length("text") - excerpt_chars, F.lit(1))).cast("int") + 1,
-            F.lit(excerpt_chars))).alias("excerpt"))
-        .distinct()
-    )
+    # About three times the wanted texts pass the hash test, so the window that picks the first ones is small.
+    shares = {lang: min(1.0, (3 * excerpts + 30) / max(n, 1)) for lang, n in sizes.items()}
     first = Window.partitionBy("lang").orderBy("place", "excerpt")
-    rows = chosen.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= excerpts).collect()
+    found: dict[str, list[str]] = {}
+    while shares:
+        share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))
+        chosen = (
+            known.where(F.pmod("place", F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
+            .select("lang", "place", F.lower(F.substr(
+                "text", F.pmod("place", F.greatest(F.length("text") - excerpt_chars, F.lit(1))).cast("int") + 1,
+                F.lit(excerpt_chars))).alias("excerpt"))
+            .distinct()
+        )
+        rows = chosen.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= excerpts).collect()
+        found |= {lang: [r["excerpt"] for r in sorted(rows, key=lambda r: r["rank"]) if r["lang"] == lang] for lang in shares}
+        # Where too few passed, more are let through, in the end all.
+        shares = {lang: min(1.0, 8 * rate) for lang, rate in shares.items() if rate < 1 and len(found[lang]) < excerpts}
     languages = sorted(sizes)
-    texts = [
-        np.frombuffer(" ".join(r["excerpt"] for r in sorted(rows, key=lambda r: r["rank"]) if r["lang"] == lang).encode(), np.uint8)
-        for lang in languages
-    ]
+    texts = [np.frombuffer(" ".join(found[lang]).encode(), np.uint8) for lang in languages]
     letters = alphabet(texts)
     width = int(letters.max()) + 2
     return LanguageModel(languages, letters, [

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from reelmetrics.llm import langid
@@ -37,3 +38,15 @@ def test_odd_texts(spark, documents):
     unlabelled = langid.learn_languages(documents((1, "a", None)))
     assert {r["lang_pred"] for r in langid.identify_languages(table, unlabelled).collect()} == {"und"}
     assert langid.identify_languages(table.limit(0), unlabelled).count() == 0
+
+
+@pytest.mark.parametrize("count", [F.approx_count_distinct, F.count])
+def test_a_language_of_many_copies_is_learnt_from_all_its_texts(spark, monkeypatch, count):
+    # With the count of rows for that of texts, the first draw finds too few.
+    monkeypatch.setattr(langid.F, "approx_count_distinct", count)
+    copies = spark.range(100_000).selectExpr("'fr' as lang", "concat('texte', char(97 + id % 20)) as text")
+    model = langid.learn_languages(copies.union(spark.sql("select 'en', 'the cat'")))
+    assert model.languages == ["en", "fr"]
+    known = [f"texte{chr(97 + i)}".encode() for i in range(20)]
+    rates = model.phrases(np.frombuffer(b"".join(known), np.uint8), np.arange(0, 121, 6))
+    assert (rates[:, 1] * 6 == 1).all()
