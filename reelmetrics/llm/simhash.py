@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics.llm.components import connected_components
-from reelmetrics.session import reliable_checkpoint
+from reelmetrics.session import reliable_checkpoint, stored
 
 _BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 PIVOTS = np.random.default_rng(3).integers(0, 2**64, 16, np.uint64, endpoint=False)
@@ -127,9 +127,15 @@ def near_duplicates(documents: DataFrame, words: int = 3, bits: int = 3) -> Data
     words is a single shingle, and one without words (null too) has fingerprint zero.  Repeated
     rows are copies like any other.  An empty table gives no rows.
     """
+    return _components(documents.select("doc_id", "text"), words, bits).select("doc_id", "fingerprint", "component_id")
+
+
+def _components(documents: DataFrame, words: int, bits: int, *carried) -> DataFrame:
+    """What ``near_duplicates`` returns, the columns ``carried``, and ``component``, which tells components apart
+    even if documents share a ``doc_id``."""
     if not 0 <= bits <= 3:
         raise ValueError("the search finds all links only up to 3 bits")
-    prints = reliable_checkpoint(documents.select("doc_id", _fingerprints(words)("text").alias("fingerprint")))
+    prints = reliable_checkpoint(documents.select("doc_id", _fingerprints(words)("text").alias("fingerprint"), *carried))
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
 
     def block(i: int):
@@ -151,8 +157,8 @@ def near_duplicates(documents: DataFrame, words: int = 3, bits: int = 3) -> Data
         .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     )
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = named.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = named.join(smallest, "component").select("fingerprint", "component", "component_id")
+    return prints.join(named, "fingerprint")
 
 
 def report_near_duplicates(documents: DataFrame) -> DataFrame:
@@ -162,9 +168,20 @@ def report_near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
-    """The documents with only the one that names it left of each component.
+    """The documents with exactly one row left of each component, one with its smallest ``doc_id``.
 
-    Rows without a ``doc_id`` stay, and rows that repeat one go or stay together.
+    Rows are told apart by ``doc_id`` and text, so unrelated texts that share an id don't go together.
     """
-    dropped = near_duplicates(documents, words, bits).where("doc_id != component_id").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    rows = _components(documents, words, bits, F.xxhash64("text").alias("text_hash"))
+    row = F.struct(F.isnull("doc_id"), "doc_id", "text_hash")
+    groups = rows.groupBy("component").agg(F.min(row).alias("first"), F.count("*").alias("size")).where("size > 1")
+    copies = stored(
+        rows.join(groups, "component")
+        .groupBy(F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_hash"), (row == F.col("first")).alias("stays"))
+        .agg(F.count("*").alias("size")).where("not stays or size > 1"), "near-copies")
+    same = documents["doc_id"].eqNullSafe(copies["copy_id"]) & (F.xxhash64(documents["text"]) == copies["copy_hash"])
+    kept = documents.join(copies, same, "left_anti")
+    if copies.where("stays").isEmpty():
+        return kept
+    # Rows that repeat both the id and the text of the one to keep.
+    return kept.unionAll(documents.join(copies.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -57,3 +57,10 @@ def test_components_match_a_brute_force_search(spark, documents):
     assert kept.columns == table.columns
     assert {r["doc_id"] for r in kept.collect()} == {c for _, _, c in found}
     assert simhash.near_duplicates(table.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_are_kept_or_dropped_by_their_text(spark, documents):
+    one, other = "the first text about one thing", "quite another text about other things"
+    rows = [(1, one), (2, one.upper()), (2, other), (3, "A b"), (3, "a b"), (3, "a b"), (4, "c"), (4, "c"), (None, "d"), (None, "D"), (None, one), (5, None)]
+    kept = sorted(((r["doc_id"], (r["text"] or "").lower()) for r in simhash.keep_one_of_each(documents(*rows)).collect()), key=str)
+    assert kept == sorted([(1, one), (2, other), (3, "a b"), (4, "c"), (None, "d"), (5, "")], key=str)
