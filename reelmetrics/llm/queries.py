@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmetrics.llm import bpe, credentials, decontaminate, exact, langid, lines, pages, simhash, toxicity
+from reelmetrics.llm import (
+    bpe, credentials, decontaminate, exact, langid, lines, pages, phrases, repeats, simhash, spelling, toxicity,
+)
 from reelmetrics.session import work_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -74,3 +76,15 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents")
     model = toxicity_model(documents, read(spark, folder, "labels"))
     return toxicity.score_toxicity(documents, model).select("doc_id", held_out(4, 2).alias("held_out"), "score", "predicted")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    return repeats.report_repeats(read(spark, folder, "documents"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    return phrases.find_collocations(read(spark, folder, "documents"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return spelling.report_variants(read(spark, folder, "documents"))
