@@ -31,6 +31,8 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 GROUP = 500_000
 #: Places of the filter of frequent pairs, a power of two: 16 MB, whatever the corpus.
 _FILTER = 1 << 27
+#: Bytes of text whose suffixes are written out at once; they take many times as much.
+_PIECE = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,12 +50,12 @@ def _joined(block: Block) -> np.ndarray:
     return joined
 
 
-def _pairs(block: Block, langs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word pair in its language, and whether it lies within a piece."""
-    hashes = block.hashes()
+def _pairs(block: Block, langs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of every word in its language, one of it and the next, and whether both lie within a piece."""
+    hashes = block.hashes() ^ langs[block.text]
     pairs = np.zeros(len(hashes), np.uint64)
-    pairs[:-1] = run_hashes(hashes ^ langs[block.text], 2)
-    return pairs, _joined(block)
+    pairs[:-1] = run_hashes(hashes, 2)
+    return hashes, pairs, _joined(block)
 
 
 def _lang_hashes(langs: pa.Array) -> np.ndarray:
@@ -69,7 +71,7 @@ def count_pairs(texts: DataFrame, longest: int) -> DataFrame:
         for batch in batches:
             langs = _lang_hashes(batch["lang"])
             for block in blocks(batch["text"], _SEPARATORS, longest):
-                pairs, joined = _pairs(_lower(block), langs)
+                _, pairs, joined = _pairs(_lower(block), langs)
                 found, n = np.unique(pairs[:block.own][joined[:block.own]], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["pair", "n"])
 
@@ -114,12 +116,11 @@ def frequent_suffixes(texts: DataFrame, frequent: np.ndarray, longest: int) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = _lang_hashes(batch["lang"])
-            for block in blocks(batch["text"], _SEPARATORS, longest):
+            for block in blocks(batch["text"], _SEPARATORS, longest, _PIECE):
                 block = _lower(block)
-                pairs, joined = _pairs(block, langs)
+                hashes, pairs, joined = _pairs(block, langs)
                 joined &= _is_set(shared.value, pairs)
                 words = np.ones(len(joined), np.int64)
-                hashes = block.hashes() ^ langs[block.text]
                 whole, going = hashes.copy(), np.ones(len(joined), bool)
                 for i in range(1, longest):
                     going[:-i] &= joined[i - 1:-1] if i > 1 else joined[:-1]
