@@ -37,6 +37,7 @@ CREDENTIALS = (
 )
 #: Long strings of mixed case and digits: keys of unknown services, but also ids and encoded data.
 OPAQUE = Pattern("opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{32,}")
+_PART = 256
 _SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
@@ -49,15 +50,24 @@ def find_spans(text: Column, pattern: Pattern, order: int) -> Column:
     gaps, matches = F.split(text, pattern.regex, -1), F.regexp_extract_all(text, F.lit(pattern.regex), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern.regex), F.lit(pattern.group)) if pattern.group else matches
     steps = F.arrays_zip(gaps.alias("gap"), matches.alias("match"), values.alias("value"))
+    steps = F.filter(steps, lambda s: s.match.isNotNull())
     nothing = F.array().cast(_SPAN)
+
     def add(found: Column, step: Column) -> Column:
         start = found.at + F.length(step.gap)
         end = start + F.length(step.match)
         span = F.struct(start.alias("start"), F.lit(order).alias("kind"), end.alias("end"), step.value.alias("value"))
         return F.struct(end.alias("at"), F.concat(found.spans, F.array(span)).alias("spans"))
+
+    def add_part(found: Column, first: Column) -> Column:
+        own = F.aggregate(F.slice(steps, first, _PART), F.struct(found.at.alias("at"), nothing.alias("spans")), add)
+        return F.element_at(F.transform(F.array(own), lambda part: F.struct(
+            part.at.alias("at"), F.concat(found.parts, F.array(part.spans)).alias("parts"))), 1)
+
+    # A growing array is copied at every step, so many matches are added up in parts.
     found = F.aggregate(
-        F.filter(steps, lambda s: s.match.isNotNull()),
-        F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda found: found.spans)
+        F.sequence(F.lit(1), F.greatest(F.size(steps), F.lit(1)), F.lit(_PART)),
+        F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("parts")), add_part, lambda found: F.flatten(found.parts))
     found = F.filter(found, lambda s: F.length(s.value) >= pattern.least)
     return F.when(text.rlike(pattern.regex), found).otherwise(nothing)
 
@@ -117,10 +127,11 @@ def scan_secrets(documents: DataFrame, owner: str = "source", example_owners: in
 def report_secrets(documents: DataFrame) -> DataFrame:
     """Counts and written positions of the findings of every document."""
     kinds = [p.kind for p in (*CREDENTIALS, OPAQUE)]
-    counts = {f"n_{p.kind}": F.size(F.filter("base_spans", lambda s, i=i: s.kind == i)).cast("long")
-              for i, p in enumerate(CREDENTIALS)}
+    def count(kind: int) -> Column:
+        return F.size(F.filter("base_spans", lambda s: s.kind == kind)).cast("long")
+
     return scan_secrets(documents).select(
-        "doc_id", *(c.alias(name) for name, c in counts.items()),
+        "doc_id", *(count(i).alias(f"n_{p.kind}") for i, p in enumerate(CREDENTIALS)),
         F.sha2(_written(F.col("base_spans"), kinds), 256).alias("base_sha256"),
         _written(F.col("spans"), kinds).alias("spans"),
         "n_live", "n_example", "most_documents",

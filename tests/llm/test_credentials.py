@@ -26,6 +26,9 @@ def test_spans_and_owners(spark, documents):
     found = credentials.report_secrets(documents(*rows)).collect()
     assert sorted((r["doc_id"], r["base_sha256"]) for r in found) == sorted(
         (d, hashlib.sha256(_base(t).encode()).hexdigest()) for d, t, *_ in rows)
+    for row in found:
+        kinds = [span.split(":")[0] for span in _base(dict((d, t) for d, t, *_ in rows)[row["doc_id"]]).split(",")]
+        assert (row["n_assign"], row["n_access"], row["n_hex"]) == tuple(map(kinds.count, ("assign", "access", "hex")))
     by_id = {r["doc_id"]: r for r in found}
     assert all(r["spans"] == _base(rows[d - 1][1]) for d, r in by_id.items() if d < 7)
     assert by_id[7]["spans"] == f"opaque:3:{3 + len(OPAQUE)}" and by_id[7]["n_live"] == 1
@@ -36,3 +39,9 @@ def test_spans_and_owners(spark, documents):
     again = credentials.report_secrets(documents(*rows, (10, OPAQUE, "en", "b"))).where("doc_id = 7").first()
     assert again["spans"] == ""
     assert credentials.report_secrets(documents(*rows).limit(0)).count() == 0
+
+
+def test_a_list_of_checksums_takes_time_in_proportion(spark, documents):
+    text = "".join(f"{i:032x}  file\n" for i in range(80_000))
+    found = credentials.report_secrets(documents((1, text))).first()
+    assert (found["n_hex"], found["base_sha256"]) == (80_000, hashlib.sha256(_base(text).encode()).hexdigest())
