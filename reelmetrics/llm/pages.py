@@ -53,6 +53,14 @@ _NOISE = re.compile(
     r"disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|share|sharing|"
     r"sidebar|social|sponsor(?:ed)?|subscribe|widget|complementary|contentinfo|dialog|search)(?:[-_].*)?|(?:site|page)[-_]?header|header",
     re.IGNORECASE)
+#: Elements that hold text of their own.  Only an advert or a share link is recognised by their class, and nothing by
+#: their id, which many sites make from the words of a heading; so they do for sections.
+_TEXTS = _HEADINGS | {"p", "li", "dt", "dd", "blockquote", "pre", "figcaption", "caption", "summary"}
+_INLINE = {"a", "span", "ins", "small", "em", "strong", "b", "i", "label"}
+_ADVERT = re.compile(
+    r"(?:.*[-_])?(?:ads?|adverts?|advertisements?|promo|share|sharing|sponsor(?:ed)?)(?:[-_](?:banner|box|btn|button|icon|label|link|slot|text|unit))?",
+    re.IGNORECASE)
+_TITLE_BAR = re.compile(r"page[-_]?header", re.IGNORECASE)
 
 
 #: Classes that name the topic of an article rather than a part of the page.
@@ -68,6 +76,7 @@ class _Suspect:
     around: _Suspect | None
     appended: bool
     in_article: bool
+    title_bar: bool
     titled: bool = False
     size: int = 0
     kept: bool = True
@@ -97,7 +106,8 @@ def _kept(blocks: list[tuple[str, str, _Suspect | None]], suspects: list[_Suspec
     for suspect in suspects:
         suspect.kept = (
             (suspect.around is None or suspect.around.kept) and not (suspect.appended and total)
-            and 2 * suspect.size > total and (suspect.titled or suspect.in_article or not elsewhere))
+            and (suspect.title_bar and suspect.titled
+                 or 2 * suspect.size > total and (suspect.titled or suspect.in_article or not elsewhere)))
     return [(path, text) for path, text, suspect in blocks if suspect is None or suspect.kept]
 
 
@@ -115,21 +125,36 @@ def _open_element(stack: list[tuple], names: set[str], within: set[str]) -> int:
     return 0
 
 
+def _marks(tag: re.Match) -> dict[str, str]:
+    return {a[1].lower(): a[2] or a[3] or a[4] or "" for a in _ATTRIBUTE.finditer(tag[4] or tag[7] or "")}
+
+
+def _noise(name: str, marks: dict[str, str]) -> list[str]:
+    """The classes, id and role that call an element noise."""
+    classes = marks.get("class", "").split()
+    if name in _TEXTS or name in _INLINE:
+        return [c for c in classes if _ADVERT.fullmatch(c)]
+    ids = [i for i in (marks.get("id", ""),) if name != "section" or not re.search("[-_]", i)]
+    return [c for c in (*classes, *ids, marks.get("role", "")) if _NOISE.fullmatch(c)]
+
+
 def text_blocks(html: str) -> list[tuple[str, str]]:
     """The blocks of text in page order, each with the path of the container it stands in.
 
     Scripts, styles and everything that markup or a class or id marks as menu, header, footer,
     sidebar, notice, advert, form or comments is left out, but never an article or main element for
-    its own class, nor what wraps most of the text.  Tags may be unclosed.
+    its own class, nor what wraps most of the text or the title.  Tags may be unclosed.
     """
     # Open elements: name, path, whether the text inside is dropped, and the innermost suspect.
     stack: list[tuple[str, str, bool, _Suspect | None]] = [("", "", False, None)]
     blocks: list[tuple[str, str, _Suspect | None]] = []
     suspects: list[_Suspect] = []
     parts: list[str] = []
+    # The names of the open elements from an advert within a line on; it ends with its block at the latest.
+    advert: list[str] = []
 
     def add(text: str) -> None:
-        if text and not stack[-1][2]:
+        if text and not stack[-1][2] and not advert:
             parts.append(unescape(text) if "&" in text else text)
 
     def flush() -> None:
@@ -144,8 +169,15 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
         name = (token[3] or token[6] or "").lower()
         if name == "br":
             parts.append(" ")
+        if name in _INLINE:
+            if token[2] or token[5]:
+                if name in advert:
+                    del advert[len(advert) - 1 - advert[::-1].index(name):]
+            elif advert or _noise(name, _marks(token)):
+                advert.append(name)
         if name not in _BLOCKS:
             continue
+        advert.clear()
         flush()
         if token[2] or token[5]:
             names = _HEADINGS if name in _HEADINGS else {name}
@@ -156,7 +188,7 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
             stack.pop()
         while name in _ENDS and (ended := _open_element(stack, _ENDS[name], _ENCLOSING[name])):
             del stack[ended:]
-        marks = {a[1].lower(): a[2] or a[3] or a[4] or "" for a in _ATTRIBUTE.finditer(token[4] or token[7] or "")}
+        marks = _marks(token)
         _, path, dropped, suspect = stack[-1]
         if name in ("html", "body", "hr"):
             continue
@@ -168,9 +200,9 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
                 outer.titled = True
                 outer = outer.around
         if name not in ("main", "article"):
-            noise = [c for c in " ".join(marks.values()).split() if _NOISE.fullmatch(c)]
+            noise = _noise(name, marks)
             if noise or name == "form":
-                suspect = _Suspect(suspect, any(map(_APPENDED.fullmatch, noise)), _in_article(path))
+                suspect = _Suspect(suspect, any(map(_APPENDED.fullmatch, noise)), _in_article(path), any(map(_TITLE_BAR.fullmatch, noise)))
                 suspects.append(suspect)
         if name in _CONTAINERS:
             classes = sorted(c for c in re.sub(r"\d+", "#", marks.get("class", "")).split() if not _TOPIC.match(c))

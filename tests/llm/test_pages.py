@@ -64,3 +64,18 @@ def test_a_head_ends_without_its_end_tag():
                  "<noscript><style>p{}</style>Enable scripts</noscript>",
                  "<head><script>'</head><p>no'</script></head>", "<head><title>T</head><body>", "<head><style>p{}</head><body>"):
         assert pages.main_text(f"<html>{head}<p>All of it.</p>", None) == "All of it."
+
+
+def test_names_made_from_headings_keep_their_text():
+    for own in ('<h2 id="search-engines">Own</h2>', '<h2 id="social-impact">Own</h2>', '<section id="related-work"><p>Own</p></section>',
+                '<p id="dialog-systems">Own</p>', '<ul><li id="menu-1">Own</ul>', '<blockquote class="social">Own</blockquote>'):
+        for name in ("article", "div"):
+            page = f"<{name}><p>{'Some of the text. ' * 9}</p>{own}<p>Last.</p></{name}>"
+            assert pages.main_text(page, None).split("\n\n")[1:] == ["Own", "Last."]
+    page = f'<div class="page-header"><h1>Title</h1></div><div class="post"><p>{"Some of the text. " * 9}</p></div>'
+    assert pages.main_text(page, None).startswith("Title\n\nSome")
+
+
+def test_adverts_within_a_line_are_dropped():
+    page = '<article><p>One <span class="ad">Buy <b>now</b>!</span><a class="share">Tweet this</a><a class="link">two</a> <a class="ad">Never closed</p><p>three.</article>'
+    assert pages.main_text(page, None) == "One two\n\nthree."
