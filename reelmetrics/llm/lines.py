@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics.llm.shared import Shared
+from reelmetrics.session import is_written
 
 #: Filters are sent to the executors while all together stay below this size, about 100 million lines.
 LARGEST_FILTERS = 256 << 20
@@ -117,7 +118,8 @@ class LineIndex:
 
     Each load writes new files and leaves earlier ones alone: the changes it makes to the
     references (``references``), the lines repeated after it (``repeated``) and their filters
-    (``filters``).  A load that stops half-way leaves the index as it was.
+    (``filters``).  A load that stops half-way leaves the index as it was, and an index that exists
+    already goes on after its last whole load.
 
     Rows with the same ``doc_id`` are one document; those without an id are one document that
     keeps its lines.  A null text is one empty line.
@@ -127,6 +129,8 @@ class LineIndex:
         self.spark, self.folder = spark, folder
         self.min_chars, self.min_docs, self.shards = min_chars, min_docs, shards
         self.loads = 0
+        while is_written(spark, f"{folder}/filters/{self.loads + 1}"):
+            self.loads += 1
 
     def _read(self, table: str, load: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{table}/{load}")

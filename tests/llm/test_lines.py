@@ -58,3 +58,14 @@ def test_filter_never_forgets_a_key_it_holds():
         found.remove(key)
     assert all(k in found for k in keys[1000:2000])
     assert sum(k in found for k in keys[:1000] + keys[2000:]) < 20
+
+
+def test_an_index_can_be_opened_again(spark, documents, scratch):
+    parts = [documents(*((i, f"{LONG}\nown {i}") for i in ids)) for ids in ((1, 2, 3), (4, 5), (6,))]
+    whole, folders = LineIndex(spark, f"{scratch}/whole"), f"{scratch}/reopened"
+    everything = parts[0].union(parts[1]).union(parts[2])
+    for change, part in (("insert", parts[0]), ("insert", parts[1]), ("insert", parts[2]), ("delete", parts[2])):
+        getattr(whole, change)(part)
+        getattr(LineIndex(spark, folders), change)(part)
+        assert _found(LineIndex(spark, folders).dedupe(everything)) == _found(whole.dedupe(everything))
+    assert sum(r["n_dropped"] for r in whole.dedupe(everything).collect()) == 5
