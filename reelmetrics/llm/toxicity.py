@@ -95,7 +95,7 @@ def train(texts: pa.Array, toxic: np.ndarray, rate=3.0, smooth=1.0, l1=6.0, l2=0
 def learn_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Learn from the texts of ``sample`` labelled documents, chosen and ordered by a hash of their id.
 
-    Rows without a label are ignored.  Without any labelled text, every text scores one half.
+    Rows without a label are ignored.  Without any labelled text nothing speaks against a text: all score nearly zero.
     """
     chosen = (
         labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -107,7 +107,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE
         .select("doc_id", "toxic", "text").toArrow().sort_by("doc_id").combine_chunks()
     )
     if not rows.num_rows:
-        return ToxicityModel(0.0, np.zeros(1 << BITS))
+        return ToxicityModel(-30.0, np.zeros(1 << BITS))
     order = np.random.default_rng(0).permutation(rows.num_rows)
     rows = rows.take(order)
     return train(rows["text"].combine_chunks(), rows["toxic"].to_numpy())

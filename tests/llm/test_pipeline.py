@@ -12,3 +12,20 @@ def test_each_stage_keeps_whole_documents_and_the_last_gives_tokens(spark, data_
     tokens = corpus_pipeline.run(spark, folder)
     assert 0.5 * before < tokens.count() <= before
     assert tokens.columns == ["doc_id", "ids", "n_tokens", "decoded"]
+
+
+def test_odd_tables_and_missing_labels(spark, documents, scratch):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, text), (2, text), (3, text + " more"), (4, None), (5, ""), (6, "quoted " + " ".join(f"item{i}" for i in range(12))), (7, "alone"), (7, "alone")]
+    tables = {
+        "documents": documents(*rows),
+        "labels": spark.createDataFrame([], "doc_id long, toxic int"),
+        "benchmark": spark.createDataFrame([("a", " ".join(f"item{i}" for i in range(12))), ("b", None), (None, "")], "item_id string, text string"),
+    }
+    for empty in (False, True):
+        folder = f"{scratch}/{empty}"
+        for name, table in tables.items():
+            (table.limit(0) if empty else table).write.parquet(f"{folder}/{name}.parquet")
+        found = sorted(r["doc_id"] for r in corpus_pipeline.run(spark, folder).collect())
+        assert len(found) == (0 if empty else 3)
+        assert empty or (found[0] in (1, 2, 3) and found[1] in (4, 5) and found[2] == 7)

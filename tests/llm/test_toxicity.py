@@ -25,4 +25,5 @@ def test_odd_rows(spark, documents):
     assert kept.columns == table.columns and 4 in {r["doc_id"] for r in kept.collect()}
     assert toxicity.score_toxicity(table.limit(0), model).count() == 0
     untrained = toxicity.learn_toxicity(documents(*rows), labels.limit(0))
-    assert toxicity.score_toxicity(table, untrained).first()["score"] == 0.5
+    assert toxicity.score_toxicity(table, untrained).first()["score"] < 1e-9
+    assert toxicity.drop_toxic(table, untrained).count() == table.count()
