@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics.operators import (
-    approx, content, engagement, generate, learn, maintenance, quality, recommend, subscriptions,
+    approx, content, earnings, engagement, generate, habits, learn, maintenance, quality, recommend, subscriptions,
 )
 from reelmetrics.plans import etl, load, sql_report
 from reelmetrics.schema import TABLE_NAMES
@@ -63,6 +63,14 @@ def engagement_stickiness(spark: SparkSession, source: str) -> DataFrame:
     return engagement.engagement_stickiness(_t(spark, source, "watch_history"))
 
 
+def rolling_active_viewers(spark: SparkSession, source: str) -> DataFrame:
+    return habits.rolling_active_viewers(_t(spark, source, "watch_history"))
+
+
+def viewing_sittings(spark: SparkSession, source: str) -> DataFrame:
+    return habits.viewing_sittings(_t(spark, source, "watch_history"))
+
+
 # --- content --------------------------------------------------------------------------
 
 def content_runtime(spark: SparkSession, source: str) -> DataFrame:
@@ -181,6 +189,20 @@ def subscriber_retention(spark: SparkSession, source: str) -> DataFrame:
     return subscriptions.subscriber_retention(_t(spark, source, "subscriptions"), as_of_day(spark))
 
 
+def subscriber_survival(spark: SparkSession, source: str) -> DataFrame:
+    return subscriptions.subscriber_survival(_t(spark, source, "subscriptions"), as_of_day(spark))
+
+
+def viewing_by_plan(spark: SparkSession, source: str) -> DataFrame:
+    names = ("watch_history", "profiles", "subscriptions", "movies_shows", "episodes")
+    return earnings.viewing_by_plan(*(_t(spark, source, name) for name in names))
+
+
+def title_revenue(spark: SparkSession, source: str) -> DataFrame:
+    names = ("subscriptions", "subscription_plans", "profiles", "watch_history")
+    return earnings.title_revenue(*(_t(spark, source, name) for name in names), as_of_day(spark))
+
+
 # --- integrity ------------------------------------------------------------------------
 
 def _all(spark: SparkSession, source: str):

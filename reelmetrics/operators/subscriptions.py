@@ -60,7 +60,7 @@ def _month_spine(first: F.Column, last: F.Column, bounds: DataFrame) -> DataFram
     )
 
 
-def _last_full_month(as_of: dt.date | str) -> dt.date:
+def last_full_month(as_of: dt.date | str) -> dt.date:
     """First day of the last month that ended before ``as_of``."""
     return (as_date(as_of).replace(day=1) - dt.timedelta(days=1)).replace(day=1)
 
@@ -79,7 +79,7 @@ def _at_month_ends(terms: DataFrame, last: dt.date) -> DataFrame:
     return months.where((F.col("start_date") <= month_end) & (month_end < F.col("end_date")))
 
 
-def _priced_at_month_ends(subscriptions: DataFrame, plans: DataFrame, last: dt.date) -> DataFrame:
+def priced_at_month_ends(subscriptions: DataFrame, plans: DataFrame, last: dt.date) -> DataFrame:
     """Terms at month ends with the price of their plan; unknown plans are left out."""
     terms = subscriptions.select("subscription_id", "user_id", "plan_id", "start_date", "end_date").dropDuplicates(
         ["subscription_id"])
@@ -95,7 +95,7 @@ def monthly_recurring_revenue(
     are left out.
     """
     d = as_date(as_of)
-    priced = _priced_at_month_ends(subscriptions, plans, d)
+    priced = priced_at_month_ends(subscriptions, plans, d)
     per_month = priced.groupBy("month_start").agg(
         F.count("*").alias("active_terms"), F.sum("price").cast("decimal(20,2)").alias("mrr")
     )
@@ -141,9 +141,9 @@ def mrr_movement(subscriptions: DataFrame, plans: DataFrame, as_of: dt.date | st
     new (its first amount), returning, lost, upgraded or downgraded revenue.  One row per month
     from the first start to the last month that ended before ``as_of``.
     """
-    last = _last_full_month(as_of)
+    last = last_full_month(as_of)
     amounts = (
-        _priced_at_month_ends(subscriptions, plans, last)
+        priced_at_month_ends(subscriptions, plans, last)
         .groupBy("user_id", "month_start").agg(F.sum("price").alias("now")).where(F.col("now") != 0)
     )
     nothing = F.lit(0).cast("decimal(20,2)")
@@ -176,7 +176,7 @@ def subscriber_retention(subscriptions: DataFrame, as_of: dt.date | str) -> Data
     An account belongs to the month of its earliest start.  One that lapsed and came back counts
     again, so the rate can rise.  Months go up to the last one that ended before ``as_of``.
     """
-    last = _last_full_month(as_of)
+    last = last_full_month(as_of)
     firsts = subscriptions.groupBy("user_id").agg(F.trunc(F.min("start_date"), "month").alias("cohort"))
     sizes = firsts.where(F.col("cohort") <= F.lit(last)).groupBy("cohort").agg(F.count("*").alias("cohort_size"))
     months = sizes.select(
@@ -194,6 +194,35 @@ def subscriber_retention(subscriptions: DataFrame, as_of: dt.date | str) -> Data
     )
 
 
+def subscriber_survival(subscriptions: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """The share of accounts still subscribed after any number of days, by the Kaplan-Meier estimate.
+
+    An account's first unbroken subscription counts: from its earliest start to the first day that no
+    term covers.  One that still runs on ``as_of`` hasn't lapsed; it counts among those at risk up to
+    its present age.  Returns ``days``, ``at_risk``, ``lapsed`` and ``survival`` for every age at which
+    an account lapsed.  Terms that start after ``as_of`` or don't end after their start are ignored.
+    """
+    d = F.lit(as_date(as_of))
+    terms = subscriptions.select("user_id", "start_date", "end_date").where(
+        (F.col("start_date") < F.col("end_date")) & (F.col("start_date") <= d))
+    order = Window.partitionBy("user_id").orderBy("start_date", "end_date")
+    before = F.max("end_date").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    first = (
+        terms.withColumn("new", F.coalesce(F.col("start_date") > before, F.lit(False)).cast("int"))
+        .withColumn("breaks", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0))).where("breaks = 0")
+        .groupBy("user_id").agg(F.min("start_date").alias("start"), F.max("end_date").alias("end"))
+    )
+    ages = first.select(F.date_diff(F.least("end", d), "start").alias("days"), (F.col("end") <= d).cast("int").alias("lapsed"))
+    # One row an age is left, however many accounts there are.
+    per_age = ages.groupBy("days").agg(F.count("*").alias("accounts"), F.sum("lapsed").alias("lapsed"))
+    older = Window.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, 0)
+    younger = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        per_age.withColumn("at_risk", F.sum("accounts").over(older)).where("lapsed > 0")
+        .select("days", "at_risk", "lapsed", F.product(1 - F.col("lapsed") / F.col("at_risk")).over(younger).alias("survival"))
+    )
+
+
 # Reference SQL (DuckDB) over the tables registered as views under their own names.
 
 CHURN_RATE_SQL = """
@@ -293,3 +322,16 @@ SELECT strftime(c.cohort, '%Y-%m') AS cohort_month, strftime(m.m, '%Y-%m') AS mo
        COALESCE(r.k, 0) AS subscribers, COALESCE(r.k, 0) / CAST(c.n AS DOUBLE) AS retention_rate
 FROM cohorts c JOIN months m ON m.m >= c.cohort LEFT JOIN running r ON r.cohort = c.cohort AND r.m = m.m
 """
+
+SUBSCRIBER_SURVIVAL_SQL = """
+WITH terms AS (SELECT DISTINCT user_id, start_date, end_date FROM subscriptions WHERE start_date < end_date AND start_date <= DATE '{as_of}'),
+firsts AS (SELECT user_id, MIN(start_date) AS first FROM terms GROUP BY user_id),
+lapses AS (
+  SELECT f.user_id, f.first, MIN(t.end_date) AS lapse FROM firsts f JOIN terms t ON t.user_id = f.user_id
+  WHERE NOT EXISTS (SELECT 1 FROM terms o WHERE o.user_id = t.user_id AND o.start_date <= t.end_date AND t.end_date < o.end_date)
+  GROUP BY f.user_id, f.first),
+ages AS (SELECT LEAST(lapse, DATE '{as_of}') - first AS days, lapse <= DATE '{as_of}' AS lapsed FROM lapses),
+lapsed AS (SELECT days, COUNT(*) AS n FROM ages WHERE lapsed GROUP BY days),
+risk AS (SELECT l.days, l.n, (SELECT COUNT(*) FROM ages a WHERE a.days >= l.days) AS at_risk FROM lapsed l)
+SELECT days, at_risk, n AS lapsed, PRODUCT(1 - n / at_risk) OVER (ORDER BY days) AS survival FROM risk
+"""

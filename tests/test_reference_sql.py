@@ -4,7 +4,7 @@
 import pytest
 
 from reelmetrics import jobs
-from reelmetrics.operators import content, engagement, maintenance, quality, subscriptions
+from reelmetrics.operators import content, earnings, engagement, habits, maintenance, quality, subscriptions
 from tests.conftest import duck_for, normalise
 
 AS_OF = "2027-01-01"
@@ -39,6 +39,11 @@ CASES = {
     "subscriber_growth": subscriptions.SUBSCRIBER_GROWTH_SQL,
     "mrr_movement": subscriptions.MRR_MOVEMENT_SQL.format(as_of=AS_OF),
     "subscriber_retention": subscriptions.SUBSCRIBER_RETENTION_SQL.format(as_of=AS_OF),
+    "subscriber_survival": subscriptions.SUBSCRIBER_SURVIVAL_SQL.format(as_of=AS_OF),
+    "rolling_active_viewers": habits.ROLLING_ACTIVE_VIEWERS_SQL,
+    "viewing_sittings": habits.VIEWING_SITTINGS_SQL.format(gap_minutes=180),
+    "viewing_by_plan": earnings.VIEWING_BY_PLAN_SQL,
+    "title_revenue": earnings.TITLE_REVENUE_SQL.format(as_of=AS_OF),
     "check_not_null": quality.CHECK_NOT_NULL_SQL,
     "check_unique": quality.CHECK_UNIQUE_SQL,
     "check_domain": quality.CHECK_DOMAIN_SQL,
