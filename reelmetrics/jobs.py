@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics.operators import (
-    approx, content, earnings, engagement, generate, habits, learn, maintenance, quality, recommend, subscriptions,
+    accounts, approx, content, earnings, engagement, generate, habits, learn, maintenance, quality, recommend, similar, subscriptions,
 )
 from reelmetrics.plans import etl, load, sql_report
 from reelmetrics.schema import TABLE_NAMES
@@ -155,6 +155,10 @@ def watch_time_by_genre(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def similar_titles(spark: SparkSession, source: str) -> DataFrame:
+    return similar.similar_titles(_t(spark, source, "ratings"))
+
+
 # --- subscriptions --------------------------------------------------------------------
 
 def churn_rate(spark: SparkSession, source: str) -> DataFrame:
@@ -203,6 +207,10 @@ def title_revenue(spark: SparkSession, source: str) -> DataFrame:
     return earnings.title_revenue(*(_t(spark, source, name) for name in names), as_of_day(spark))
 
 
+def duplicate_accounts(spark: SparkSession, source: str) -> DataFrame:
+    return accounts.duplicate_accounts(_t(spark, source, "users"))
+
+
 # --- integrity ------------------------------------------------------------------------
 
 def _all(spark: SparkSession, source: str):

@@ -4,7 +4,7 @@
 import pytest
 
 from reelmetrics import jobs
-from reelmetrics.operators import content, earnings, engagement, habits, maintenance, quality, subscriptions
+from reelmetrics.operators import accounts, content, earnings, engagement, habits, maintenance, quality, similar, subscriptions
 from tests.conftest import duck_for, normalise
 
 AS_OF = "2027-01-01"
@@ -44,6 +44,8 @@ CASES = {
     "viewing_sittings": habits.VIEWING_SITTINGS_SQL.format(gap_minutes=180),
     "viewing_by_plan": earnings.VIEWING_BY_PLAN_SQL,
     "title_revenue": earnings.TITLE_REVENUE_SQL.format(as_of=AS_OF),
+    "duplicate_accounts": accounts.DUPLICATE_ACCOUNTS_SQL,
+    "similar_titles": similar.SIMILAR_TITLES_SQL.format(k=10, min_common=2),
     "check_not_null": quality.CHECK_NOT_NULL_SQL,
     "check_unique": quality.CHECK_UNIQUE_SQL,
     "check_domain": quality.CHECK_DOMAIN_SQL,
