@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics.operators import (
-    accounts, approx, content, earnings, engagement, generate, habits, learn, maintenance, quality, recommend, similar, subscriptions,
+    accounts, approx, content, earnings, engagement, generate, habits, learn, maintenance, quality, recommend, sequences, shifts,
+    similar, subscriptions,
 )
 from reelmetrics.plans import etl, load, sql_report
 from reelmetrics.schema import TABLE_NAMES
@@ -159,6 +160,17 @@ def similar_titles(spark: SparkSession, source: str) -> DataFrame:
     return similar.similar_titles(_t(spark, source, "ratings"))
 
 
+def watch_next(spark: SparkSession, source: str) -> DataFrame:
+    return sequences.watch_next(_t(spark, source, "watch_history"))
+
+
+def audience_shifts(spark: SparkSession, source: str) -> DataFrame:
+    """Shifts in the two years before the reference day."""
+    last = as_of_day(spark) - dt.timedelta(days=1)
+    first = last - dt.timedelta(days=2 * 365 - 1)
+    return shifts.audience_shifts(_t(spark, source, "watch_history"), first, last)
+
+
 # --- subscriptions --------------------------------------------------------------------
 
 def churn_rate(spark: SparkSession, source: str) -> DataFrame:
