@@ -156,7 +156,7 @@ def gen_content_genres(titles: DataFrame, genres: DataFrame, seed: int) -> DataF
 
 
 def gen_episodes(titles: DataFrame, seed: int) -> DataFrame:
-    """For every 'tv_show', seasons 1..total_seasons of 4-13 episodes of 20-60 minutes."""
+    """For every 'tv_show', seasons 1..total_seasons of 4-14 episodes of 20-60 minutes."""
     shows = (
         titles.where((F.col("content_type") == "tv_show") & (F.col("total_seasons") >= 1))
         .select("content_id", "total_seasons")
@@ -165,7 +165,7 @@ def gen_episodes(titles: DataFrame, seed: int) -> DataFrame:
     seasons = shows.select("content_id", F.explode(F.sequence(F.lit(1), F.col("total_seasons"))).alias("season_number"))
     episodes = seasons.select(
         "content_id", "season_number",
-        F.explode(F.sequence(F.lit(1), _uniform(seed, "episodes", 4, 13, "content_id", "season_number"))).alias(
+        F.explode(F.sequence(F.lit(1), _uniform(seed, "episodes", 4, 14, "content_id", "season_number"))).alias(
             "episode_number"
         ),
     )

@@ -40,11 +40,14 @@ def predict_rating(ratings: DataFrame, seed: int = 7, test_percent: int = 20, ra
 
     Returns every held-out rating: rating_id, profile_id, content_id, rating and prediction
     (clipped to 1-5).  For a profile without ratings in training the prediction is the mean
-    rating of the title, and for a new title too the mean of all ratings.
+    rating of the title, and for a new title too the mean of all ratings.  Without any rating to
+    learn from it is the middle of the scale.
     """
     data = rating_training_set(ratings)
     test_mask = _holdout(F.col("rating_id"), seed, test_percent)
     train, test = data.where(~test_mask), data.where(test_mask)
+    if train.isEmpty():
+        return test.withColumn("prediction", F.lit(3.0))
     # The model takes 32-bit numbers; ids are larger, so both sides are numbered anew.
     numbered = {
         name: dense_ids(train.select(f"{name}_id").distinct(), [F.col(f"{name}_id")], name, 0)
@@ -145,7 +148,8 @@ def predict_churn(
     """The probability that each account subscribed on ``as_of`` lapses within ``horizon_days``.
 
     The classifier learns from the accounts subscribed ``horizon_days`` earlier, whose outcome is
-    known by ``as_of``.  Returns user_id, lapse_probability and predicted_lapse.
+    known by ``as_of``.  Returns user_id, lapse_probability and predicted_lapse.  If all those accounts
+    lapsed, or none did, there is nothing to tell accounts apart by, and all get the same probability.
     """
     now = as_date(as_of)
 
@@ -157,6 +161,9 @@ def predict_churn(
 
     # One small row per account: stored, as scaling and fitting read it many times.
     train = reliable_checkpoint(features(now - dt.timedelta(days=horizon_days)))
+    rate = train.agg(F.avg("label")).first()[0] or 0.0
+    if rate in (0.0, 1.0):
+        return features(now).select("user_id", F.lit(rate).alias("lapse_probability"), F.lit(int(rate)).alias("predicted_lapse"))
     scaler = StandardScaler(inputCol="raw", outputCol="features").fit(train)
     model = LogisticRegression(maxIter=50, regParam=0.01, labelCol="label").fit(scaler.transform(train))
     return model.transform(scaler.transform(features(now))).select(

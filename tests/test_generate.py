@@ -43,7 +43,7 @@ def test_value_ranges_and_ids(spark):
     titles = generate.gen_titles(spark, 40, 9)
     eps = generate.gen_episodes(titles, 9)
     per_season = eps.groupBy("content_id", "season_number").count().agg(F.min("count"), F.max("count")).first()
-    assert per_season[0] >= 4 and per_season[1] <= 13
+    assert tuple(per_season) == (4, 14)
     wh = generate.gen_watch_history(profiles, titles, 9, NOW)
     per_profile = wh.groupBy("profile_id").agg(F.count("*").alias("n"), F.count_distinct("content_id").alias("d"))
     assert per_profile.where((F.col("n") != F.col("d")) | (F.col("n") < 3) | (F.col("n") > 10)).count() == 0
@@ -73,3 +73,15 @@ def test_half_of_the_viewed_titles_are_rated(spark):
     rated = generate.gen_ratings(views, 2)
     n = rated.count()
     assert 0.46 < n / views.count() < 0.54 and 0.26 < rated.where("review is not null").count() / n < 0.34
+
+
+def test_one_to_three_genres_are_drawn_evenly(spark):
+    """With replacement, a title keeps 1, 2 or 3 genres with known chances."""
+    genres = generate.seed_dimensions(spark)[1]
+    n, links = genres.count(), generate.gen_content_genres(generate.gen_titles(spark, 9000, 4), genres, 4)
+    sizes = {r["size"]: r["count"] / 9000 for r in links.groupBy("content_id").agg(F.count("*").alias("size")).groupBy("size").count().collect()}
+    two, three = 1 - 1 / n, (1 - 1 / n) * (1 - 2 / n)
+    expected = {3: three / 3, 2: two / 3 + (3 / n * (1 - 1 / n)) / 3}
+    assert all(abs(sizes[size] - share) < 0.02 for size, share in expected.items()) and set(sizes) == {1, 2, 3}
+    counts = [r["count"] for r in links.groupBy("genre_id").count().collect()]
+    assert len(counts) == n and max(counts) < 1.15 * min(counts)

@@ -43,3 +43,15 @@ def test_every_held_out_rating_is_predicted_also_for_large_ids(spark):
     assert len(found) == held.count() and found.prediction.between(1, 5).all()
     known = found[found.rating_id < 10**6]
     assert ((known.prediction - known.rating) ** 2).mean() < 1 < known.rating.var()
+
+
+def test_nothing_to_learn_from(spark):
+    tables = [spark.createDataFrame([], TABLE_SCHEMAS[t]) for t in ("subscriptions", "watch_history", "profiles")]
+    assert learn.predict_churn(*tables, "2026-11-01").collect() == []
+    day = dt.date(2026, 11, 1)
+    terms = spark.createDataFrame([(1, 1, 1, day - dt.timedelta(90), day + dt.timedelta(90), "active")], TABLE_SCHEMAS["subscriptions"])
+    assert [tuple(r) for r in learn.predict_churn(terms, *tables[1:], day).collect()] == [(1, 0.0, 0)]
+    ratings = spark.createDataFrame([], TABLE_SCHEMAS["ratings"])
+    assert learn.predict_rating(ratings).collect() == []
+    one = spark.createDataFrame([(1, 1, 1, 5, None)], TABLE_SCHEMAS["ratings"])
+    assert [r.prediction for r in learn.predict_rating(one, test_percent=100).collect()] == [3.0]
