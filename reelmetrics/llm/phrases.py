@@ -28,7 +28,7 @@ _SEPARATORS = _BREAKS | byte_set(b" \t")
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 #: Distinct suffixes that one group of the tree may hold.
-GROUP = 500_000
+GROUP = 200_000
 #: Places of the filter of frequent pairs, a power of two: 16 MB, whatever the corpus.
 _FILTER = 1 << 27
 #: Bytes of text whose suffixes are written out at once; they take many times as much.
