@@ -11,14 +11,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics.llm.shared import Shared
 from reelmetrics.llm.text import buffers, chunks, hash_words
+from reelmetrics.session import stored
 
-#: The benchmark is sent to every executor; one beyond this size has to be given in parts.
-LARGEST_BENCHMARK = 256 << 20
+#: Bytes of benchmark text that are sent to every executor at once; a larger benchmark is searched part by part.
+PART_BYTES = 8 << 20
 
 
 @dataclass
@@ -101,7 +102,17 @@ def search_texts(benchmark: Benchmark, data: np.ndarray, offsets: np.ndarray) ->
     change = np.zeros(of_text[-1] + 1, np.int64)
     np.add.at(change, position, 1)
     np.add.at(change, position + length, -1)
-    hit = np.concatenate(([0], np.cumsum(np.cumsum(change)[:-1] > 0)))
+    covered = np.cumsum(change)[:-1] > 0
+    hit = np.concatenate(([0], np.cumsum(covered)))
+    # Stretches of covered words, cut where a text begins.
+    edge = np.zeros(len(covered) + 1, bool)
+    edge[of_text] = True
+    begins = np.flatnonzero(covered & (edge[:-1] | ~np.append(False, covered[:-1])))
+    ends = np.flatnonzero(covered & (edge[1:] | ~np.append(covered[1:], False))) + 1
+    own_text = np.searchsorted(of_text, begins, "right") - 1
+    stretches = pa.ListArray.from_arrays(
+        pa.array(np.searchsorted(own_text, np.arange(len(offsets))), pa.int32()),
+        pa.StructArray.from_arrays([pa.array(begins - of_text[own_text]), pa.array(ends - of_text[own_text])], ["start", "end"]))
 
     # Pair every occurrence with each place in the benchmark that has the same window.
     first = np.searchsorted(benchmark.places[:, 0], np.arange(len(benchmark.windows) + 1))
@@ -129,20 +140,26 @@ def search_texts(benchmark: Benchmark, data: np.ndarray, offsets: np.ndarray) ->
     items = [sorted({benchmark.names[i] for i in found.tolist()} - {None}) for found in own]
     return pa.StructArray.from_arrays(
         [pa.array(np.diff(of_text)), pa.array(np.diff(hit[of_text])), pa.array(items, pa.list_(pa.string())),
-         pa.array(longest), pa.array(longest_at)],
-        ["n_words", "n_hit", "items", "longest", "longest_at"])
+         pa.array(longest), pa.array(longest_at), stretches],
+        ["n_words", "n_hit", "items", "longest", "longest_at", "stretches"])
 
 
-def benchmark_search(benchmark: DataFrame, window: int = 10):
-    """A function from a text column to a struct of the matches with ``benchmark`` (``item_id``, ``text``)."""
+def benchmark_parts(benchmark: DataFrame, part_bytes: int = PART_BYTES) -> list[DataFrame]:
+    """``benchmark`` in parts of about ``part_bytes`` of text; an item is never divided."""
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > LARGEST_BENCHMARK:
-        raise ValueError(f"the benchmark has {size} bytes; search for parts of up to {LARGEST_BENCHMARK} one after another")
+    count = size // part_bytes + 1
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    return [benchmark.where(part == i) for i in range(count)] if count > 1 else [benchmark]
+
+
+def benchmark_search(benchmark: DataFrame, window: int = 10):
+    """A function from a text column to a struct of the matches with one part of a benchmark (``item_id``, ``text``)."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").toArrow().combine_chunks()
     texts = items["text"].combine_chunks() if items.num_rows else pa.array([], pa.string())
     shared = Shared(benchmark.sparkSession, Benchmark.of(items["item_id"].to_pylist(), texts, window))
 
-    @F.arrow_udf("n_words long, n_hit long, items array<string>, longest long, longest_at long")
+    @F.arrow_udf(
+        "n_words long, n_hit long, items array<string>, longest long, longest_at long, stretches array<struct<start:long,end:long>>")
     def search(texts: pa.Array) -> pa.Array:
         found = [search_texts(shared.value, data, offsets) for data, offsets in chunks(texts)]
         return pa.concat_arrays(found) if found else search_texts(shared.value, *buffers(texts))
@@ -150,7 +167,38 @@ def benchmark_search(benchmark: DataFrame, window: int = 10):
     return search
 
 
-def search_documents(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def _words_inside(stretches: Column) -> Column:
+    """How many words lie in any of ``stretches``, which may overlap."""
+    found = F.aggregate(
+        F.array_sort(stretches), F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).cast("long").alias("end")),
+        lambda sum, next: F.struct(
+            (sum.words + F.greatest(next.end - F.greatest(next.start, sum.end), F.lit(0))).alias("words"),
+            F.greatest(sum.end, next.end).alias("end")))
+    return found.words
+
+
+def _united(documents: DataFrame, parts: list[DataFrame], window: int) -> DataFrame:
+    """What ``search_documents`` returns, from one search for every part after another."""
+    row = [F.col("doc_id"), F.xxhash64("text").alias("version")]
+    columns = ["items", "longest", "longest_at", "stretches"]
+    searches = []
+    for part in parts:
+        found = documents.select(*row, benchmark_search(part, window)("text").alias("found")).select("doc_id", "version", "found.*")
+        searches.append(stored(found if not searches else found.where("n_hit > 0"), "benchmark-part"))
+    matches = searches[0].where("n_hit > 0").select("doc_id", "version", *columns)
+    for found in searches[1:]:
+        matches = matches.union(found.select("doc_id", "version", *columns))
+    best = F.max(F.struct("longest", (-F.col("longest_at")).alias("before")))
+    united = matches.groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of")).agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        _words_inside(F.flatten(F.collect_list("stretches"))).alias("n_hit"), best.alias("best"))
+    every = searches[0].select("doc_id", "version", "n_words")
+    return every.join(united, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("version").eqNullSafe(F.col("of")), "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        F.coalesce("best.longest", F.lit(0)).alias("longest"), F.coalesce(-F.col("best.before"), F.lit(-1)).alias("longest_at"))
+
+
+def search_documents(documents: DataFrame, benchmark: DataFrame, window: int = 10, part_bytes: int = PART_BYTES) -> DataFrame:
     """Verbatim matches of ``window`` or more words between every document and a benchmark.
 
     Words are runs of letters, digits and non-ASCII characters, compared with A-Z lower-cased.  An
@@ -162,8 +210,11 @@ def search_documents(documents: DataFrame, benchmark: DataFrame, window: int = 1
     words, items without an id count as hits but aren't listed, and repeated rows are searched
     each.  An empty table gives no rows, and an empty benchmark no matches.
     """
+    parts = benchmark_parts(benchmark, part_bytes)
+    if len(parts) > 1:
+        return _united(documents, parts, window)
     found = benchmark_search(benchmark, window)("text").alias("found")
-    return documents.select("doc_id", found).select("doc_id", "found.*")
+    return documents.select("doc_id", found).select("doc_id", "found.*").drop("stretches")
 
 
 def report_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -177,6 +228,12 @@ def report_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFram
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, part_bytes: int = PART_BYTES) -> DataFrame:
     """The documents without any match, with all their columns."""
-    return documents.where(benchmark_search(benchmark, window)("text").n_hit == 0)
+    first, *others = benchmark_parts(benchmark, part_bytes)
+    kept = documents.where(benchmark_search(first, window)("text").n_hit == 0)
+    for part in others:
+        # Stored in between, so that no worker holds two parts.
+        kept = stored(kept, "clean-documents")
+        kept = kept.where(benchmark_search(part, window)("text").n_hit == 0)
+    return kept

@@ -38,7 +38,12 @@ def test_matches_equal_a_plain_search(spark, documents):
     assert sorted((r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in found.collect()) == _expected(rows, items, 4)
     longest = {r["doc_id"]: (r["longest"], r["longest_at"]) for r in found.collect()}
     assert longest[1] == (6, 1) and longest[2] == (0, -1) and longest[7][0] == 5
+    # A benchmark searched in parts gives the same.
+    in_parts = decontaminate.search_documents(documents(*rows), benchmark, 4, part_bytes=30)
+    assert in_parts.columns == found.columns and sorted(map(str, in_parts.collect())) == sorted(map(str, found.collect()))
+    in_parts = decontaminate.drop_contaminated(documents(*rows), benchmark, 4, part_bytes=30)
     clean = decontaminate.drop_contaminated(documents(*rows), benchmark, 4)
+    assert sorted(map(str, in_parts.collect())) == sorted(map(str, clean.collect()))
     assert clean.columns == documents(*rows).columns
     assert {r["doc_id"] for r in clean.collect()} == {d for d, _, hit, _ in _expected(rows, items, 4) if not hit}
 
