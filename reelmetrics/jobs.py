@@ -17,9 +17,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmetrics.functions.periods import ntz_literal
 from reelmetrics.operators import (
     accounts, approx, content, earnings, engagement, generate, habits, learn, maintenance, quality, recommend, sequences, shifts,
-    similar, subscriptions,
+    similar, subscriptions, trending,
 )
 from reelmetrics.plans import etl, load, sql_report
 from reelmetrics.schema import TABLE_NAMES
@@ -160,6 +161,14 @@ def similar_titles(spark: SparkSession, source: str) -> DataFrame:
     return similar.similar_titles(_t(spark, source, "ratings"))
 
 
+def trending_decayed(spark: SparkSession, source: str) -> DataFrame:
+    """Titles by views that halve in weight every week, up to the reference day."""
+    as_of = as_of_day(spark)
+    landmark = as_of.replace(month=1, day=1)
+    past = _t(spark, source, "watch_history").where(F.col("last_watched") < ntz_literal(as_of))
+    return trending.trending_decayed(trending.decayed_counts(past, landmark), landmark, as_of)
+
+
 def watch_next(spark: SparkSession, source: str) -> DataFrame:
     return sequences.watch_next(_t(spark, source, "watch_history"))
 

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from reelmetrics.operators import accounts, habits, sequences, shifts, similar
+from reelmetrics.operators import accounts, habits, sequences, shifts, similar, trending
 
 HISTORY = "history_id long, profile_id long, content_id long, last_watched timestamp_ntz, progress_percentage int"
 
@@ -86,3 +86,21 @@ def test_a_sitting_can_last_for_days(spark):
     found = sorted(map(tuple, habits.viewing_sittings(spark.createDataFrame(_views(rows), HISTORY)).collect()))
     late = rows[40][2]
     assert found == [(1, start, rows[39][2], 40, 5), (1, late, late, 1, 1), (2, start, start, 1, 1)]
+
+
+def test_stored_counts_and_new_views_give_the_ranking_of_all_views(spark):
+    pick = random.Random(5)
+    start = dt.datetime(2026, 3, 1)
+    rows = _views([(1, pick.randrange(9), start + dt.timedelta(hours=pick.randrange(1500))) for _ in range(400)])
+    cut = start + dt.timedelta(hours=1400)
+    whole, before, after = (spark.createDataFrame(part, HISTORY) for part in (rows, [r for r in rows if r[3] < cut], [r for r in rows if r[3] >= cut]))
+    merged = trending.merge_counts(*(trending.decayed_counts(part, "2026-01-01") for part in (before, after)))
+    found = {r.content_id: r.score for r in trending.trending_decayed(merged, "2026-01-01", "2026-05-02").collect()}
+    at = dt.datetime(2026, 5, 2)
+    expected = Counter()
+    for _, _, title, seen, _ in rows:
+        expected[title] += 2 ** -((at - seen) / dt.timedelta(days=7))
+    assert found.keys() == expected.keys() and all(math.isclose(found[t], expected[t]) for t in found)
+    # Another landmark changes nothing.
+    other = trending.trending_decayed(trending.decayed_counts(whole, "2026-06-01"), "2026-06-01", "2026-05-02").collect()
+    assert all(math.isclose(found[r.content_id], r.score) for r in other)

@@ -4,7 +4,7 @@
 import pytest
 
 from reelmetrics import jobs
-from reelmetrics.operators import accounts, content, earnings, engagement, habits, maintenance, quality, similar, subscriptions
+from reelmetrics.operators import accounts, content, earnings, engagement, habits, maintenance, quality, similar, subscriptions, trending
 from tests.conftest import duck_for, normalise
 
 AS_OF = "2027-01-01"
@@ -46,6 +46,7 @@ CASES = {
     "title_revenue": earnings.TITLE_REVENUE_SQL.format(as_of=AS_OF),
     "duplicate_accounts": accounts.DUPLICATE_ACCOUNTS_SQL,
     "similar_titles": similar.SIMILAR_TITLES_SQL.format(k=10, min_common=2),
+    "trending_decayed": trending.TRENDING_DECAYED_SQL.format(as_of=AS_OF, half_life_days=7, k=10),
     "check_not_null": quality.CHECK_NOT_NULL_SQL,
     "check_unique": quality.CHECK_UNIQUE_SQL,
     "check_domain": quality.CHECK_DOMAIN_SQL,

@@ -153,3 +153,34 @@ def test_sql_report_matches_operators(spark, data_root):
             tables["watch_history"], tables["movies_shows"], tables["episodes"]).collect()]
     got = dict(map(tuple, counts.collect()))
     assert got["churn_rate"] == 1 and got["top_content"] <= 10 and got["top_genres"] <= 5
+
+
+def test_sql_over_tables_counts_each_account_and_record_once(spark, data_root):
+    """Accounts with repeated rows and several terms on plans of one name don't multiply their records."""
+    source = f"{data_root}/odd"
+    since = AS_OF - dt.timedelta(days=400)
+    tables = {t: read_table(spark, source, t) for t in TABLE_NAMES}
+    found = sql_report.sql_over_tables(spark, tables, sql_report.PLAN_ENGAGEMENT_SQL, {"since": since}).collect()
+    rows = {t: tables[t].collect() for t in ("subscriptions", "subscription_plans", "profiles", "watch_history")}
+    names = {(p.plan_id, p.plan_name) for p in rows["subscription_plans"]}
+    accounts = {(name, s.user_id) for s in rows["subscriptions"] for plan, name in names if s.plan_id == plan}
+    owners = {(p.profile_id, p.user_id) for p in rows["profiles"]}
+    recent = {(w.history_id, w.profile_id) for w in rows["watch_history"] if w.last_watched and w.last_watched.date() >= since}
+    records = {(user, record) for record, profile in recent for own, user in owners if own == profile}
+    expected = {
+        (name, len({u for n, u in accounts if n == name}), sum((name, user) in accounts for user, _ in records)) for name, _ in accounts}
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+
+
+def test_raw_tables_are_written_with_their_declared_types(spark, data_root, scratch):
+    source = f"{data_root}/odd"
+    raw = f"{scratch}/raw"
+    for name in TABLE_NAMES:
+        df = spark.read.parquet(f"{source}/{name}.parquet")
+        df.select(*(df[c].cast("string") if kind in ("int", "bigint") else df[c] for c, kind in df.dtypes), F.lit(1).alias("extra")).write.parquet(f"{raw}/{name}.parquet")
+    found = {r.table_name: (r.rows_read, r.rows_written) for r in etl.conform_raw_tables(spark, raw, f"{scratch}/typed").collect()}
+    for name in TABLE_NAMES:
+        typed = spark.read.parquet(f"{scratch}/typed/{name}")
+        expected = read_table(spark, source, name)
+        assert typed.dtypes == expected.dtypes and found[name] == (expected.count(),) * 2
+        assert typed.exceptAll(expected).isEmpty()
