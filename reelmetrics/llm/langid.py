@@ -9,6 +9,7 @@ step together.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from reelmetrics.llm.text import chunks
 
 #: Labelled text learnt from: so many excerpts a language, of so many characters each.
 EXCERPTS, EXCERPT_CHARS = 80, 250
-#: Texts are parsed in pieces of this many bytes; a phrase ends where a piece does.
+#: Texts are parsed in pieces of this many bytes, all at the same time; phrases go on from one to the next.
 PIECE = 512
 _NEW_PHRASE, _STATE = np.int32(-(2**31)), np.int32(2**31 - 1)
 
@@ -43,8 +44,8 @@ def spell(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> tuple[n
     found = letters[data]
     keep = found > 0
     keep[1:] |= found[:-1] > 0
-    ends = np.concatenate(([0], np.cumsum(keep)))
-    return found[keep], ends[offsets]
+    sizes = [np.count_nonzero(keep[a:b]) for a, b in pairwise(offsets.tolist())]
+    return found[keep], np.cumsum([0, *sizes])
 
 
 def automaton(text: np.ndarray, width: int) -> np.ndarray:
@@ -90,6 +91,42 @@ def automaton(text: np.ndarray, width: int) -> np.ndarray:
     return table.ravel()
 
 
+def _parse(table: np.ndarray, pieces: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
+    """Phrases that begin in each piece, but for a text's first one; ``goes_on`` tells whether the next piece is of the same text.
+
+    All pieces are parsed at once, as if a phrase began with each, and then again from where the
+    piece before really ended.  Nearly all end as they did the first time.  What follows the others
+    is parsed in order.
+    """
+    start, end, found = (np.zeros(len(pieces), np.int32) for _ in range(3))
+    again = np.arange(len(pieces))
+    for _ in range(2):
+        state, begun = start[again], np.zeros(len(again), np.int32)
+        for step in np.ascontiguousarray(pieces[again].T):
+            entry = table.take(state + step)
+            begun += entry < 0
+            state = entry & _STATE
+        end[again], found[again] = state, begun
+        before, start = start, np.zeros(len(pieces), np.int32)
+        start[1:][goes_on[:-1]] = end[:-1][goes_on[:-1]]
+        again = np.flatnonzero(start != before)
+    entries, done = memoryview(table), -1
+    for piece in again.tolist():
+        state = int(start[piece])
+        while piece > done:
+            begun = 0
+            for symbol in pieces[piece].tolist():
+                state = entries[state + symbol]
+                if state < 0:
+                    begun += 1
+                    state &= 0x7FFFFFFF
+            found[piece], same, end[piece], done = begun, state == end[piece], state, piece
+            if same or not goes_on[piece]:
+                break
+            piece += 1
+    return found
+
+
 @dataclass
 class LanguageModel:
     """A suffix automaton for each language, in the order of ``languages``."""
@@ -101,21 +138,17 @@ class LanguageModel:
     def phrases(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Phrases per byte of each text (rows) in each language (columns); texts are lower-cased UTF-8."""
         text, offsets = spell(data, offsets, self.letters)
-        pieces = -(-np.diff(offsets) // PIECE)
+        sizes = np.diff(offsets)
+        pieces = -(-sizes // PIECE)
         of = np.repeat(np.arange(len(pieces)), pieces)
-        starts = offsets[of] + PIECE * (np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-        at = starts + np.arange(PIECE)[:, None]
-        steps = np.append(text, 0).astype(np.int32)[np.minimum(at, len(text))]
-        steps[at >= offsets[of + 1]] = self.letters.max() + 1
+        symbols = np.full(len(of) * PIECE, self.letters.max() + 1, np.uint8)
+        for first, start, size in zip((np.cumsum(pieces) - pieces).tolist(), offsets.tolist(), sizes.tolist()):
+            symbols[first * PIECE:first * PIECE + size] = text[start:start + size]
+        goes_on = np.append(of[1:] == of[:-1], False)
         counts = np.empty((len(pieces), len(self.tables)))
         for k, table in enumerate(self.tables):
-            state, found = np.zeros(len(of), np.int32), np.ones(len(of), np.int32)
-            for step in steps:
-                entry = table.take(state + step)
-                found += entry < 0
-                state = entry & _STATE
-            counts[:, k] = np.bincount(of, found, len(pieces))
-        return counts / np.maximum(np.diff(offsets), 1)[:, None]
+            counts[:, k] = np.bincount(of, _parse(table, symbols.reshape(-1, PIECE), goes_on), len(pieces)) + (sizes > 0)
+        return counts / np.maximum(sizes, 1)[:, None]
 
 
 def learn_languages(labelled: DataFrame, excerpts: int = EXCERPTS, excerpt_chars: int = EXCERPT_CHARS) -> LanguageModel:

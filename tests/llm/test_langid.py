@@ -50,3 +50,20 @@ def test_a_language_of_many_copies_is_learnt_from_all_its_texts(spark, monkeypat
     known = [f"texte{chr(97 + i)}".encode() for i in range(20)]
     rates = model.phrases(np.frombuffer(b"".join(known), np.uint8), np.arange(0, 121, 6))
     assert (rates[:, 1] * 6 == 1).all()
+
+
+def test_phrases_go_on_from_piece_to_piece(monkeypatch):
+    rng = np.random.default_rng(1)
+    known = [b"a" * 90 + b" the cat sat on the mat", bytes(rng.choice(list(b"abc "), 300).tolist())]
+    letters = langid.alphabet([np.frombuffer(k, np.uint8) for k in known])
+    tables = [langid.automaton(langid.spell(np.frombuffer(k, np.uint8), np.array([0, len(k)]), letters)[0], int(letters.max()) + 2) for k in known]
+    model = langid.LanguageModel(["x", "y"], letters, tables)
+    # The first text repeats one letter, so its phrases never fall into step.
+    texts = [b"a" * 1000, b"", b"the cat sat on a mat " * 40, bytes(rng.choice(list(b"abcd "), 900).tolist()), b"c"]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    found = []
+    for size in (4096, 16, 7):
+        monkeypatch.setattr(langid, "PIECE", size)
+        found.append(model.phrases(data, offsets))
+    assert (found[0] == found[1]).all() and (found[0] == found[2]).all()
+    assert found[0][0, 0] * 1000 == 12
