@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,20 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     A word is a longest run of ``WORD_BYTES`` within one text.
     """
     inside = WORD_BYTES[data]
+    if len(data) > 2 * CHUNK_BYTES:
+        # One very long text: its words are hashed part by part, as hashing takes many times the space of the text.
+        cuts = [0]
+        while len(data) - cuts[-1] > 2 * CHUNK_BYTES:
+            gap = np.flatnonzero(~inside[cuts[-1] + CHUNK_BYTES:cuts[-1] + 2 * CHUNK_BYTES])
+            if not len(gap):
+                break
+            cuts.append(cuts[-1] + CHUNK_BYTES + int(gap[0]))
+        if len(cuts) > 1:
+            parts = []
+            for a, b in pairwise([*cuts, len(data)]):
+                # Texts that begin in this part keep their place; the others have no words in it.
+                parts.append(hash_words(data[a:b], np.clip(offsets, a, b) - a))
+            return np.concatenate([words for words, _ in parts]), sum(of_text for _, of_text in parts)
     start = inside.copy()
     start[1:] &= ~inside[:-1]
     begins = offsets[:-1][offsets[:-1] < offsets[1:]]
