@@ -29,8 +29,10 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from reelmetrics.llm.shared import Shared
 
-#: Strings a worker remembers, half of them used lately; bounds its memory.
-REMEMBERED_WORDS = 800_000
+#: Strings a worker remembers, half of them used lately, and the characters of the longest; bounds its memory.
+REMEMBERED_WORDS, REMEMBERED_CHARS = 800_000, 64
+#: Pairs of neighbouring tokens a worker remembers.
+REMEMBERED_PAIRS = 1_000_000
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _END = "\n"
 _NEVER = 1 << 60
@@ -128,6 +130,8 @@ class WordEncoder(dict):
                     continue
                 fits = compatible.get(pair)
                 if fits is None:
+                    if len(compatible) >= REMEMBERED_PAIRS:
+                        compatible.clear()
                     fits = compatible[pair] = self.crossing(*pair) is None
                 if not fits:
                     continue
@@ -147,6 +151,8 @@ class WordEncoder(dict):
             else:
                 ids = self.encode_word(chunk)
                 found = struct.pack(f"<{len(ids)}I", *ids)
+        if len(chunk) > REMEMBERED_CHARS:  # whole sentences, in writing without spaces
+            return found
         if len(self) >= REMEMBERED_WORDS // 2:
             self.older = dict(self)
             self.clear()
