@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
-_CONTROL = r"(\|im_(?:start|sep|end)\||/?s>|/?INST\])"
-_BLOCK = "struct<role:string,texts:array<string>>"
+_CONTROL = r"(\|im_(?:start|sep|end)\||\|(?:start|end)oftext\||/?s>|/?INST\])"
 
 
 def escape(text: Column) -> Column:
@@ -35,15 +34,19 @@ def _read_role(role: Column) -> Column:
     return F.replace(F.replace(unescape(role), F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
 
 
-def _merge(blocks: Column, turn: Column) -> Column:
-    """Append a turn's text to the last block if the role is the same, else open a new block."""
-    last = F.element_at(blocks, -1)
-    opened = F.concat(blocks, F.array(F.struct(turn.role.alias("role"), F.array(turn.text).alias("texts"))))
-    extended = F.concat(
-        F.slice(blocks, 1, F.size(blocks) - 1),
-        F.array(F.struct(last.role.alias("role"), F.concat(last.texts, F.array(turn.text)).alias("texts"))),
-    )
-    return F.when((F.size(blocks) > 0) & (F.try_element_at(blocks, F.lit(-1)).role == turn.role), extended).otherwise(opened)
+def _run_starts(turns: Column) -> Column:
+    """The places (from 1) of turns whose role differs from that of the turn before, and the place after the last turn."""
+    places = F.sequence(F.lit(1), F.size(turns))
+    begins = F.filter(places, lambda i: (i == 1) | (F.get(turns, i - 1).role != F.get(turns, i - 2).role))
+    return F.concat(begins, F.array(F.size(turns) + 1))
+
+
+def _runs(turns: Column, starts: Column) -> Column:
+    """Runs of adjacent turns with one role: the role, and the texts in order."""
+    return F.transform(F.slice(starts, 1, F.size(starts) - 1), lambda start, i: F.struct(
+        F.get(turns, start - 1).role.alias("role"),
+        F.slice(turns, start, F.get(starts, i + 1) - start).text.alias("texts"),
+    ))
 
 
 def _piece(text: Column, trained: Column) -> Column:
@@ -62,8 +65,7 @@ def format_chats(turns: DataFrame, trained_roles: tuple[str, ...] = ("assistant"
     ``conv_id`` form one conversation.  An empty table gives no rows.
     """
     never = F.lit(False)
-    blocks = F.aggregate("turns", F.array().cast(f"array<{_BLOCK}>"), _merge)
-    pieces = F.flatten(F.transform(blocks, lambda block: F.concat(
+    pieces = F.flatten(F.transform("blocks", lambda block: F.concat(
         F.array(_piece(F.concat(F.lit(START), _write_role(block.role), F.lit("\n")), never)),
         F.flatten(F.transform(block.texts, lambda text, i: F.array(
             _piece(F.when(i > 0, SEPARATOR).otherwise(""), never),
@@ -76,6 +78,8 @@ def format_chats(turns: DataFrame, trained_roles: tuple[str, ...] = ("assistant"
         .agg(F.sort_array(F.collect_list(F.struct(
             "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
         ))).alias("turns"))
+        .select("conv_id", "turns", _run_starts(F.col("turns")).alias("starts"))
+        .select("conv_id", _runs(F.col("turns"), F.col("starts")).alias("blocks"))
         .select("conv_id", pieces.alias("pieces"))
         .select("conv_id", F.array_join("pieces.text", "").alias("formatted"), "pieces")
     )

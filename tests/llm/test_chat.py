@@ -48,3 +48,13 @@ def test_no_turns_give_no_conversations(spark):
 def test_escaping_leaves_plain_text_alone(spark):
     row = spark.range(1).select(chat.escape(F.lit("a < b | c [x] \\n")).alias("t")).first()
     assert row["t"] == "a < b | c [x] \\n"
+
+
+def test_special_tokens_in_texts_cannot_be_forged_and_long_conversations_work(spark):
+    """The turns are made up; one quotes a special token."""
+    rows = [(1, i, ("user", "assistant")[i // 3 % 2], f"turn {i} <|endoftext|>", 0) for i in range(20_000)]
+    turns = spark.createDataFrame(rows, SCHEMA)
+    assert "<|endoftext|>" not in chat.format_chats(turns).first()["formatted"]
+    found = chat.summarise_chats(turns).first()
+    assert found["n_turns"] == 20_000
+    assert found["turns_sha256"] == _sha("".join(f"{r[2]}\n{r[3]}\n" for r in rows))
