@@ -8,20 +8,25 @@ meet the exact table.  Deleting documents takes back precisely what inserting th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics.llm.shared import Shared
 from reelmetrics.session import is_written
 
-#: Filters are sent to the executors while all together stay below this size, about 100 million lines.
+#: Filters are sent to all executors while together they stay below this size; above it, keys are sent to their filter.
 LARGEST_FILTERS = 256 << 20
+#: A filter holds about so many keys at most: the number of shards grows with the index.
+KEYS_PER_SHARD = 1 << 17
+#: Copies of each filter that share the keys sent to it, as one line may be in very many documents.
+COPIES = 16
 _SPACE = b" \t\n\x0b\x0c\r"
 
 
@@ -37,6 +42,10 @@ class CuckooFilter:
     def sized_for(cls, keys: int) -> CuckooFilter:
         return cls(np.zeros((1 << max(4, (keys * 4 // 3 // cls.PLACES)).bit_length(), cls.PLACES), np.uint16))
 
+    @classmethod
+    def read(cls, table: bytes) -> CuckooFilter:
+        return cls(np.frombuffer(table, np.uint16).reshape(-1, cls.PLACES))
+
     def _places(self, key: bytes) -> tuple[int, int, int]:
         """The key's mark and its two buckets; each bucket follows from the other and the mark."""
         mark = int.from_bytes(key[:2], "little") or 1
@@ -80,10 +89,32 @@ class CuckooFilter:
                 return
 
 
+def shard_of(key: bytes, shards: int) -> int:
+    return int.from_bytes(key[12:], "big") % shards
+
+
+def _shard_column(shards: int) -> Column:
+    """``shard_of`` of the column ``key``."""
+    return F.pmod(F.conv(F.hex(F.substring("key", 13, 4)), 16, 10).cast("long"), F.lit(shards)).cast("int")
+
+
+def _probable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys that their shard's filter doesn't rule out.  Each filter comes in a row of its own before the keys sent to it."""
+    held = None
+    for batch in batches:
+        stays = np.zeros(batch.num_rows, bool)
+        for i, (key, table) in enumerate(zip(batch["key"], batch["filter"])):
+            if table.is_valid:
+                held = CuckooFilter.read(table.as_buffer())
+            else:
+                stays[i] = key.as_py() in held
+        yield batch.select(["doc_id", "key"]).filter(pa.array(stays))
+
+
 def _updated(old: bytes | None, keys: list[bytes], was: list[bool], now: list[bool]) -> bytes:
     """A shard's filter after its keys changed from ``was`` to ``now``; rebuilt if it has no room left."""
     if old:
-        found = CuckooFilter(np.frombuffer(old, np.uint16).reshape(-1, CuckooFilter.PLACES).copy())
+        found = CuckooFilter(CuckooFilter.read(old).table.copy())
         for key in compress(keys, (a and not b for a, b in zip(was, now))):
             found.remove(key)
         if all(found.add(key) for key in compress(keys, (b and not a for a, b in zip(was, now)))):
@@ -137,14 +168,14 @@ class LineIndex:
 
     def _keys(self, filters: Shared | None = None):
         """A function from a text to the distinct keys of its long lines, without those that the filters rule out."""
-        min_chars, shards = self.min_chars, self.shards
+        min_chars = self.min_chars
 
         @F.arrow_udf("array<binary>")
         def keys(texts: pa.Array) -> pa.Array:
             found = [{*split_lines(_bytes(t), min_chars)[1]} - {None} for t in texts]
             if filters:
-                held = filters.value
-                found = [[k for k in own if (f := held.get(k[-1] % shards)) and k in f] for own in found]
+                shards, held = filters.value
+                found = [[k for k in own if (f := held.get(shard_of(k, shards))) and k in f] for own in found]
             return pa.array([sorted(own) for own in found], pa.list_(pa.binary()))
 
         return keys
@@ -182,36 +213,52 @@ class LineIndex:
 
     def _update_filters(self, load: int) -> None:
         now = self._read("repeated", load).select("key", F.lit(True).alias("now"))
+        shards, size = self.shards, now.count()
+        while size > shards * KEYS_PER_SHARD:
+            shards *= 2
         if self.loads:
             was = self._read("repeated", self.loads).select("key", F.lit(True).alias("was"))
-            filters = self._read("filters", self.loads)
+            # With another number of shards, all filters are built anew.
+            filters = self._read("filters", self.loads).where(F.col("shards") == shards).drop("shards")
         else:
             was = now.limit(0).withColumnRenamed("now", "was")
             filters = self.spark.createDataFrame([], "shard int, filter binary")
-        shards = self.shards
 
         def update(old: pd.DataFrame, keys: pd.DataFrame) -> pd.DataFrame:
             shard = int((old if len(old) else keys).shard.iloc[0])
             table = _updated(old["filter"].iloc[0] if len(old) else None, keys.key.tolist(), keys.was.tolist(), keys.now.tolist())
             return pd.DataFrame({"shard": [shard], "filter": [table]})
 
-        last_byte = F.conv(F.hex(F.substring("key", 16, 1)), 16, 10).cast("int")
         states = now.join(was, "key", "full").select(
-            (last_byte % shards).alias("shard"), "key",
+            _shard_column(shards).alias("shard"), "key",
             F.coalesce("was", F.lit(False)).alias("was"), F.coalesce("now", F.lit(False)).alias("now"))
         (
             filters.groupBy("shard").cogroup(states.groupBy("shard"))
             .applyInPandas(update, "shard int, filter binary")
+            .withColumn("shards", F.lit(shards))
             .write.mode("overwrite").parquet(f"{self.folder}/filters/{load}")
         )
 
-    def _filters(self) -> Shared | None:
-        """The filters for all executors, or none while they are too large: the exact table then does all the work."""
+    def _repeated_keys(self, documents: DataFrame) -> DataFrame:
+        """``doc_id`` and ``key`` of the long lines of ``documents`` that the filters don't rule out."""
         filters = self._read("filters", self.loads)
-        if (filters.agg(F.sum(F.length("filter"))).first()[0] or 0) > LARGEST_FILTERS:
-            return None
-        held = {row["shard"]: np.frombuffer(row["filter"], np.uint16).reshape(-1, CuckooFilter.PLACES) for row in filters.collect()}
-        return Shared(self.spark, {shard: CuckooFilter(table) for shard, table in held.items()})
+        size, shards = filters.agg(F.coalesce(F.sum(F.length("filter")), F.lit(0)), F.coalesce(F.max("shards"), F.lit(1))).first()
+        if size <= LARGEST_FILTERS:
+            held = {row["shard"]: CuckooFilter.read(row["filter"]) for row in filters.collect()}
+            return documents.select("doc_id", F.explode(self._keys(Shared(self.spark, (shards, held)))("text")).alias("key"))
+        keys = documents.select("doc_id", F.explode(self._keys()("text")).alias("key"))
+        asked = keys.select("doc_id", "key", _shard_column(shards).alias("shard"),
+                            F.pmod(F.xxhash64("doc_id"), F.lit(COPIES)).cast("int").alias("copy"), F.lit(None).cast("binary").alias("filter"))
+        # Every shard gets a row, so that none is taken for the one before it; one without keys has an empty filter.
+        empty = F.lit(CuckooFilter.sized_for(0).table.tobytes())
+        tables = self.spark.range(shards).select(F.col("id").cast("int").alias("shard")).join(filters, "shard", "left").select(
+            F.lit(None).cast(keys.schema["doc_id"].dataType).alias("doc_id"), F.lit(None).cast("binary").alias("key"), "shard",
+            F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).alias("copy"), F.coalesce("filter", empty).alias("filter"))
+        return (
+            asked.unionByName(tables).repartition("shard", "copy")
+            .sortWithinPartitions("shard", "copy", F.isnull("filter"))
+            .select("doc_id", "key", "filter").mapInArrow(_probable, keys.schema)
+        )
 
     def dedupe(self, documents: DataFrame) -> DataFrame:
         """Texts without repeated lines: ``doc_id``, ``text``, ``n_lines`` and ``n_dropped``.
@@ -238,7 +285,7 @@ class LineIndex:
             ).cast(pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())]))
 
         dropped = (
-            documents.select("doc_id", F.explode(self._keys(self._filters())("text")).alias("key"))
+            self._repeated_keys(documents)
             .join(self._read("repeated", self.loads), "key")
             .where("doc_id != last_doc")
             .groupBy("doc_id").agg(F.collect_set("key").alias("keys"))

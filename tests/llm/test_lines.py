@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 
+from reelmetrics.llm import lines
 from reelmetrics.llm.lines import CuckooFilter, LineIndex
 
 LONG = "This line is long enough to count as a repeated one"
@@ -69,3 +70,17 @@ def test_an_index_can_be_opened_again(spark, documents, scratch):
         getattr(LineIndex(spark, folders), change)(part)
         assert _found(LineIndex(spark, folders).dedupe(everything)) == _found(whole.dedupe(everything))
     assert sum(r["n_dropped"] for r in whole.dedupe(everything).collect()) == 5
+
+
+def test_keys_are_sent_to_filters_that_are_too_large_to_send(spark, documents, scratch, monkeypatch):
+    monkeypatch.setattr(lines, "KEYS_PER_SHARD", 2)
+    rows = [(i, "\n".join(f"{LONG} {n}" for n in range(i % 7, 30))) for i in range(20)] + [(None, LONG), (99, f"{LONG} 3\nown")]
+    index = LineIndex(spark, f"{scratch}/index", min_docs=3, shards=2)
+    index.insert(documents(*rows[:9]))
+    index.insert(documents(*rows[9:]))
+    assert index._read("filters", 2).first()["shards"] == 16
+    sent = _found(index.dedupe(documents(*rows[:-2], rows[-1])))
+    monkeypatch.setattr(lines, "LARGEST_FILTERS", 0)
+    asked = index._repeated_keys(documents(*rows))
+    assert asked.count() < sum((t or "").count("\n") + 1 for _, t in rows)
+    assert _found(index.dedupe(documents(*rows[:-2], rows[-1]))) == sent == _expected(rows[:-2] + rows[-1:], 3)
