@@ -4,9 +4,9 @@ Documents are range-partitioned by content with sampled splitters and sorted ext
 equal texts become neighbours and are compared in full.  The sort key starts with a short
 prefix and a hash of the text: samples stay small and most comparisons end early.
 
-A text that more than a thousandth of all rows share would land in one task.  There are at
-most a thousand such texts; their groups are counted by partial aggregation instead, and
-their rows are spread over the sort by a salt.
+Equal texts land in one task, so those that more than ``HOT_ROWS`` rows share are found first.
+Their groups are counted by partial aggregation instead, and their rows are spread over the
+sort by a salt.  What is known of them is stored, and sent to all tasks only if it is small.
 """
 
 from __future__ import annotations
@@ -14,16 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A group with more than this share of the rows, and more than ``HOT_ROWS`` rows, is spread out.
-HOT_SHARE, HOT_ROWS, SALTS = 1000, 1000, 256
+from reelmetrics.session import stored
+
+#: A group of more rows is spread over ``SALTS`` places of the sort, whatever the size of the table.
+HOT_ROWS, SALTS = 1000, 256
 _PREFIX = 32
 
 
-def _hot_hashes(rows: DataFrame, text: Column) -> list[int]:
-    """Hashes of the most repeated texts: at most ``HOT_SHARE`` of them, whatever the data."""
-    least = max(HOT_ROWS, rows.count() // HOT_SHARE)
-    counts = rows.groupBy(F.xxhash64(text).alias("hash")).count()
-    return [row["hash"] for row in counts.where(F.col("count") > least).select("hash").collect()]
+def _hot_hashes(rows: DataFrame, text: Column) -> DataFrame:
+    """Hashes (``hot``) of the texts that more than ``HOT_ROWS`` rows share."""
+    counts = rows.groupBy(F.xxhash64(text).alias("hot")).count()
+    return stored(counts.where(F.col("count") > HOT_ROWS).select("hot"), "hot-texts")
 
 
 def group_copies(documents: DataFrame) -> DataFrame:
@@ -43,10 +44,15 @@ def group_copies(documents: DataFrame) -> DataFrame:
         content.alias("content"),
     )
     hot = _hot_hashes(documents, content)
-    is_hot = F.xxhash64(text).isin(*hot)
+    any_hot = not hot.isEmpty()
     keys = {"start": F.substring(text, 1, _PREFIX), "hash": F.xxhash64(text)}
-    if hot:
-        keys["salt"] = F.when(is_hot, F.pmod(F.xxhash64("id"), F.lit(SALTS))).otherwise(0)
+    if any_hot:
+        keys["salt"] = F.when(F.col("hot").isNotNull(), F.pmod(F.xxhash64("id"), F.lit(SALTS))).otherwise(0)
+        spread = stored(
+            rows.join(hot, F.xxhash64(text) == F.col("hot"), "left_semi").groupBy("content")
+            .agg(F.max("id").alias("hot_id"), F.count(F.lit(1)).alias("hot_size"))
+            .select(F.sha2(text, 256).alias("text_sha256"), "hot_id", "hot_size"), "hot-groups")
+        rows = rows.join(hot, F.xxhash64(text) == F.col("hot"), "left")
     group = Window.partitionBy(*keys, "content").orderBy(F.desc_nulls_last("id"))
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # The window needs equal texts in one partition, which the range partitioning already gives.
@@ -61,14 +67,9 @@ def group_copies(documents: DataFrame) -> DataFrame:
         )
         .withColumn("text_sha256", F.sha2(text, 256))
     )
-    if hot:
-        spread = (
-            rows.where(is_hot).groupBy("content")
-            .agg(F.max("id").alias("hot_id"), F.count(F.lit(1)).alias("hot_size"))
-            .select(F.sha2(text, 256).alias("text_sha256"), "hot_id", "hot_size")
-        )
+    if any_hot:
         marked = (
-            marked.join(F.broadcast(spread), "text_sha256", "left")
+            marked.join(spread, "text_sha256", "left")
             .withColumns({"keep_id": F.coalesce("hot_id", "keep_id"), "group_size": F.coalesce("hot_size", "group_size")})
         )
     original = F.when(~F.col("rest.no_text"), text)

@@ -34,7 +34,7 @@ def test_a_text_that_most_rows_share_is_spread_out(spark, documents, monkeypatch
     monkeypatch.setattr(exact, "HOT_ROWS", 10)
     rows = [(i, "same" if i % 3 else f"own {i}") for i in range(300)]
     table = documents(*rows)
-    assert len(exact._hot_hashes(table, table.text)) == 1
+    assert exact._hot_hashes(table, table.text).count() == 1
     _check(table, rows)
     plan = exact.report_copies(table)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(start" not in plan
