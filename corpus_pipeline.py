@@ -2,7 +2,8 @@
 
 Each stage takes (spark, documents, folder) and returns the documents it keeps, with all their
 columns; the last returns their tokens.  ``run`` writes what every stage returns to shared
-storage and reads it again, so a stage that fails restarts from its input.
+storage and reads it again.  With a folder for these tables, a run that stopped goes on after the
+last stage that was whole.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmetrics.llm import bpe, decontaminate, exact, simhash, toxicity
 from reelmetrics.llm.queries import read, tokenizer_file, toxicity_model
-from reelmetrics.session import work_path
+from reelmetrics.session import is_written, work_path
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -48,11 +49,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the table ``documents``."""
+def run(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``.
+
+    What each stage keeps is written to ``work``, a folder on shared storage for this one input; stages
+    written there already are not run again.  Without it, every run starts anew in a folder of its own.
+    """
+    work = work or work_path(spark, "corpus")
     documents = read(spark, folder, "documents")
     for name, stage in STAGES[:-1]:
-        path = work_path(spark, f"corpus-{name}")
-        stage(spark, documents, folder).write.parquet(path)
+        path = f"{work}/{name}"
+        if not is_written(spark, path):
+            stage(spark, documents, folder).write.mode("overwrite").parquet(path)
         documents = spark.read.parquet(path)
     return STAGES[-1][1](spark, documents, folder)
