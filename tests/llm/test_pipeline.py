@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from reelmetrics.llm.queries import read
 
@@ -29,3 +31,14 @@ def test_odd_tables_and_missing_labels(spark, documents, scratch):
         found = sorted(r["doc_id"] for r in corpus_pipeline.run(spark, folder).collect())
         assert len(found) == (0 if empty else 3)
         assert empty or (found[0] in (1, 2, 3) and found[1] in (4, 5) and found[2] == 7)
+
+
+def test_a_run_that_stopped_goes_on(spark, data_root, scratch, monkeypatch):
+    folder, runs = f"{data_root}/sf0.001", []
+    counted = [(name, lambda *a, n=name, f=stage: runs.append(n) or f(*a)) for name, stage in corpus_pipeline.STAGES[:2]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*counted, ("failing", lambda *a: 1 / 0), ("last", lambda spark, documents, folder: documents)])
+    with pytest.raises(ZeroDivisionError):
+        corpus_pipeline.run(spark, folder, f"{scratch}/work")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*counted, ("last", lambda spark, documents, folder: documents)])
+    assert corpus_pipeline.run(spark, folder, f"{scratch}/work").count() > 0
+    assert runs == ["toxicity", "exact_dedup"]
