@@ -2,10 +2,9 @@
 
 Parquet tables carry no constraints, so each declared rule becomes a whole-table check
 that counts the rows breaking it.  All row-level rules of one table (not-null, value and
-length) are evaluated in a single aggregate pass over that table.  Key checks are one
-aggregation per key; reference checks first reduce the child to one row per referenced
-value (combining map-side, so a hot value is one row) and only then anti-join the
-parent's distinct keys.
+length) are evaluated in a single aggregate pass over that table.  Keys and references are
+counted together in one more pass: each value is one row after combining map-side, so a hot
+value does no harm, and its counts tell repeated keys and missing parents alike.
 """
 
 from __future__ import annotations
@@ -103,41 +102,60 @@ def _row_rule_counts(tables: Mapping[str, DataFrame], kinds: tuple[str, ...]) ->
     return _union(parts)
 
 
-def _unique_counts(tables: Mapping[str, DataFrame]) -> DataFrame | None:
-    parts = []
-    for table, keys in UNIQUE_KEYS:
-        if table not in tables:
-            continue
-        df = tables[table]
-        present = F.lit(True)
-        for k in keys:
-            present = present & F.col(k).isNotNull()
-        repeated = (
-            df.where(present).groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > 1)
-        )
-        parts.append(repeated.agg(F.count("*").cast("long").alias("violations")).select(
-            F.lit(table).alias("table_name"), F.lit("unique").alias("rule_kind"),
-            F.lit(",".join(keys)).alias("rule_columns"), "violations",
-        ))
-    return _union(parts)
+def _key_uses(tables: Mapping[str, DataFrame]) -> list[tuple[str, str, int, tuple[str, ...]]]:
+    """(table, key, place, columns) of every key and reference: place 0 holds the key's own rows, the others refer to it."""
+    uses = [(table, f"{table}.{','.join(keys)}", 0, keys) for table, keys in UNIQUE_KEYS if table in tables]
+    places: dict[str, int] = {}
+    for ref in REFERENCES:
+        key = f"{ref.parent}.{ref.key}"
+        places[key] = places.get(key, 0) + 1
+        if ref.child in tables and ref.parent in tables:
+            uses.append((ref.child, key, places[key], (ref.column,)))
+    return uses
 
 
-def _reference_counts(tables: Mapping[str, DataFrame]) -> DataFrame | None:
+def _key_counts(tables: Mapping[str, DataFrame], kinds: tuple[str, ...] = ("unique", "foreign_key")) -> DataFrame | None:
+    """Repeated keys and references without a parent, from one scan of each table.
+
+    Every value is counted once by the places that use it: its own rows tell whether it is repeated,
+    and a value without own rows is missing for all rows that refer to it.
+    """
+    uses = _key_uses(tables)
+    if "foreign_key" not in kinds:
+        uses = [use for use in uses if use[2] == 0]
+    elif "unique" not in kinds:
+        referred = {key for _, key, place, _ in uses if place}
+        uses = [use for use in uses if use[1] in referred]
+    if not uses:
+        return None
     parts = []
-    for ref in REFERENCES:
-        if ref.child not in tables or ref.parent not in tables:
-            continue
-        per_value = (
-            tables[ref.child].where(F.col(ref.column).isNotNull())
-            .groupBy(F.col(ref.column).alias("v")).agg(F.count("*").alias("n"))
-        )
-        parent_keys = tables[ref.parent].select(F.col(ref.key).alias("v")).distinct()
-        orphans = per_value.join(parent_keys, "v", "left_anti")
-        parts.append(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations")).select(
-            F.lit(ref.child).alias("table_name"), F.lit("foreign_key").alias("rule_kind"),
-            F.lit(ref.column).alias("rule_columns"), "violations",
-        ))
-    return _union(parts)
+    for table in dict.fromkeys(use[0] for use in uses):
+        values = []
+        for _, key, place, columns in (use for use in uses if use[0] == table):
+            text = isinstance(TABLE_SCHEMAS[table][columns[0]].dataType, T.StringType)
+            first, second = F.col(columns[0]), F.col(columns[-1])
+            values.append(F.when(first.isNotNull() & second.isNotNull(), F.struct(
+                F.lit(key).alias("key"), F.lit(place).alias("place"),
+                (F.lit(None) if text else first).cast("long").alias("first"),
+                (second if len(columns) > 1 else F.lit(None)).cast("long").alias("second"),
+                (first if text else F.lit(None)).cast("string").alias("text"),
+            )))
+        parts.append(tables[table].select(F.explode(F.array(*values)).alias("value")).where("value is not null").select("value.*"))
+    places = range(max(use[2] for use in uses) + 1)
+    per_value = _union(parts).groupBy("key", "first", "second", "text").agg(
+        *[F.count_if(F.col("place") == i).alias(f"n{i}") for i in places])
+    found = per_value.groupBy("key").agg(
+        F.count_if(F.col("n0") > 1).alias("v0"), *[F.sum(F.when(F.col("n0") == 0, F.col(f"n{i}"))).alias(f"v{i}") for i in places[1:]])
+    rules = [
+        F.struct(F.lit(key).alias("key"), F.lit(place).alias("place"), F.lit(table).alias("table_name"),
+                 F.lit(kind).alias("rule_kind"), F.lit(",".join(columns)).alias("rule_columns"))
+        for table, key, place, columns in uses if (kind := "foreign_key" if place else "unique") in kinds
+    ]
+    return (
+        found.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*rules)))
+        .join(found.select("key", F.posexplode(F.array(*[f"v{i}" for i in places])).alias("place", "violations")), ["key", "place"], "left")
+        .select("table_name", "rule_kind", "rule_columns", F.coalesce("violations", F.lit(0)).cast("long").alias("violations"))
+    )
 
 
 def _union(parts: list[DataFrame]) -> DataFrame | None:
@@ -168,20 +186,19 @@ def check_length(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Distinct non-NULL key values held by more than one row, per primary or unique key."""
-    return _drop_kind(_unique_counts(tables))
+    return _drop_kind(_key_counts(tables, ("unique",)))
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Child rows whose non-NULL reference finds no parent, per reference."""
-    return _drop_kind(_reference_counts(tables))
+    return _drop_kind(_key_counts(tables, ("foreign_key",)))
 
 
 def integrity_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Violation count of every declared rule, with its kind, zeros included."""
     parts = [
         _row_rule_counts(tables, ("not_null", "domain", "length")),
-        _unique_counts(tables),
-        _reference_counts(tables),
+        _key_counts(tables),
     ]
     return _union([p for p in parts if p is not None])
 
