@@ -11,30 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmetrics.functions.periods import day_label, iso_week_label, month_label
+from reelmetrics.functions.periods import day, day_label, iso_week_label, month_label
 
-# Relative standard deviation of the active-viewer sketches: 1%, so a 5% error is 5 sigma.
-ACTIVE_VIEWERS_RSD = 0.01
+# 2^14 registers give the active-viewer sketches a relative standard deviation below 1%, so a 5% error is 5 sigma.
+ACTIVE_VIEWERS_LG_REGISTERS = 14
 # Per-title sketches only need to separate 1% from 0.5% of all records.
 HEAVY_TITLE_RSD = 0.05
 
 
-def active_viewers_approx(watch_history: DataFrame, rsd: float = ACTIVE_VIEWERS_RSD) -> DataFrame:
+def active_viewers_approx(watch_history: DataFrame, lg_registers: int = ACTIVE_VIEWERS_LG_REGISTERS) -> DataFrame:
     """Approximate distinct profiles per day, ISO week and month in one scan.
 
-    Each record is expanded to its three (kind, label) periods and one HyperLogLog++
-    aggregation serves all three, so the table is read once.
+    Records are only added to the sketch of their day; the sketches of the days then unite to
+    those of weeks and months.
     """
-    periods = F.array(
-        F.struct(F.lit("day").alias("period_kind"), day_label("last_watched").alias("period")),
-        F.struct(F.lit("week").alias("period_kind"), iso_week_label("last_watched").alias("period")),
-        F.struct(F.lit("month").alias("period_kind"), month_label("last_watched").alias("period")),
-    )
+    days = watch_history.groupBy(day("last_watched").alias("day")).agg(F.hll_sketch_agg("profile_id", lg_registers).alias("viewers"))
+    periods = F.array(*[
+        F.struct(F.lit(kind).alias("period_kind"), label("day").alias("period"))
+        for kind, label in (("day", day_label), ("week", iso_week_label), ("month", month_label))
+    ])
     return (
-        watch_history.select(F.explode(periods).alias("p"), "profile_id")
-        .select("p.period_kind", "p.period", "profile_id")
-        .groupBy("period_kind", "period")
-        .agg(F.approx_count_distinct("profile_id", rsd).alias("active_users"))
+        days.select(F.explode(periods).alias("p"), "viewers").groupBy("p.period_kind", "p.period")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("viewers")).alias("active_users"))
     )
 
 
