@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmetrics.functions.periods import day
 from reelmetrics.operators import content, engagement, subscriptions
 from reelmetrics.schema import METRIC_INPUTS, TABLE_NAMES
 from reelmetrics.session import stored
@@ -55,13 +56,17 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def etl_metrics(tables: dict[str, DataFrame], as_of: dt.date | str) -> dict[str, DataFrame]:
-    """The stored metrics that come from viewing records, in their ETL form, by result table name."""
+    """The stored metrics that come from viewing records, in their ETL form, by result table name.
+
+    The viewers of days, weeks and months all come from one stored table of who watched on which day.
+    """
     wh = tables["watch_history"]
+    days = stored(wh.select(day("last_watched").alias("last_watched"), "profile_id").distinct(), "viewing-days")
     return {
         "most_watched_movies_table": content.content_watch_counts(wh),
-        "dau_table": engagement.daily_active_viewers_text(wh),
-        "wau_table": engagement.weekly_active_viewers_year_week(wh),
-        "mau_table": engagement.monthly_active_viewers(wh, ordered=False),
+        "dau_table": engagement.daily_active_viewers_text(days),
+        "wau_table": engagement.weekly_active_viewers_year_week(days),
+        "mau_table": engagement.monthly_active_viewers(days, ordered=False),
         "watch_time_table": content.watch_time(wh, tables["movies_shows"], tables["episodes"]),
         "trending_content_table": content.trending_titles(
             wh, tables["movies_shows"], as_of, days=7, k=None, inclusive=False
