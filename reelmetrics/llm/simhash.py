@@ -3,7 +3,7 @@
 1. A fingerprint has one bit per position that is set in more than half of a text's shingle hashes.
 2. Only distinct fingerprints are compared.  64 bits are cut into five blocks; two fingerprints
    that differ in at most three bits agree in two whole blocks at least, so each one is filed
-   under its ten pairs of blocks.
+   under its ten pairs of blocks.  A file that many share is cut into tiles for several tasks.
 3. Inside a file, a table holds the Hamming distance of every fingerprint to many fixed pivots.
    By the triangle inequality two fingerprints can't be closer than their largest difference in
    any column.  Sorting by one column bounds the comparisons, the others discard pairs, and the
@@ -30,6 +30,8 @@ _BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 PIVOTS = np.random.default_rng(3).integers(0, 2**64, 16, np.uint64, endpoint=False)
 _SET_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 _HASHES_AT_ONCE = 1 << 20
+#: A file with more fingerprints is compared in tiles of about this many.
+TILE = 20_000
 
 
 def fingerprint(text: str | None, words: int, seed: int = 42) -> int:
@@ -118,6 +120,26 @@ def _link(bits: int):
     return run
 
 
+def tiled(filed: DataFrame, most: int) -> DataFrame:
+    """``file`` and ``print``, with every file of more than ``most`` fingerprints cut into tiles that are files of their own.
+
+    Such a file is dealt into parts of half that size by a hash.  Each two parts are a tile, so any
+    two fingerprints of the file still meet, and no task compares more than a tile at once.
+    """
+    large = stored(
+        filed.groupBy("file").count().where(F.col("count") > most)
+        .select(F.col("file").alias("large"), F.ceil(F.col("count") * 2 / most).cast("int").alias("parts")), "large-files")
+    part, other = F.pmod(F.xxhash64("print"), F.col("parts")).cast("int"), F.col("other")
+    tiles = (
+        filed.join(large, filed["file"] == large["large"])
+        .select("file", "print", "parts", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+        .where("part != other")
+        # Below zero, so that no tile is taken for a whole file.
+        .select((-1 - F.shiftrightunsigned(F.xxhash64("file", F.least("part", other), F.greatest("part", other)), 1)).alias("file"), "print")
+    )
+    return filed.join(large, filed["file"] == large["large"], "left_anti").unionAll(tiles)
+
+
 def near_duplicates(documents: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` (a signed 64-bit value) and ``component_id`` of every document.
 
@@ -148,7 +170,7 @@ def _components(documents: DataFrame, words: int, bits: int, *carried) -> DataFr
     ]
     filed = distinct.select(F.explode(F.array(*files)).alias("file"), F.col("fingerprint").alias("print"))
     links = (
-        filed.repartition("file").sortWithinPartitions("file")
+        tiled(filed, TILE).repartition("file").sortWithinPartitions("file")
         .mapInPandas(_link(bits), "a long, b long")
     )
     members = connected_components(links).withColumnRenamed("node", "fingerprint")

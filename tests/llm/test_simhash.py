@@ -41,6 +41,25 @@ def test_links_connect_exactly_the_close_fingerprints():
     assert components(zip(a.tolist(), b.tolist())) == components(close)
 
 
+def test_a_dense_file_is_shared_by_many_tasks_and_loses_no_pair(spark):
+    filed = spark.range(1000).selectExpr("if(id < 900, 7, id) as file", "id as print")
+    tiles = {}
+    for row in simhash.tiled(filed, 100).collect():
+        tiles.setdefault(row["file"], set()).add(row["print"])
+    assert {f: p for f, p in tiles.items() if f >= 0} == {i: {i} for i in range(900, 1000)}
+    dense = [p for f, p in tiles.items() if f < 0]
+    assert len(dense) == 18 * 17 / 2 and max(map(len, dense)) < 200
+    assert len({(a, b) for tile in dense for a in tile for b in tile}) == 900 * 900
+
+
+def test_tiles_give_the_same_components(spark, documents, monkeypatch):
+    words = [f"w{i}" for i in range(300)]
+    table = documents(*((i, " ".join(words[:i] + ["new"] + words[i:])) for i in range(120)))
+    whole = sorted(map(tuple, simhash.near_duplicates(table).collect()))
+    monkeypatch.setattr(simhash, "TILE", 6)
+    assert sorted(map(tuple, simhash.near_duplicates(table).collect())) == whole
+
+
 def test_components_match_a_brute_force_search(spark, documents):
     words = [f"w{i}" for i in range(400)]
     rows = [(i, " ".join(words[:i % 9] + ["new"] * (i % 3) + words[i % 9:])) for i in range(60)]
