@@ -50,3 +50,10 @@ def is_written(spark: SparkSession, path: str) -> bool:
     """Whether Spark has finished writing the table at ``path``."""
     mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
+def written_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path`` that hold a table Spark has finished writing."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return [mark.getPath().getParent().getName() for mark in found or ()]

@@ -11,6 +11,10 @@ Results are kept as tables of changes: a micro-batch only appends the rows it up
 reading a table takes the latest row of each key.  No file is ever replaced, so a stop at any
 moment loses nothing, and a micro-batch that is replayed after a failure, even one that had
 written part of its rows, repeats changes that say the same.
+
+Every ``BATCHES_A_FOLDER`` batches the counts go on in a new folder, which begins with the latest
+row of each key.  Reading looks at the last whole folder only, so it costs as much after a year of
+batches as after a day.  Earlier folders are never read again and can be left to expire.
 """
 
 from __future__ import annotations
@@ -22,6 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmetrics.functions.periods import day
 from reelmetrics.operators.maintenance import merge_resume_state, read_resume_table
 from reelmetrics.schema import TABLE_SCHEMAS
+from reelmetrics.session import written_folders
+
+#: Batches whose changes share a folder.  A table that is being kept must go on with the same number.
+BATCHES_A_FOLDER = 100
 
 
 def watch_history_stream(
@@ -34,19 +42,25 @@ def watch_history_stream(
     return reader.parquet(folder)
 
 
-def _append_changes(table_path: str):
+def _append_changes(table_path: str, key: str, value: str):
     """A foreachBatch function that adds the updated rows, marked with the number of their batch."""
 
     def append(updates: DataFrame, batch_id: int) -> None:
-        updates.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(table_path)
+        folder, place = divmod(batch_id, BATCHES_A_FOLDER)
+        changes = updates.select(key, value, F.lit(batch_id).alias("batch"))
+        if folder and not place:
+            earlier = updates.sparkSession.read.parquet(f"{table_path}/{folder - 1}")
+            changes = changes.unionAll(
+                earlier.groupBy(key).agg(F.max_by(value, "batch").alias(value), F.max("batch").alias("batch")))
+        changes.write.mode("append").parquet(f"{table_path}/{folder}")
 
     return append
 
 
 def _latest(spark: SparkSession, table_path: str, key: str, value: str) -> DataFrame:
     """The value of each key after the last batch that changed it."""
-    changes = spark.read.parquet(table_path)
-    return changes.groupBy(key).agg(F.max_by(value, "batch").alias(value))
+    last = max(map(int, written_folders(spark, table_path)), default=0)
+    return spark.read.parquet(f"{table_path}/{last}").groupBy(key).agg(F.max_by(value, "batch").alias(value))
 
 
 def _run(query_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -69,7 +83,7 @@ def start_dau_stream(
         .groupBy("watch_date")
         .agg(F.count("*").alias("active_users"))
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(_append_changes(table_path))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_append_changes(table_path, "watch_date", "active_users"))
     return _run(writer, checkpoint, available_now)
 
 
@@ -83,7 +97,7 @@ def start_content_watch_counts_stream(
         .groupBy("content_id")
         .agg(F.count("*").alias("watch_count"))
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(_append_changes(table_path))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_append_changes(table_path, "content_id", "watch_count"))
     return _run(writer, checkpoint, available_now)
 
 

@@ -77,3 +77,23 @@ def test_a_write_that_fails_half_way_loses_and_doubles_nothing(spark, data_root,
         monkeypatch.undo()
         run()
         assert _sorted(read(spark, f"{scratch}/{i}/table")) == _sorted(batch_result(wh))
+
+
+def test_reading_stays_cheap_after_many_batches(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(viewing, "BATCHES_A_FOLDER", 3)
+    wh = read_table(spark, f"{data_root}/odd", "watch_history")
+    wh.repartition(8, "history_id", "last_watched").write.parquet(f"{scratch}/src")
+    files = len(spark.read.parquet(f"{scratch}/src").inputFiles())
+    jobs = (
+        (viewing.start_dau_stream, viewing.read_dau_table, engagement.daily_active_viewers),
+        (viewing.start_content_watch_counts_stream, viewing.read_content_watch_counts_table, content.content_watch_counts),
+    )
+    for i, (start, read, batch_result) in enumerate(jobs):
+        table = f"{scratch}/{i}/table"
+        start(viewing.watch_history_stream(spark, f"{scratch}/src", max_files_per_trigger=1), table, f"{scratch}/{i}/ck").awaitTermination()
+        assert _sorted(read(spark, table)) == _sorted(batch_result(wh))
+        last = (files - 1) // 3
+        assert last >= 2 and {f.split("/")[-2] for f in read(spark, table).inputFiles()} == {str(last)}
+        # A folder whose first batch has not been finished isn't looked at.
+        spark.read.parquet(f"{table}/{last}").limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/{last + 1}")
+        assert _sorted(read(spark, table)) == _sorted(batch_result(wh))
