@@ -30,7 +30,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 from reelmetrics.llm.shared import Shared
 
 #: Strings a worker remembers, half of them used lately, and the characters of the longest; bounds its memory.
-REMEMBERED_WORDS, REMEMBERED_CHARS = 800_000, 64
+REMEMBERED_WORDS, REMEMBERED_CHARS = 400_000, 64
 #: Pairs of neighbouring tokens a worker remembers.
 REMEMBERED_PAIRS = 1_000_000
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
