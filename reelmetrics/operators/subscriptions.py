@@ -183,8 +183,9 @@ def subscriber_retention(subscriptions: DataFrame, as_of: dt.date | str) -> Data
         "cohort", "cohort_size",
         F.explode(F.sequence("cohort", F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
     running = _at_month_ends(subscriptions.select("user_id", "start_date", "end_date"), last)
+    # Ids and dates compress so well that millions of accounts look small enough to send to every executor.
     subscribers = (
-        running.select("user_id", "month_start").distinct().join(firsts, "user_id")
+        running.select("user_id", "month_start").distinct().join(firsts.hint("merge"), "user_id")
         .groupBy("cohort", "month_start").agg(F.count("*").alias("subscribers"))
     )
     n = F.coalesce("subscribers", F.lit(0)).cast("long")

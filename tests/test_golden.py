@@ -200,3 +200,9 @@ def test_scorecard(spark):
     found = content.title_scorecard(titles, views, ratings, min_ratings=2)
     assert sorted((r[0], *r[3:]) for r in rows(found)) == [
         (1, 2, 1, 0.5, 2, 3.0, 2), (2, 0, 0, None, 2, 4.5, 1), (3, 1, 0, 0.0, 2, 1.0, 1), (4, 0, 0, None, 2, 5.0, None)]
+
+
+def test_retention_sends_no_list_of_accounts_to_every_executor(spark):
+    terms = spark.createDataFrame([(1, 1, dt.date(2025, 1, 5), dt.date(2025, 3, 5))], "subscription_id long, user_id long, start_date date, end_date date")
+    plan = subscriptions.subscriber_retention(terms, "2025-05-31")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [user_id" in plan and "BroadcastHashJoin [user_id" not in plan
