@@ -335,7 +335,8 @@ def watch_time_percentiles_approx(spark: SparkSession, source: str) -> DataFrame
 # --- streaming ------------------------------------------------------------------------
 
 def _stream_source(spark: SparkSession, source: str) -> DataFrame:
-    return viewing.watch_history_stream(spark, source, "watch_history.parquet")
+    # A pattern finds the table both as one file and as a folder of files; a plain path must be a folder.
+    return viewing.watch_history_stream(spark, ParquetSource(source).path("{watch_history}"))
 
 
 def dau_stream(spark: SparkSession, source: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from reelmetrics import jobs
 from reelmetrics.operators import content, engagement
 from reelmetrics.sources.parquet import read_table
 from reelmetrics.streaming import viewing
@@ -97,3 +98,10 @@ def test_reading_stays_cheap_after_many_batches(spark, data_root, scratch, monke
         # A folder whose first batch has not been finished isn't looked at.
         spark.read.parquet(f"{table}/{last}").limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/{last + 1}")
         assert _sorted(read(spark, table)) == _sorted(batch_result(wh))
+
+
+def test_stream_jobs_read_a_table_of_several_files(spark, data_root, scratch):
+    wh = read_table(spark, f"{data_root}/odd", "watch_history")
+    wh.repartition(3).write.parquet(f"{scratch}/watch_history.parquet")
+    for source in (scratch, f"{data_root}/odd"):
+        assert _sorted(jobs.content_watch_counts_stream(spark, source)) == _sorted(content.content_watch_counts(wh))
