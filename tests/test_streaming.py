@@ -104,5 +104,6 @@ def test_stream_jobs_read_a_table_of_several_files(spark, data_root, scratch):
     wh = read_table(spark, f"{data_root}/odd", "watch_history")
     wh.repartition(3).write.parquet(f"{scratch}/watch_history.parquet")
     for source in (scratch, f"{data_root}/odd"):
+        assert _sorted(jobs.dau_stream(spark, source)) == _sorted(engagement.daily_active_viewers(wh))
         assert _sorted(jobs.content_watch_counts_stream(spark, source)) == _sorted(content.content_watch_counts(wh))
         assert _sorted(jobs.continue_watching_stream(spark, source)) == _sorted(content.continue_watching(wh))
