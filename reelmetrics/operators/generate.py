@@ -15,10 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics.functions.periods import as_date, ntz_literal
-from reelmetrics.operators.keys import dense_ids
+from reelmetrics.operators.keys import LARGEST_BROADCAST, dense_ids
 
-# Rows up to which a numbered key list is sent to every executor.
-LARGEST_BROADCAST = 100_000
 # Invented first names for generated profiles.
 FIRST_NAMES = (
     "Ada", "Ben", "Cleo", "Dev", "Elif", "Finn", "Gia", "Hugo", "Ines", "Jon", "Kira", "Leo",

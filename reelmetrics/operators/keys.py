@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from reelmetrics.session import reliable_checkpoint
 
+#: Rows up to which a list of keys is sent to every executor.
+LARGEST_BROADCAST = 100_000
 _PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from reelmetrics.functions.periods import day, ntz_literal
 from reelmetrics.operators.content import latest_per_title, unfinished
-from reelmetrics.operators.keys import dense_ids
+from reelmetrics.operators.keys import LARGEST_BROADCAST, dense_ids
 from reelmetrics.schema import PRIMARY_KEYS, TABLE_SCHEMAS, cascades_from, restrictions_on
-from reelmetrics.session import is_written
+from reelmetrics.session import is_written, stored
 
 WATCH_COLUMNS = [f.name for f in TABLE_SCHEMAS["watch_history"].fields]
 
@@ -133,41 +133,38 @@ def delete_accounts(
     """
     users, profiles = tables["users"], tables["profiles"]
     wh, ratings, subs = tables["watch_history"], tables["ratings"], tables["subscriptions"]
-    requested = _key_frame(account_ids, "user_id")
-    blocked = requested.join(subs.select("user_id").distinct(), "user_id", "left_semi")
-    present = requested.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    deletable = present.join(blocked, "user_id", "left_anti")
-
-    gone_profiles = profiles.join(deletable, "user_id", "left_semi").select("profile_id", "user_id").distinct()
-    n_users = users.join(deletable, "user_id", "left_semi").groupBy("user_id").agg(F.count("*").alias("n"))
-    n_profiles = profiles.join(deletable, "user_id", "left_semi").groupBy("user_id").agg(F.count("*").alias("n"))
-
-    def per_account(child: DataFrame) -> DataFrame:
-        per_profile = child.join(gone_profiles.select("profile_id"), "profile_id", "left_semi").groupBy(
-            "profile_id"
-        ).agg(F.count("*").alias("n"))
-        return per_profile.join(gone_profiles, "profile_id").groupBy("user_id").agg(F.sum("n").alias("n"))
-
-    counts = (
-        n_users.unionByName(n_profiles).unionByName(per_account(wh)).unionByName(per_account(ratings))
-        .groupBy("user_id").agg(F.sum("n").alias("removed"))
-    )
-    outcome = (
-        requested.join(blocked.withColumn("_b", F.lit(True)), "user_id", "left")
-        .join(present.withColumn("_p", F.lit(True)), "user_id", "left")
-        .join(counts, "user_id", "left")
-        .select(
-            "user_id",
-            F.when(F.col("_b"), "blocked").when(F.col("_p").isNull(), "absent").otherwise("deleted").alias("outcome"),
-            F.when(F.col("_b").isNull() & F.col("_p"), F.coalesce("removed", F.lit(0))).otherwise(0)
-            .cast("long").alias("rows_removed"),
-        )
+    per_profile = wh.select("profile_id").unionByName(ratings.select("profile_id")).groupBy("profile_id").agg(F.count("*").alias("n"))
+    records = per_profile.join(profiles.select("profile_id", "user_id").distinct().hint("merge"), "profile_id")
+
+    def found(rows: DataFrame, what: str, n=F.lit(1)) -> DataFrame:
+        return rows.where("user_id is not null").select("user_id", F.lit(what).alias("what"), n.cast("long").alias("n"))
+
+    # All that is known of an account meets in one aggregation, which is combined map-side.
+    requests = account_ids.select(F.col(account_ids.columns[0]).alias("user_id"), F.lit("request").alias("what"), F.lit(0).cast("long").alias("n"))
+    facts = (
+        requests.unionByName(found(subs, "subscription")).unionByName(found(users, "account"))
+        .unionByName(found(profiles, "profile")).unionByName(found(records, "record", F.col("n")))
     )
+    has = lambda what: F.max(F.col("what") == what)
+    outcome = stored(
+        facts.groupBy("user_id").agg(
+            has("request").alias("requested"), has("subscription").alias("blocked"), has("account").alias("present"),
+            F.sum(F.when(F.col("what") != "subscription", F.col("n"))).alias("n"))
+        .where("requested")
+        .select("user_id", F.when(F.col("blocked"), "blocked").when(F.col("present"), "deleted").otherwise("absent").alias("outcome"), "n")
+        .select("user_id", "outcome", F.when(F.col("outcome") == "deleted", F.col("n")).otherwise(0).cast("long").alias("rows_removed")),
+        "account-outcomes")
+
+    deletable = outcome.where("outcome = 'deleted'").select("user_id")
+    # Files of ids are small however many they hold, so the ids are counted.
+    way = "broadcast" if deletable.count() <= LARGEST_BROADCAST else "merge"
+    deletable = deletable.hint(way)
+    gone_profiles = profiles.join(deletable, "user_id", "left_semi").select("profile_id").hint(way)
     remaining = {
         "users": _without_keys(users, deletable, "user_id"),
         "profiles": _without_keys(profiles, deletable, "user_id"),
-        "watch_history": _without_keys(wh, gone_profiles.select("profile_id"), "profile_id"),
-        "ratings": _without_keys(ratings, gone_profiles.select("profile_id"), "profile_id"),
+        "watch_history": _without_keys(wh, gone_profiles, "profile_id"),
+        "ratings": _without_keys(ratings, gone_profiles, "profile_id"),
     }
     return outcome, remaining
 

@@ -145,3 +145,18 @@ def test_deletes_keep_the_stored_column_order(spark, data_root):
     for part in (remaining, removed, left):
         assert {t: df.columns for t, df in part.items()} == {t: columns[t] for t in part}
     assert maintenance.blocked_deletes(tables["subscriptions"], "users", keys).columns == columns["subscriptions"]
+
+
+def test_account_outcomes_are_found_once(spark):
+    """Deleting reads the stored outcomes, whatever ids are missing or repeated."""
+    tables = {
+        "users": spark.createDataFrame([(1,), (1,), (2,), (None,)], "user_id long"),
+        "profiles": spark.createDataFrame([(10, 1), (10, 1), (20, 2), (30, None)], "profile_id long, user_id long"),
+        "subscriptions": spark.createDataFrame([(2,), (None,)], "user_id long"),
+        "watch_history": spark.createDataFrame([(10,), (10,), (20,), (None,)], "profile_id long"),
+        "ratings": spark.createDataFrame([(10,), (30,)], "profile_id long"),
+    }
+    outcome, remaining = maintenance.delete_accounts(tables, spark.createDataFrame([(1,), (1,), (2,), (3,), (None,)], "id long"))
+    assert set(map(tuple, outcome.collect())) == {(1, "deleted", 7), (2, "blocked", 0), (3, "absent", 0), (None, "absent", 0)}
+    assert len(outcome.inputFiles()) > 0 and "Join" not in outcome._jdf.queryExecution().toString()
+    assert {name: df.count() for name, df in remaining.items()} == {"users": 2, "profiles": 2, "watch_history": 2, "ratings": 1}
