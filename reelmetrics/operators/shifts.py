@@ -12,30 +12,48 @@ from pyspark.sql import functions as F
 from reelmetrics.functions.periods import as_date, day
 
 
+#: Series that are cut together.
+SERIES_AT_ONCE = 64
+
+
 def best_cuts(counts: np.ndarray, penalty: float) -> list[int]:
-    """Where to cut a series of daily counts so that its stretches are explained best.
+    """Where to cut one series of daily counts; see :func:`cuts_of_rows`."""
+    return cuts_of_rows(counts[None], penalty)[0]
+
+
+def cuts_of_rows(counts: np.ndarray, penalty: float) -> list[list[int]]:
+    """Where to cut each row of daily ``counts`` so that its stretches are explained best.
 
     A stretch costs what its Poisson likelihood says, and each cut costs ``penalty``.  The cheapest
-    split up to every day is found from those before it.  A last cut that is dearer than the
-    cheapest split by the penalty or more can't become part of a better one and is forgotten.
+    split up to every place is found from those before it, for all rows at once.  Between two days
+    with views the cost of a cut is concave, so it is least next to one of them: no other places are tried.
     """
-    views = np.concatenate(([0], np.cumsum(counts)))
-    cost = np.full(len(views), -float(penalty))
-    before = np.zeros(len(views), np.int64)
-    open_cuts = np.zeros(1, np.int64)
-    for end in range(1, len(views)):
-        seen = views[end] - views[open_cuts]
-        stretch = -2 * seen * np.log(np.maximum(seen, 1) / (end - open_cuts))
-        total = cost[open_cuts] + stretch
-        best = int(np.argmin(total))
-        cost[end], before[end] = total[best] + penalty, open_cuts[best]
-        open_cuts = np.append(open_cuts[total <= cost[end] + 1e-9], end)
-    cuts = []
-    at = int(before[-1])
-    while at:
-        cuts.append(at)
-        at = int(before[at])
-    return cuts[::-1]
+    rows, days = counts.shape
+    seen_any = np.pad(counts > 0, ((0, 0), (1, 1)))
+    near = seen_any[:, 1:] | seen_any[:, :-1]
+    near[:, [0, days]] = True
+    sizes = near.sum(1)
+    # Shorter rows go on with places after their end, which nothing refers to.
+    places = days + 1 + np.tile(np.arange(sizes.max()), (rows, 1))
+    filled = np.arange(sizes.max()) < sizes[:, None]
+    places[filled] = np.nonzero(near)[1]
+    views = np.take_along_axis(np.pad(np.cumsum(counts, 1), ((0, 0), (1, 0))), np.minimum(places, days), 1)
+    cost = np.full(places.shape, -float(penalty))
+    before = np.zeros(places.shape, np.int64)
+    for end in range(1, places.shape[1]):
+        seen = views[:, end, None] - views[:, :end]
+        total = cost[:, :end] - 2 * seen * np.log(np.maximum(seen, 1) / (places[:, end, None] - places[:, :end]))
+        before[:, end] = best = total.argmin(1)
+        cost[:, end] = total[np.arange(rows), best] + penalty
+    found = []
+    for row, size in enumerate(sizes):
+        cuts = []
+        at = before[row, size - 1]
+        while at:
+            cuts.append(int(places[row, at]))
+            at = before[row, at]
+        found.append(cuts[::-1])
+    return found
 
 
 def audience_shifts(
@@ -59,12 +77,16 @@ def audience_shifts(
     @F.pandas_udf("array<struct<at:int,daily_before:double,daily_after:double>>")
     def shifts(at: pd.Series, views: pd.Series) -> pd.Series:
         found = []
-        for own_at, own_views in zip(at, views):
-            series = np.zeros(days, np.int64)
-            series[own_at] = own_views
-            cuts = best_cuts(series, penalty)
-            means = [float(part.mean()) for part in np.split(series, cuts)]
-            found.append([*zip(cuts, means, means[1:])])
+        order = np.argsort(at.map(len), kind="stable")  # series with about as many days are cut together
+        for start in range(0, len(order), SERIES_AT_ONCE):
+            own = order[start:start + SERIES_AT_ONCE]
+            series = np.zeros((len(own), days), np.int64)
+            for row, i in enumerate(own):
+                series[row, at.iloc[i]] = views.iloc[i]
+            for row, cuts in zip(series, cuts_of_rows(series, penalty)):
+                means = [float(part.mean()) for part in np.split(row, cuts)]
+                found.append([*zip(cuts, means, means[1:])])
+        found = [found[i] for i in np.argsort(order)]
         return pd.Series(found)
 
     return counts.select("content_id", F.inline(shifts("at", "views"))).select(

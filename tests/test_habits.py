@@ -104,3 +104,10 @@ def test_stored_counts_and_new_views_give_the_ranking_of_all_views(spark):
     # Another landmark changes nothing.
     other = trending.trending_decayed(trending.decayed_counts(whole, "2026-06-01"), "2026-06-01", "2026-05-02").collect()
     assert all(math.isclose(found[r.content_id], r.score) for r in other)
+
+
+def test_series_of_any_length_are_cut_together():
+    rng = np.random.default_rng(3)
+    rows = rng.poisson(np.repeat([[0.02], [0.3], [4], [0]], 60, 1) * np.repeat([1, 6, 1], 20))
+    assert shifts.cuts_of_rows(rows, 5.0) == [shifts.best_cuts(row, 5.0) for row in rows]
+    assert any(shifts.cuts_of_rows(rows, 5.0))
