@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics.operators.components import connected_components
+from reelmetrics.operators.keys import LARGEST_BROADCAST
 from reelmetrics.session import stored
 
+ADDRESSES_A_TASK = 50_000
+
 
 def _near_addresses(addresses: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) that connect all ``addresses`` (``address``, ``user_id``) one edit apart.
@@ -25,7 +28,14 @@ def _near_addresses(addresses: DataFrame) -> DataFrame:
         F.transform(places, lambda at: F.struct(shorter(at).alias("form"), at.alias("place"), F.lit(False).alias("whole"))),
         F.transform(places, lambda at: F.struct(shorter(at).alias("form"), F.lit(0).alias("place"), F.lit(False).alias("whole"))),
     )
-    filed = addresses.select("user_id", F.inline(forms))
+    # A form is filed once, also if deleting either of two equal characters gives it.
+    filed = addresses.select("user_id", F.inline(F.array_distinct(forms))).withColumn("hash", F.xxhash64("form", "place"))
+    # Most files have one member or link nothing.  Numbers find the others, so that only those are moved as text.
+    links = F.max(F.col("whole") | (F.col("place") > 0))
+    shared = stored(
+        filed.groupBy("hash").agg(F.count("*").alias("n"), links.alias("links")).where("n > 1 and links").select("hash"), "shared-forms")
+    way = "broadcast" if shared.count() <= LARGEST_BROADCAST else "merge"
+    filed = stored(filed.join(shared.hint(way), "hash", "left_semi").drop("hash"), "filed-addresses")
     files = (
         filed.groupBy("form", "place").agg(
             F.count("*").alias("members"), F.min("user_id").alias("first"), F.min(F.when(F.col("whole"), F.col("user_id"))).alias("owner"))
@@ -44,8 +54,10 @@ def duplicate_accounts(users: DataFrame) -> DataFrame:
     accounts = users.select("user_id", F.lower(F.trim("email")).alias("address")).where("address != ''").distinct()
     accounts = stored(accounts, "addresses")
     addresses = accounts.groupBy("address").agg(F.min("user_id").alias("user_id"))
+    # An address has some fifty forms, so a task gets fewer of them than their own size suggests.
+    spread = addresses.repartition(accounts.count() // ADDRESSES_A_TASK + 1, "address")
     same = accounts.join(addresses.withColumnRenamed("user_id", "b"), "address").select(F.col("user_id").alias("a"), "b").where("a != b")
-    members = connected_components(same.union(_near_addresses(addresses)))
+    members = connected_components(same.union(_near_addresses(spread)))
     sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
     return members.join(sizes, "component").select(
         F.col("node").alias("user_id"), F.col("component").alias("group_id"), "group_size")

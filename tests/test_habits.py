@@ -111,3 +111,18 @@ def test_series_of_any_length_are_cut_together():
     rows = rng.poisson(np.repeat([[0.02], [0.3], [4], [0]], 60, 1) * np.repeat([1, 6, 1], 20))
     assert shifts.cuts_of_rows(rows, 5.0) == [shifts.best_cuts(row, 5.0) for row in rows]
     assert any(shifts.cuts_of_rows(rows, 5.0))
+
+
+def test_only_addresses_that_share_a_form_are_moved_as_text(spark, monkeypatch):
+    kept = {}
+
+    def stored(df, name, store=accounts.stored):
+        kept[name] = store(df, name)
+        return kept[name]
+
+    monkeypatch.setattr(accounts, "stored", stored)
+    # Made-up addresses.
+    users = spark.createDataFrame(
+        [(1, "anna@a.test"), (2, "anne@a.test"), (3, "bernard@b.test"), (4, "xavier@c.test")], "user_id long, email string")
+    assert sorted(map(tuple, accounts.duplicate_accounts(users).collect())) == [(1, 1, 2), (2, 1, 2)]
+    assert {row.user_id for row in kept["filed-addresses"].collect()} == {1, 2}
