@@ -336,7 +336,8 @@ def watch_time_percentiles_approx(spark: SparkSession, source: str) -> DataFrame
 
 def _stream_source(spark: SparkSession, source: str) -> DataFrame:
     # A pattern finds the table both as one file and as a folder of files; a plain path must be a folder.
-    return viewing.watch_history_stream(spark, ParquetSource(source).path("{watch_history}"))
+    stored_as = spark.read.parquet(ParquetSource(source).path("watch_history")).schema
+    return viewing.watch_history_stream(spark, ParquetSource(source).path("{watch_history}"), stored_as=stored_as)
 
 
 def dau_stream(spark: SparkSession, source: str) -> DataFrame:

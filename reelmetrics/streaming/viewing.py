@@ -22,24 +22,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from reelmetrics.functions.periods import day
 from reelmetrics.operators.maintenance import merge_resume_state, read_resume_table
 from reelmetrics.schema import TABLE_SCHEMAS
 from reelmetrics.session import written_folders
+from reelmetrics.sources.parquet import conform_schema
 
 #: Batches whose changes share a folder.  A table that is being kept must go on with the same number.
 BATCHES_A_FOLDER = 100
 
 
 def watch_history_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int | None = None,
+    stored_as: StructType | None = None,
 ) -> DataFrame:
-    """Viewing records read as a stream from Parquet files in ``folder`` matching ``file_glob``."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS["watch_history"]).option("pathGlobFilter", file_glob)
+    """Viewing records read as a stream from Parquet files in ``folder`` matching ``file_glob``.
+
+    ``stored_as`` is the schema of the files, if their columns have other types than declared.
+    """
+    reader = spark.readStream.schema(stored_as or TABLE_SCHEMAS["watch_history"]).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return conform_schema(reader.parquet(folder), "watch_history")
 
 
 def _append_changes(table_path: str, key: str, value: str):

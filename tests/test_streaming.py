@@ -107,3 +107,9 @@ def test_stream_jobs_read_a_table_of_several_files(spark, data_root, scratch):
         assert _sorted(jobs.dau_stream(spark, source)) == _sorted(engagement.daily_active_viewers(wh))
         assert _sorted(jobs.content_watch_counts_stream(spark, source)) == _sorted(content.content_watch_counts(wh))
         assert _sorted(jobs.continue_watching_stream(spark, source)) == _sorted(content.continue_watching(wh))
+
+
+def test_resume_stream_reads_columns_stored_in_other_types(spark, data_root, scratch):
+    wh = read_table(spark, f"{data_root}/odd", "watch_history")
+    wh.withColumns({c: F.col(c).cast("string") for c in ("last_watched", "progress_percentage")}).write.parquet(f"{scratch}/watch_history.parquet")
+    assert _sorted(jobs.continue_watching_stream(spark, scratch)) == _sorted(content.continue_watching(wh))
