@@ -1,5 +1,7 @@
 """Streaming jobs fed file by file, stopped and restarted, equal the batch metrics."""
 
+import datetime as dt
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmetrics import jobs
 from reelmetrics.operators import content, engagement
+from reelmetrics.schema import TABLE_SCHEMAS
 from reelmetrics.sources.parquet import read_table
 from reelmetrics.streaming import viewing
 
@@ -109,7 +112,20 @@ def test_stream_jobs_read_a_table_of_several_files(spark, data_root, scratch):
         assert _sorted(jobs.continue_watching_stream(spark, source)) == _sorted(content.continue_watching(wh))
 
 
-def test_resume_stream_reads_columns_stored_in_other_types(spark, data_root, scratch):
-    wh = read_table(spark, f"{data_root}/odd", "watch_history")
+def _few_records(spark):
+    day = dt.datetime(2026, 5, 1)
+    return spark.createDataFrame(
+        [(i, i % 5, i % 3, day + dt.timedelta(hours=7 * i), i % 101) for i in range(60)], TABLE_SCHEMAS["watch_history"])
+
+
+def test_resume_stream_reads_columns_stored_in_other_types(spark, scratch):
+    wh = _few_records(spark)
     wh.withColumns({c: F.col(c).cast("string") for c in ("last_watched", "progress_percentage")}).write.parquet(f"{scratch}/watch_history.parquet")
     assert _sorted(jobs.continue_watching_stream(spark, scratch)) == _sorted(content.continue_watching(wh))
+
+
+def test_daily_stream_reads_columns_stored_in_other_types(spark, scratch):
+    wh = _few_records(spark)
+    wh.withColumns({"last_watched": F.col("last_watched").cast("string"), "profile_id": F.col("profile_id").cast("decimal(20,0)")}).write.parquet(
+        f"{scratch}/watch_history.parquet")
+    assert _sorted(jobs.dau_stream(spark, scratch)) == _sorted(engagement.daily_active_viewers(wh))
