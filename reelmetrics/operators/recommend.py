@@ -54,9 +54,6 @@ def recommend_titles(
     worth = stored(title_worth(watch_history, ratings, content_genres), "title-worth")
     any_genre = F.lit(ANY_GENRE).cast("long").alias("genre_id")
     links = distinct_links(content_genres).unionByName(worth.select("content_id", any_genre))
-    places = stored(
-        ranks_within(worth.join(links, "content_id"), "genre_id", [F.desc("worth"), F.asc("content_id")], "place"),
-        "title-places")
     seen = (
         watch_history.select("profile_id", "content_id")
         .unionByName(ratings.select("profile_id", "content_id"))
@@ -65,15 +62,25 @@ def recommend_titles(
     seen_there = seen.join(links, "content_id").groupBy("profile_id", "genre_id").agg(F.count("*").alias("w"))
     tastes = genre_preferences(watch_history, content_genres).select("profile_id", "genre_id", "share").unionByName(
         seen.select("profile_id", any_genre, F.lit(ANY_SHARE).alias("share")).distinct())
-    wanted = tastes.join(seen_there, ["profile_id", "genre_id"], "left").select(
-        "profile_id", "genre_id", "share",
-        F.explode(F.sequence(F.lit(1).cast("long"), F.coalesce("w", F.lit(0)) + k)).alias("place"))
+    asked = stored(
+        tastes.join(seen_there, ["profile_id", "genre_id"], "left")
+        .select("profile_id", "genre_id", "share", (F.coalesce("w", F.lit(0)) + k).alias("places")), "title-wishes")
+    # Nobody asks for later places, so the lists are mostly short enough to be sent to every task.
+    last = asked.agg(F.max("places")).first()[0] or 0
+    places = stored(
+        ranks_within(worth.join(links, "content_id"), "genre_id", [F.desc("worth"), F.asc("content_id")], "place")
+        .where(F.col("place") <= last), "title-places")
+    # Wishes meet by profile before they become many rows.  Of these only as many go on as the profile
+    # has seen and k more, which hold its k best unseen titles.
+    best = Window.partitionBy("profile_id").orderBy(F.desc("score"), F.asc("content_id"))
+    wanted = asked.withColumn("most", F.max("places").over(Window.partitionBy("profile_id"))).select(
+        "profile_id", "genre_id", "share", "most", F.explode(F.sequence(F.lit(1).cast("long"), "places")).alias("place"))
     candidates = (
         wanted.join(places, ["genre_id", "place"])
-        .groupBy("profile_id", "content_id").agg(F.max(F.col("share") * F.col("worth")).alias("score"))
+        .groupBy("profile_id", "content_id").agg(F.max(F.col("share") * F.col("worth")).alias("score"), F.max("most").alias("most"))
+        .withColumn("place", F.row_number().over(best)).where("place <= most")
         .join(seen, ["profile_id", "content_id"], "left_anti")
     )
-    best = Window.partitionBy("profile_id").orderBy(F.desc("score"), F.asc("content_id"))
     return (
         candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
         .select("profile_id", F.col("rank").cast("int"), "content_id", "score")

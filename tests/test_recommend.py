@@ -1,5 +1,7 @@
 """Recommendations equal a brute-force ranking over every (profile, title) pair."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -40,3 +42,12 @@ def test_stars_change_the_ranking_and_untagged_profiles_get_titles(spark):
         return [r.content_id for r in found.where("profile_id = 50").orderBy("rank").collect()]
 
     assert best({1: 5, 2: 1}) == [1, 2] and best({1: 1, 2: 5}) == [2, 1]
+
+
+def test_only_the_best_candidates_are_shuffled(spark):
+    views = spark.createDataFrame([(i, i % 7, i % 4, None, 50) for i in range(40)], TABLE_SCHEMAS["watch_history"])
+    ratings = spark.createDataFrame([(1, 1, 1, 5, None)], TABLE_SCHEMAS["ratings"])
+    links = spark.createDataFrame([(c, c % 2) for c in range(9)], TABLE_SCHEMAS["content_genres"])
+    plan = recommend.recommend_titles(views, ratings, links)._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan.split("Generate explode")[0].rsplit("Exchange hashpartitioning", 1)[-1]
+    assert re.search(r"Filter \(.*place#\d+.* <= most#", before_shuffle)
