@@ -15,14 +15,22 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmetrics.functions.periods import as_date, day, day_label, lookback_start, month_label, year_week_label
+from reelmetrics.functions.periods import as_date, day, day_label, lookback_start, month_label
 from reelmetrics.operators.content import content_runtime, distinct_titles, genre_counts_of_titles
 from reelmetrics.plans.etl import RESULT_TABLES
 from reelmetrics.sources.parquet import ParquetSink
 
 _RECORD = ("profile_id", "content_id", "last_watched", "progress_percentage")
-#: Result table, name of its period, and how a record's period is written.
-_AUDIENCES = (("dau_table", "watch_date", day_label), ("wau_table", "week", year_week_label), ("mau_table", "month", month_label))
+#: Result table, name of its period, the period's number by day, and its label by that number.  Ties are kept
+#: by number, as there are some for every record; labels are written for the few periods only.
+_AUDIENCES = (
+    ("dau_table", "watch_date", F.unix_date, lambda n: day_label(F.date_from_unix_date(n))),
+    ("wau_table", "week", lambda d: F.year(d) * 100 + F.weekofyear(d),
+     lambda n: F.concat(F.floor(n / 100).cast("string"), (n % 100).cast("string"))),
+    ("mau_table", "month", lambda d: F.year(d) * 100 + F.month(d), lambda n: month_label(F.make_date(F.floor(n / 100).cast("int"), n % 100, F.lit(1)))),
+)
+#: The number of the period of records without a time.
+_UNDATED = -(2 ** 31)
 
 
 class MetricStore:
@@ -86,11 +94,12 @@ class MetricStore:
 
     def _update_audiences(self, night: int, records: DataFrame, write) -> None:
         periods = F.array(*(
-            F.struct(F.lit(table).alias("table"), F.coalesce(label("last_watched"), F.lit("")).alias("period"))
-            for table, _, label in _AUDIENCES))
-        ties = ["table", "period", "profile_id"]
+            F.struct(F.lit(place).alias("audience"), F.coalesce(number(F.col("day")), F.lit(_UNDATED)).alias("period"))
+            for place, (_, _, number, _) in enumerate(_AUDIENCES)))
+        ties = ["audience", "period", "profile_id"]
         changes = write(
-            records.select("profile_id", "change", F.inline(periods)).groupBy(*ties).agg(F.sum("change").alias("change")).where("change != 0"),
+            records.select("profile_id", "change", day("last_watched").alias("day")).select("profile_id", "change", F.inline(periods))
+            .groupBy(*ties).agg(F.sum("change").alias("change")).where("change != 0"),
             "viewer_records")
         if night > 1:
             before = self._changes("viewer_records", night).join(changes.select(ties), ties, "left_semi").groupBy(*ties).agg(F.sum("change").alias("before"))
@@ -99,9 +108,11 @@ class MetricStore:
             changes = changes.withColumn("before", F.lit(0))
         before = F.coalesce("before", F.lit(0))
         viewers = (before + F.col("change") > 0).cast("long") - (before > 0).cast("long")
-        moved = changes.groupBy("table", "period").agg(F.sum(viewers).alias("active_users"))
-        for table, name, _ in _AUDIENCES:
-            own = moved.where(F.col("table") == table).select(F.nullif("period", F.lit("")).alias(name), "active_users")
+        # Stored, as all three tables are made from it.
+        moved = write(changes.groupBy("audience", "period").agg(F.sum(viewers).alias("active_users")), "viewer_changes")
+        for place, (table, name, _, label) in enumerate(_AUDIENCES):
+            period = F.when(F.col("period") != _UNDATED, label(F.col("period")))
+            own = moved.where(F.col("audience") == place).select(period.alias(name), "active_users")
             write(self._summed(night, table, own, name).where("active_users > 0"), table)
 
     def _update_watch_time(self, night: int, records: DataFrame, runtime: DataFrame, write) -> None:

@@ -39,3 +39,15 @@ def test_every_night_equals_a_full_run(spark, data_root, scratch):
             expected = spark.read.parquet(f"{full}/out/{name}")
             assert found[name].columns == expected.columns, name
             assert normalise(found[name].collect()) == normalise(expected.collect()), (night, name)
+
+
+def test_viewers_are_tied_to_periods_by_number_and_looked_up_once(spark, data_root, scratch):
+    source = f"{data_root}/sf0.001"
+    history, *catalogue = (read_table(spark, source, name) for name in ("watch_history", "movies_shows", "episodes", "content_genres", "genres"))
+    store = MetricStore(spark, f"{scratch}/store")
+    store.update(1, "2026-12-01", history.where("history_id % 2 = 0"), history.select("history_id").limit(0), *catalogue)
+    store.update(2, "2027-01-01", history, history.select("history_id").limit(0), *catalogue)
+    # Text would be stored and shuffled for every record.
+    assert "string" not in dict(store.night(2).read(spark, "viewer_records").dtypes).values()
+    total = lambda night, table: store.night(night).read(spark, table).agg(F.sum("active_users")).first()[0]
+    assert total(2, "viewer_changes") == sum(total(2, name) - total(1, name) for name in ("dau_table", "wau_table", "mau_table"))
