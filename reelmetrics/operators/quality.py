@@ -128,6 +128,8 @@ def _key_counts(tables: Mapping[str, DataFrame], kinds: tuple[str, ...] = ("uniq
         uses = [use for use in uses if use[1] in referred]
     if not uses:
         return None
+    # Keys are told apart by number: a name would take much of the memory that each value needs.
+    numbers = {key: number for number, key in enumerate(dict.fromkeys(use[1] for use in uses))}
     parts = []
     for table in dict.fromkeys(use[0] for use in uses):
         values = []
@@ -135,7 +137,7 @@ def _key_counts(tables: Mapping[str, DataFrame], kinds: tuple[str, ...] = ("uniq
             text = isinstance(TABLE_SCHEMAS[table][columns[0]].dataType, T.StringType)
             first, second = F.col(columns[0]), F.col(columns[-1])
             values.append(F.when(first.isNotNull() & second.isNotNull(), F.struct(
-                F.lit(key).alias("key"), F.lit(place).alias("place"),
+                F.lit(numbers[key]).alias("key"), F.lit(place).alias("place"),
                 (F.lit(None) if text else first).cast("long").alias("first"),
                 (second if len(columns) > 1 else F.lit(None)).cast("long").alias("second"),
                 (first if text else F.lit(None)).cast("string").alias("text"),
@@ -147,7 +149,7 @@ def _key_counts(tables: Mapping[str, DataFrame], kinds: tuple[str, ...] = ("uniq
     found = per_value.groupBy("key").agg(
         F.count_if(F.col("n0") > 1).alias("v0"), *[F.sum(F.when(F.col("n0") == 0, F.col(f"n{i}"))).alias(f"v{i}") for i in places[1:]])
     rules = [
-        F.struct(F.lit(key).alias("key"), F.lit(place).alias("place"), F.lit(table).alias("table_name"),
+        F.struct(F.lit(numbers[key]).alias("key"), F.lit(place).alias("place"), F.lit(table).alias("table_name"),
                  F.lit(kind).alias("rule_kind"), F.lit(",".join(columns)).alias("rule_columns"))
         for table, key, place, columns in uses if (kind := "foreign_key" if place else "unique") in kinds
     ]

@@ -62,3 +62,11 @@ def test_keys_and_references(spark):
     assert report[("content_genres", "foreign_key", "content_id")] == 1
     assert report[("watch_history", "foreign_key", "content_id")] == 1
     assert report[("profiles", "foreign_key", "user_id")] == 1
+
+
+def test_values_of_keys_are_grouped_without_the_names_of_their_keys(spark):
+    users = spark.createDataFrame([(1, "a@example.com"), (1, "b@example.com"), (2, "b@example.com")], "user_id long, email string")
+    found = quality.check_unique({"users": users})
+    assert {(r.rule_columns, r.violations) for r in found.collect()} == {("user_id", 1), ("email", 1)}
+    # A name in each of the grouped rows would take much of a task's memory.
+    assert "users.user_id" not in found._jdf.queryExecution().optimizedPlan().toString()
