@@ -3,9 +3,8 @@
 Viewing records arrive as Parquet files in a folder.  Records can be days late and
 repeated deliveries can follow thousands of rows later, so none of these queries sets a
 watermark: no late record is ever dropped, and state is kept for every key seen.  That
-state (distinct (day, profile) pairs, distinct history ids) grows with the data; on a
-cluster, run with the RocksDB state store provider so it lives on local disk and is
-snapshotted to the checkpoint folder instead of the executor heap.
+state (distinct (day, profile) pairs, distinct history ids) grows with the data, so it is kept
+in RocksDB, on the executors' local disks and in the checkpoint folder instead of their heaps.
 
 Results are kept as tables of changes: a micro-batch only appends the rows it updates, and
 reading a table takes the latest row of each key.  No file is ever replaced, so a stop at any
@@ -19,6 +18,9 @@ batches as after a day.  Earlier folders are never read again and can be left to
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +35,9 @@ from reelmetrics.sources.parquet import conform_schema
 #: Batches whose changes share a folder.  A table that is being kept must go on with the same number.
 BATCHES_A_FOLDER = 100
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def watch_history_stream(
     spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int | None = None,
@@ -69,6 +74,22 @@ def _latest(spark: SparkSession, table_path: str, key: str, value: str) -> DataF
     return spark.read.parquet(f"{table_path}/{last}").groupBy(key).agg(F.max_by(value, "batch").alias(value))
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state on disk, unless the session names another store.
+
+    A stream that goes on from a checkpoint keeps the store it began with.
+    """
+    if spark.conf.get(STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE)
+
+
 def _run(query_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -90,7 +111,8 @@ def start_dau_stream(
         .agg(F.count("*").alias("active_users"))
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(_append_changes(table_path, "watch_date", "active_users"))
-    return _run(writer, checkpoint, available_now)
+    with _state_on_disk(records.sparkSession):
+        return _run(writer, checkpoint, available_now)
 
 
 def start_content_watch_counts_stream(
@@ -104,7 +126,8 @@ def start_content_watch_counts_stream(
         .agg(F.count("*").alias("watch_count"))
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(_append_changes(table_path, "content_id", "watch_count"))
-    return _run(writer, checkpoint, available_now)
+    with _state_on_disk(records.sparkSession):
+        return _run(writer, checkpoint, available_now)
 
 
 def start_continue_watching_stream(

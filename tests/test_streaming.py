@@ -1,6 +1,7 @@
 """Streaming jobs fed file by file, stopped and restarted, equal the batch metrics."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -129,3 +130,26 @@ def test_daily_stream_reads_columns_stored_in_other_types(spark, scratch):
     wh.withColumns({"last_watched": F.col("last_watched").cast("string"), "profile_id": F.col("profile_id").cast("decimal(20,0)")}).write.parquet(
         f"{scratch}/watch_history.parquet")
     assert _sorted(jobs.dau_stream(spark, scratch)) == _sorted(engagement.daily_active_viewers(wh))
+
+
+def test_counts_keep_their_state_on_disk_unless_told_otherwise(spark, scratch):
+    wh = _few_records(spark)
+    wh.write.parquet(f"{scratch}/src")
+
+    def store_of(start, name):
+        query = start(viewing.watch_history_stream(spark, f"{scratch}/src"), f"{scratch}/{name}/table", f"{scratch}/{name}/ck")
+        query.awaitTermination()
+        with open(f"{scratch}/{name}/ck/offsets/0") as offsets:
+            return json.loads(offsets.read().splitlines()[1])["conf"][viewing.STATE_STORE]
+
+    assert spark.conf.get(viewing.STATE_STORE, None) is None
+    assert store_of(viewing.start_dau_stream, "dau") == viewing.ROCKSDB
+    assert store_of(viewing.start_content_watch_counts_stream, "counts") == viewing.ROCKSDB
+    assert spark.conf.get(viewing.STATE_STORE, None) is None
+    assert _sorted(viewing.read_dau_table(spark, f"{scratch}/dau/table")) == _sorted(engagement.daily_active_viewers(wh))
+    own = viewing.ROCKSDB.replace("RocksDB", "HDFSBacked")
+    spark.conf.set(viewing.STATE_STORE, own)
+    try:
+        assert store_of(viewing.start_dau_stream, "own") == own == spark.conf.get(viewing.STATE_STORE)
+    finally:
+        spark.conf.unset(viewing.STATE_STORE)
